@@ -37,9 +37,11 @@ def header_value(headers: Column, key: str) -> Column:
     return utf8_text(last["value"])
 
 
-def envelope(messages: DataFrame) -> DataFrame:
-    """Message columns plus payload text, the two known headers and event time."""
+def envelope(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Message columns plus payload text, the two known headers and event
+    time; ``carry`` names extra message columns to keep."""
     return messages.select(
+        *carry,
         "topic",
         "partition",
         "offset",
@@ -62,7 +64,7 @@ def _message_reason(payload: Column, csv_ok: Column) -> Column:
     return F.when(payload.isNull(), F.lit("null_payload")).when(~csv_ok, F.lit("bad_csv"))
 
 
-def decoded_items(env: DataFrame) -> DataFrame:
+def decoded_items(env: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per CSV record, or per message rejected whole, of enveloped
     messages: ``pos``, ``reason`` (null for a valid reading), ``step``,
     ``name``, ``value`` and ``raw`` text.
@@ -72,7 +74,7 @@ def decoded_items(env: DataFrame) -> DataFrame:
     regular expression a single time per record. The payload itself is not
     carried across the explode.
     """
-    keep = ["topic", "partition", "offset", "key", "content_type", "control_stream_type", "event_time"]
+    keep = ["topic", "partition", "offset", "key", "content_type", "control_stream_type", "event_time", *carry]
     checked = env.select(*keep, "payload", csv.payload_is_csv(F.col("payload")).alias("_csv_ok"))
     exploded = checked.select(
         *keep,
@@ -130,9 +132,9 @@ def decode_items(payload: Column) -> Column:
     )
 
 
-def readings_from_envelope(env: DataFrame) -> DataFrame:
+def readings_from_envelope(env: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Readings, keeping the message's topic and key for reports."""
-    return decoded_items(env).where(F.col("reason").isNull() & F.col("pos").isNotNull())
+    return decoded_items(env, carry).where(F.col("reason").isNull() & F.col("pos").isNotNull())
 
 
 READING_COLUMNS = [
@@ -148,16 +150,19 @@ READING_COLUMNS = [
 ]
 
 
-def decode_readings(messages: DataFrame, *, deduplicate: bool = True) -> DataFrame:
+def decode_readings(
+    messages: DataFrame, *, deduplicate: bool = True, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """One reading per valid CSV record of each message.
 
     A record yields a reading when it has at least three fields and field 0
     is an ISO instant with a Z; name and value are fields 1 and 2,
     untrimmed. A quote error voids the whole payload. ``pos`` is the
-    record's zero-based index in the payload.
+    record's zero-based index in the payload. ``carry`` keeps extra
+    message columns on every reading.
     """
     source = distinct_messages(messages) if deduplicate else messages
-    return readings_from_envelope(envelope(source)).select(*READING_COLUMNS)
+    return readings_from_envelope(envelope(source, carry), carry).select(*READING_COLUMNS, *carry)
 
 
 def rejected_readings(messages: DataFrame, *, deduplicate: bool = True) -> DataFrame:

@@ -33,8 +33,12 @@ def _latest_key(tiebreak: list[str] | None = None) -> Column:
 
 
 def _group(df: DataFrame, size: str, *keys: str):
-    """Group by window and ``keys``: by ``F.window`` on a stream, so the
-    watermark can close and evict windows; by plain arithmetic in batch."""
+    """Group by window and ``keys``. A ``window_end`` column already present
+    (a stream's watermarked window) is used as is; otherwise ``F.window`` on
+    a stream, so the watermark can close and evict windows, and plain
+    arithmetic in batch."""
+    if "window_end" in df.columns:
+        return df.groupBy("window_end", *keys)
     if df.isStreaming:
         return df.groupBy(F.window("event_time", size).alias("window"), *keys)
     return df.withColumn("window_end", window_end_of(F.col("event_time"), size)).groupBy("window_end", *keys)

@@ -7,8 +7,9 @@ stopped. The operators are the batch ones from :mod:`tagstream.operators`.
 Re-read records (equal topic, partition and offset) are dropped by a
 de-duplication whose state expires on a processing-time horizon: it never
 drops a late message, and it keeps one small key per record for that long.
-The rollup has a single event-time watermark, on the message timestamp,
-attached before any filter so that untyped readings advance it too.
+The rollup has a single event-time watermark, on the window end of the
+message timestamp, attached before any filter so that untyped readings
+advance it too.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from tagstream import schemas, sinks
-from tagstream.functions.time import window_end_of
+from tagstream.functions.time import interval_micros, window_end_of
 from tagstream.operators import export, ingest, rollup, series, serving
 
 DEFAULT_DELAY = "30 seconds"
@@ -54,12 +55,23 @@ def with_lateness(readings: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     return readings.withWatermark("event_time", delay)
 
 
-def watermarked_records(records: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Records with the event-time watermark on their timestamp, re-reads
-    dropped within it. A query then has a single watermark, so windows
-    close ``delay`` after the newest event time; a record whose own
-    timestamp is already behind the watermark is dropped as late."""
-    return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(ingest.MESSAGE_KEY)
+def windowed_records(records: DataFrame, size: str = "1 minute", delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Records with ``window_end``, the end of the window holding their
+    timestamp, carrying the query's only watermark; re-reads are dropped
+    within it.
+
+    A record is late exactly when its window has closed, for the
+    de-duplication and the rollup alike, so no reading of an open window is
+    lost. The watermark trails the newest window end by one window plus
+    ``delay``: a window closes once a record at least ``delay`` into the
+    next window has been seen.
+    """
+    size_delay = f"{interval_micros(size) + interval_micros(delay)} microseconds"
+    return (
+        records.withColumn("window_end", window_end_of(F.col("timestamp"), size))
+        .withWatermark("window_end", size_delay)
+        .dropDuplicatesWithinWatermark(ingest.MESSAGE_KEY)
+    )
 
 
 def stream_readings(messages: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
@@ -134,8 +146,9 @@ def rollup_stream(
 ) -> DataFrame:
     """Minute rollups of a message stream, each window emitted once after
     the watermark passes its end (append mode)."""
-    readings = ingest.decode_readings(watermarked_records(messages, delay), deduplicate=False)
-    return rollup.downsample(series.typed_points(readings), size, policy)
+    records = windowed_records(messages, size, delay)
+    readings = ingest.decode_readings(records, deduplicate=False, carry=("window_end",))
+    return rollup.downsample(series.classify_series(readings), size, policy)
 
 
 def start_downsample(
