@@ -24,6 +24,9 @@ PAYLOAD_PATTERN = r"\A" + RECORD + r"(?:" + BREAK + RECORD + r")*+\z"
 RECORD_SPLIT_PATTERN = r"\G(?!\z)(" + RECORD + r")(?:\r\n|\r|\n|\z)"
 # The first three fields of a record; no match means fewer than three.
 THREE_FIELDS_PATTERN = r"\A(" + FIELD + r"),(" + FIELD + r"),(" + FIELD + r")"
+# Successive fields of one record: each starts at the record start or right
+# after a comma, so no empty field is invented after the last one.
+FIELD_SPLIT_PATTERN = r"\G(?:\A|(?<=,))(" + FIELD + r")(?:,|\z)"
 # An ISO-8601 instant with seconds, 0-9 fraction digits and a Z (upper-cased).
 INSTANT_PATTERN = r"\A\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9})?Z\z"
 
@@ -42,6 +45,16 @@ def has_three_fields(record: Column) -> Column:
     return record.rlike(THREE_FIELDS_PATTERN)
 
 
+def split_fields(record: Column) -> Column:
+    """Array of the record's raw field texts, still quoted, in one pass."""
+    return F.regexp_extract_all(record, F.lit(FIELD_SPLIT_PATTERN), 1)
+
+
+def three_field_prefix(record: Column) -> Column:
+    """The text of the record's first three fields, or empty when it has fewer."""
+    return F.regexp_extract(record, THREE_FIELDS_PATTERN, 0)
+
+
 def field(record: Column, index: int) -> Column:
     """Raw text of field ``index`` (0, 1 or 2), still quoted."""
     return F.regexp_extract(record, THREE_FIELDS_PATTERN, index + 1)
@@ -64,11 +77,3 @@ def parse_instant(text: Column) -> Column:
     """
     upper = F.upper(text)
     return F.when(upper.rlike(INSTANT_PATTERN), upper.try_cast("timestamp"))
-
-
-def record_status(record: Column) -> Column:
-    """Reject reason of one record, or null when it yields a reading."""
-    return (
-        F.when(~has_three_fields(record), F.lit("too_few_fields"))
-        .when(parse_instant(unquote(field(record, 0))).isNull(), F.lit("bad_timestamp"))
-    )

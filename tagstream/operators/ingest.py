@@ -60,75 +60,81 @@ def extract_envelope(messages: DataFrame) -> DataFrame:
     )
 
 
-def _message_reason(payload: Column, csv_ok: Column) -> Column:
-    return F.when(payload.isNull(), F.lit("null_payload")).when(~csv_ok, F.lit("bad_csv"))
-
+def _message_item(reason: str, raw: Column) -> Column:
+    return F.struct(
+        F.lit(None).cast("int").alias("pos"),
+        F.lit(reason).alias("reason"),
+        F.lit(None).cast("timestamp").alias("step"),
+        F.lit(None).cast("string").alias("name"),
+        F.lit(None).cast("string").alias("value"),
+        raw.cast("string").alias("raw"),
+    )
 
-def decoded_items(env: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """One row per CSV record, or per message rejected whole, of enveloped
-    messages: ``pos``, ``reason`` (null for a valid reading), ``step``,
-    ``name``, ``value`` and ``raw`` text.
 
-    The payload is split once; each record's three fields are extracted
-    once in a projection after the explode, where Catalyst evaluates every
-    regular expression a single time per record. The payload itself is not
-    carried across the explode.
+def decode_items(payload: Column) -> Column:
+    """One struct per CSV record of the payload: ``pos``, ``reason`` (null
+    for a valid reading), ``step``, ``name``, ``value`` and ``raw`` text. A
+    null or unparsable payload gives one message-level item (null ``pos``).
+
+    The record work is a chain of array transforms, each reading only the
+    fields of the previous one, so every regular expression runs once per
+    record. Exploding this expression directly also keeps Catalyst from
+    pushing a filter on the items below the explode, where it would
+    evaluate the same expressions a second time.
     """
-    keep = ["topic", "partition", "offset", "key", "content_type", "control_stream_type", "event_time", *carry]
-    checked = env.select(*keep, "payload", csv.payload_is_csv(F.col("payload")).alias("_csv_ok"))
-    exploded = checked.select(
-        *keep,
-        _message_reason(F.col("payload"), F.col("_csv_ok")).alias("_msg_reason"),
-        F.when(F.col("payload").isNotNull() & ~F.col("_csv_ok"), F.col("payload")).alias("_msg_raw"),
-        F.posexplode(
-            F.when(F.col("_csv_ok"), csv.split_records(F.col("payload"))).otherwise(
-                F.array(F.lit(None).cast("string"))
-            )
-        ).alias("_pos", "_record"),
+    records = F.transform(
+        csv.split_records(payload),
+        lambda r, i: F.struct(i.alias("pos"), r.alias("raw"), csv.split_fields(r).alias("fields")),
+    )
+    fields = F.transform(
+        records,
+        lambda x: F.struct(
+            x["pos"].alias("pos"),
+            x["raw"].alias("raw"),
+            (F.size(x["fields"]) >= 3).alias("three"),
+            F.get(x["fields"], 0).alias("f0"),
+            F.get(x["fields"], 1).alias("f1"),
+            F.get(x["fields"], 2).alias("f2"),
+        ),
     )
-    fields = exploded.select(
-        *keep,
-        "_msg_reason",
-        "_msg_raw",
-        "_pos",
-        "_record",
-        csv.has_three_fields(F.col("_record")).alias("_three"),
-        csv.unquote(csv.field(F.col("_record"), 0)).alias("_f0"),
-        csv.unquote(csv.field(F.col("_record"), 1)).alias("name"),
-        csv.unquote(csv.field(F.col("_record"), 2)).alias("value"),
+    unquoted = F.transform(
+        fields,
+        lambda x: F.struct(
+            x["pos"].alias("pos"),
+            x["raw"].alias("raw"),
+            x["three"].alias("three"),
+            csv.parse_instant(csv.unquote(x["f0"])).alias("step"),
+            csv.unquote(x["f1"]).alias("name"),
+            csv.unquote(x["f2"]).alias("value"),
+        ),
     )
-    stepped = fields.withColumn("step", csv.parse_instant(F.col("_f0")))
-    reason = (
-        F.when(F.col("_msg_reason").isNotNull(), F.col("_msg_reason"))
-        .when(~F.col("_three"), F.lit("too_few_fields"))
-        .when(F.col("step").isNull(), F.lit("bad_timestamp"))
+    items = F.transform(
+        unquoted,
+        lambda x: F.struct(
+            x["pos"].alias("pos"),
+            F.when(~x["three"], F.lit("too_few_fields"))
+            .when(x["step"].isNull(), F.lit("bad_timestamp"))
+            .alias("reason"),
+            x["step"].alias("step"),
+            x["name"].alias("name"),
+            x["value"].alias("value"),
+            x["raw"].alias("raw"),
+        ),
     )
-    is_message = F.col("_msg_reason").isNotNull()
-    return stepped.select(
-        *keep,
-        F.when(~is_message, F.col("_pos")).alias("pos"),
-        reason.alias("reason"),
-        F.when(~is_message, F.col("step")).alias("step"),
-        F.when(~is_message, F.col("name")).alias("name"),
-        F.when(~is_message, F.col("value")).alias("value"),
-        F.when(is_message, F.col("_msg_raw")).otherwise(F.col("_record")).alias("raw"),
+    return (
+        F.when(payload.isNull(), F.array(_message_item("null_payload", F.lit(None))))
+        .when(~csv.payload_is_csv(payload), F.array(_message_item("bad_csv", payload)))
+        .otherwise(items)
     )
 
 
-def decode_items(payload: Column) -> Column:
-    """Array with one struct per record of the payload (reason, null for a
-    valid reading), for per-message counts that need no explode. A null or
-    unparsable payload gives one item with its message-level reason."""
-
-    def record_reason(record: Column) -> Column:
-        f0 = csv.unquote(csv.field(record, 0))
-        return F.when(~csv.has_three_fields(record), F.lit("too_few_fields")).when(
-            csv.parse_instant(f0).isNull(), F.lit("bad_timestamp")
-        )
-
-    message_item = F.struct(_message_reason(payload, csv.payload_is_csv(payload)).alias("reason"))
-    return F.when(payload.isNull() | ~csv.payload_is_csv(payload), F.array(message_item)).otherwise(
-        F.transform(csv.split_records(payload), lambda r: F.struct(record_reason(r).alias("reason")))
+def decoded_items(env: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per CSV record, or per message rejected whole, of enveloped
+    messages (see :func:`decode_items`). The payload is not carried across
+    the explode."""
+    keep = ["topic", "partition", "offset", "key", "content_type", "control_stream_type", "event_time", *carry]
+    return env.select(*keep, F.explode(decode_items(F.col("payload"))).alias("item")).select(
+        *keep, "item.pos", "item.reason", "item.step", "item.name", "item.value", "item.raw"
     )
 
 
@@ -182,26 +188,20 @@ def rejected_readings(messages: DataFrame, *, deduplicate: bool = True) -> DataF
 
 def decode_counts(env: DataFrame) -> DataFrame:
     """Per message, counts of readings and of each reject reason, computed
-    from the record array without exploding it (no extra rows, no shuffle)."""
+    on the record array without exploding it (no extra rows, no shuffle)."""
     items = F.col("_items")
 
     def count(pred) -> Column:
         return F.size(F.filter(items, pred)).cast("bigint")
 
-    def messages_with(reason: str) -> Column:
-        return F.exists(items, lambda x: x["reason"] == F.lit(reason)).cast("bigint")
-
-    return (
-        env.withColumn("_items", decode_items(F.col("payload")))
-        .select(
-            "*",
-            count(lambda x: x["reason"].isNull()).alias("readings"),
-            count(lambda x: x["reason"] == "too_few_fields").alias("too_few_fields"),
-            count(lambda x: x["reason"] == "bad_timestamp").alias("bad_timestamp"),
-            F.col("payload").isNull().cast("bigint").alias("null_payload"),
-            messages_with("bad_csv").alias("bad_csv"),
-        )
-        .drop("_items")
+    reasons = env.withColumn("_items", F.transform(decode_items(F.col("payload")), lambda x: x["reason"]))
+    return reasons.select(
+        *env.columns,
+        count(lambda r: r.isNull()).alias("readings"),
+        count(lambda r: r == F.lit("too_few_fields")).alias("too_few_fields"),
+        count(lambda r: r == F.lit("bad_timestamp")).alias("bad_timestamp"),
+        count(lambda r: r == F.lit("null_payload")).alias("null_payload"),
+        count(lambda r: r == F.lit("bad_csv")).alias("bad_csv"),
     )
 
 

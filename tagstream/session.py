@@ -9,8 +9,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC calendar, AQE for runtime re-planning
-# and skew splitting, microsecond Parquet timestamps.
+# and skew splitting, microsecond Parquet timestamps. Decoding costs CPU
+# per payload byte far beyond what shuffle sizes suggest, so AQE is allowed
+# to keep small partitions after the de-duplicating shuffle instead of
+# merging a whole table's payloads into one task.
 JOB_CONF = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
