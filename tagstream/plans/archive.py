@@ -21,6 +21,45 @@ ARCHIVE_TIEBREAK = ["event_time", "value"]
 ROLLUP_COLUMNS = ["step", "name", "type", "value", "mean", "event_time"]
 
 
+# Reference SQL (DuckDB) stating what some archive queries return.
+DATE_RANGE_SQL = """
+SELECT * FROM tag_archive
+WHERE step >= TIMESTAMPTZ '2024-02-26 00:00:00+00' AND step < TIMESTAMPTZ '2024-03-01 00:00:00+00'
+"""
+
+PARTITION_STATS_SQL = """
+WITH g AS (
+  SELECT step, name, tag_value, event_time, step_year, step_date, count(*) AS n
+  FROM tag_archive GROUP BY ALL)
+SELECT step_year, step_date, sum(n)::BIGINT AS rows, count(*) AS distinct_rows,
+       count(DISTINCT name) AS series, min(step) AS min_step, max(step) AS max_step,
+       min(event_time) AS min_event_time, max(event_time) AS max_event_time,
+       sum(CASE WHEN epoch_us(event_time) - epoch_us(step) > 3600000000 THEN n ELSE 0 END)::BIGINT AS late_rows
+FROM g GROUP BY step_year, step_date
+"""
+
+RAW_LINES_SQL = (
+    "SELECT step, name, 'tags,name=' || regexp_replace(name, '([,= ])', '\\\\\\1', 'g') || ' event_time=' || "
+    "CAST(CAST(epoch_ms(event_time) AS HUGEINT) * 1000000 AS VARCHAR) || ',tag_value=\"' || "
+    "replace(replace(tag_value, '\\', '\\\\'), '\"', '\\\"') || '\" ' || "
+    "CAST(CAST(epoch_ms(step) AS HUGEINT) * 1000000 AS VARCHAR) AS line FROM tag_archive"
+)
+
+# Java double literals after Java's trim, in RE2 syntax.
+_DOUBLE_RE2 = (
+    "[+-]?(NaN|Infinity|((\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?"
+    "|0[xX]([0-9a-fA-F]+\\.?|[0-9a-fA-F]*\\.[0-9a-fA-F]+)[pP][+-]?\\d+)[fFdD]?)"
+)
+SERIES_INVENTORY_SQL = (
+    "SELECT name, CASE regexp_extract(name, 'pu136mod-n([ids])-[0-9]+', 1) WHEN 'i' THEN 'numeric' "
+    "WHEN 'd' THEN 'numeric' WHEN 's' THEN 'string' END AS type, count(*) AS rows, "
+    "min(step) AS first_step, max(step) AS last_step, count(DISTINCT step_date) AS days, "
+    "avg(CASE WHEN regexp_full_match(regexp_replace(tag_value, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), '"
+    + _DOUBLE_RE2
+    + "') THEN 1.0 ELSE 0.0 END)::DOUBLE AS numeric_share FROM tag_archive GROUP BY name"
+)
+
+
 def in_date_range(archive: DataFrame, from_date: str | None, to_date: str | None) -> DataFrame:
     """Rows whose ``step_date`` lies in the inclusive range (either end open)."""
     if from_date is not None:

@@ -59,6 +59,34 @@ def rollup_gaps(spark: SparkSession, tables_dir: str, min_missing: int = 5) -> D
 
 # Export ---------------------------------------------------------------------
 
+# Reference SQL (DuckDB) for the line export and disjoint packing of the
+# serving table's points.
+_NS = "CAST(CAST(epoch_ms({c}) AS HUGEINT) * 1000000 AS VARCHAR)"
+_LINE = (
+    "'tags,name=' || regexp_replace(name, '([,= ])', '\\\\\\1', 'g') || ' event_time=' || "
+    + _NS.format(c="event_time")
+    + " || ',tag_value=\"' || {value} || '\" ' || "
+    + _NS.format(c="step")
+)
+POINT_LINES_SQL = (
+    "SELECT name, step, "
+    + _LINE.format(value="replace(replace(value, '\\', '\\\\'), '\"', '\\\"')")
+    + " AS line FROM served_points"
+)
+POINT_LINES_LEGACY_SQL = (
+    "SELECT name, step, "
+    + _LINE.format(value="replace(replace(value, '\"', '\\\"'), '\\', '\\\\')")
+    + " AS line FROM served_points"
+)
+BATCH_LINES_SQL = (
+    "WITH l AS (SELECT to_timestamp(((epoch_us(step) - 1000) // 60000000 + 1) * 60) AS window_end, "
+    + _LINE.format(value="replace(replace(value, '\\', '\\\\'), '\"', '\\\"')")
+    + " AS line FROM served_points), "
+    "n AS (SELECT window_end, line, (row_number() OVER (PARTITION BY window_end ORDER BY line) - 1) // 1024 AS b FROM l) "
+    "SELECT window_end, 0 AS shard, CAST(b AS INTEGER) AS batch_no, CAST(count(*) AS INTEGER) AS n_lines, "
+    "string_agg(line, chr(10) ORDER BY line) AS payload FROM n GROUP BY window_end, b"
+)
+
 
 def export_point_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export.export_point_lines(tables.served(spark, tables_dir))

@@ -15,6 +15,34 @@ from tagstream.plans import tables
 from tagstream.plans.archive import backfill_rollup, in_date_range
 
 
+# Reference SQL (DuckDB, tables as views under their names) stating what
+# some of these queries return; the tests compare each query with it.
+RETENTION_SQL = """
+SELECT step, name, value, event_time
+FROM served_points
+WHERE step >= TIMESTAMPTZ '2024-03-04 00:00:00+00' - INTERVAL 7 DAY
+"""
+
+LATEST_VALUE_SQL = """
+SELECT name, max(step) AS step, arg_max(value, step) AS value,
+       arg_max(event_time, step) AS event_time, count(*) AS points
+FROM served_points
+GROUP BY name
+"""
+
+CARDINALITY_DAILY_SQL = """
+WITH firsts AS (
+  SELECT strftime(min(step) AT TIME ZONE 'UTC', '%Y-%m-%d') AS day
+  FROM served_points GROUP BY name),
+new_by_day AS (SELECT day, count(*)::BIGINT AS k FROM firsts GROUP BY day)
+SELECT d.day, d.points, d.series, coalesce(nd.k, 0)::BIGINT AS new_series
+FROM (SELECT strftime(step AT TIME ZONE 'UTC', '%Y-%m-%d') AS day, count(*) AS points,
+             count(DISTINCT name) AS series
+      FROM served_points GROUP BY 1) AS d
+LEFT JOIN new_by_day AS nd ON nd.day = d.day
+"""
+
+
 def load_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.load_lines(tables.line_batches(spark, tables_dir))
 
