@@ -134,11 +134,13 @@ def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compact_archive(archive: DataFrame, out: str) -> None:
     """Write the distinct rows of ``archive`` to ``out`` in the same
-    ``step_year/step_date`` layout. The de-duplicating shuffle is keyed on
-    (date, name), so each task writes few date folders; hot series are
-    spread by the full row inside the aggregate."""
-    distinct = archive.repartition("step_year", "step_date", "name").distinct()
-    sinks.write_archive(distinct, out)
+    ``step_year/step_date`` layout.
+
+    The de-duplicating shuffle hashes whole rows, so a hot series or a busy
+    day spreads evenly over all tasks; each task then writes its rows
+    sorted by date, one file per date folder it holds.
+    """
+    sinks.write_archive(archive.distinct(), out)
 
 
 def archive_dedupe_compaction(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
