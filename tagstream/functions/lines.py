@@ -23,7 +23,7 @@ def escape_value(value: Column, legacy_escape: bool = False) -> Column:
 
     The correct order doubles backslashes first and then escapes quotes,
     so ``a"b`` becomes ``a\\"b`` read as ``a"b``. ``legacy_escape`` keeps the
-    opposite order of the original job, where ``a"b`` becomes ``a\\\\"b``
+    opposite order of the legacy publisher, where ``a"b`` becomes ``a\\\\"b``
     and the line no longer parses. Newlines are never escaped.
     """
     if legacy_escape:

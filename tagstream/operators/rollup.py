@@ -104,7 +104,7 @@ def _arrival_qualifies(points: DataFrame) -> DataFrame:
 
 
 def window_last_arrival(points: DataFrame, size: str = DEFAULT_SIZE) -> DataFrame:
-    """The original job's arrival-dependent last value per string series.
+    """The legacy publisher's arrival-dependent last value per string series.
 
     Walking a window's readings in arrival order, the value is that of the
     last reading that qualifies (see :func:`_arrival_qualifies`). Steps
@@ -157,7 +157,7 @@ def downsample(
     readings stay in the aggregate input so they still advance the
     watermark (a filter on them could be pushed below it); their groups
     are removed after aggregation by a filter on an aggregate value.
-    ``policy`` is ``latest`` (greatest step) or ``arrival`` (original rule).
+    ``policy`` is ``latest`` (greatest step) or ``arrival`` (legacy rule).
     ``tiebreak`` orders string readings with equal steps; by default their
     arrival (event_time, partition, offset, pos).
     """

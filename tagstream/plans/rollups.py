@@ -49,7 +49,7 @@ def downsample_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return minute_points(spark, tables_dir).select(*ROLLUP_COLUMNS)
 
 
-def downsample_minute_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
+def downsample_minute_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return minute_points(spark, tables_dir, "arrival").select(*ROLLUP_COLUMNS)
 
 
@@ -156,10 +156,10 @@ def rollup_publish_job(spark: SparkSession, tables_dir: str, out: str | None = N
     return _publish_and_read(spark, payloads, f"{out}/published")
 
 
-def rollup_publish_reference(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """The batch speed layer in the original job's output form: arrival
+def rollup_publish_legacy(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The batch speed layer in the legacy publisher's output form: arrival
     last values, legacy escaping, cumulative payloads with leading newlines."""
-    out = out or session.new_run_folder(spark, "rollup-publish-reference")
+    out = out or session.new_run_folder(spark, "rollup-publish-legacy")
     messages = tables.messages(spark, tables_dir)
     points = rollup.downsample(series.typed_points(ingest.decode_readings(messages)), policy="arrival")
     payloads = _rollup_payloads(points, legacy=True, cumulative=True)

@@ -80,7 +80,7 @@ def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lateness_drop(spark: SparkSession, tables_dir: str, delay: str = "0 seconds") -> DataFrame:
     """Readings that survive an event-time watermark kept per topic
-    partition, as the original job's source does: a reading is dropped when
+    partition, as the legacy publisher's source did: a reading is dropped when
     its message's partition had already passed the end of the reading's
     window by more than ``delay``. The batch counterpart of
     :func:`tagstream.streaming.with_lateness`, for replaying what a live
