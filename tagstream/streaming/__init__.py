@@ -89,7 +89,9 @@ def start_archive(
     """Append every reading, late or not, to the partitioned archive. The
     file sink commits each micro-batch's files atomically in its log, so
     readers never see an unfinished batch, and a restart resumes from the
-    checkpoint without repeating or losing rows."""
+    checkpoint without repeating or losing rows. Timestamps are stored as
+    microseconds."""
+    messages.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     rows = series.archive_rows(stream_readings(messages))
     writer = (
         rows.writeStream.format("parquet")

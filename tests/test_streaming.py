@@ -143,3 +143,16 @@ def test_stream_serving_load_matches_batch_upsert(spark, scratch, odd):
     got = streaming.read_serving_table(spark, f"{scratch}/served", initial)
     want = serving.upsert_points(initial, serving.load_lines(lb))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_read_messages_stream_resumes_without_repeats(spark, scratch, odd):
+    from tagstream.streaming import runs
+
+    m = sources.read_messages(spark, os.path.join(odd, "tag_messages.parquet"))
+    root = f"{scratch}/run"
+    folder = os.path.join(scratch, "tables")
+    os.makedirs(folder)
+    m.where("partition < 8").coalesce(1).write.parquet(f"{folder}/tag_messages.parquet")
+    first = runs.read_messages_stream(spark, folder, root).count()
+    again = runs.read_messages_stream(spark, folder, root)
+    assert again.count() == first == ingest.distinct_messages(m.where("partition < 8")).count()
