@@ -56,13 +56,25 @@ def _stamp(df: DataFrame) -> DataFrame:
     return df.withColumn("step", F.col("window_end")).withColumn("event_time", F.col("window_end"))
 
 
-def window_average(points: DataFrame, size: str = DEFAULT_SIZE) -> DataFrame:
+def _number(value: Column, on_error: str) -> Column:
+    """The value as a double. ``on_error="skip"`` leaves unparsable values
+    out (null); ``"fail"`` stops the job on the first one, as the legacy
+    publisher did."""
+    x = parse_double(value)
+    if on_error == "fail":
+        return F.when(x.isNull(), F.raise_error(F.concat(F.lit("unparsable numeric value: "), value))).otherwise(x)
+    if on_error != "skip":
+        raise ValueError(f"on_error must be 'skip' or 'fail', not {on_error!r}")
+    return x
+
+
+def window_average(points: DataFrame, size: str = DEFAULT_SIZE, on_error: str = "skip") -> DataFrame:
     """Mean of each numeric series per window, emitted as Java double text.
 
     Values that are not double literals are left out; a window where none
     parse has no row. ``n`` counts the values that did.
     """
-    numeric = points.where(F.col("type") == NUMERIC).withColumn("x", parse_double(F.col("value")))
+    numeric = points.where(F.col("type") == NUMERIC).withColumn("x", _number(F.col("value"), on_error))
     agg = (
         _group(numeric, size, "name")
         .agg(F.count("x").alias("n"), F.avg("x").alias("mean"))
@@ -149,6 +161,7 @@ def downsample(
     size: str = DEFAULT_SIZE,
     policy: str = "latest",
     tiebreak: list[str] | None = None,
+    on_error: str = "skip",
 ) -> DataFrame:
     """One point per typed series and window: the mean for numeric series,
     the last value for string series, with ``mean`` and ``n`` alongside.
@@ -159,15 +172,18 @@ def downsample(
     are removed after aggregation by a filter on an aggregate value.
     ``policy`` is ``latest`` (greatest step) or ``arrival`` (legacy rule).
     ``tiebreak`` orders string readings with equal steps; by default their
-    arrival (event_time, partition, offset, pos).
+    arrival (event_time, partition, offset, pos). ``on_error`` is as in
+    :func:`window_average`.
     """
     streaming = points.isStreaming
     if policy == "arrival" and not streaming:
-        return union_rollups_with_mean(window_average(points, size), window_last_arrival(points, size))
+        return union_rollups_with_mean(
+            window_average(points, size, on_error), window_last_arrival(points, size)
+        )
     src = points if streaming else points.where(F.col("type").isNotNull())
     is_num = F.col("type") == NUMERIC
     is_str = F.col("type") == STRING
-    x = F.when(is_num, parse_double(F.col("value")))
+    x = F.when(is_num, _number(F.col("value"), on_error))
     aggs = [
         F.max("type").alias("type"),
         F.count("type").alias("typed"),

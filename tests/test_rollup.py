@@ -194,3 +194,27 @@ def test_every_reading_counts_however_late(spark):
     rows = [("pu136mod-ni-1", "1", 1, 5, 0), ("pu136mod-ni-1", "100", 1, 3600, 1), ("pu136mod-ni-1", "3", 1, 10, 2)]
     got = {r.step.minute + 60 * r.step.hour: r.value for r in rollup.downsample(points(spark, rows)).collect()}
     assert got == {1: "2.0", 61: "100.0"}
+
+
+def test_on_error_fail_stops_on_unparsable_number(spark):
+    p = points(spark, [("pu136mod-ni-1", "1", 1, 1, 0), ("pu136mod-ni-1", "ERR", 1, 2, 1)])
+    assert rollup.window_average(p).first().value == "1.0"
+    with pytest.raises(Exception) as err:
+        rollup.window_average(p, on_error="fail").collect()
+    assert "unparsable numeric value: ERR" in str(err.value)
+    with pytest.raises(Exception):
+        rollup.downsample(p, on_error="fail").collect()
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+def test_rollup_independent_of_partitioning(spark, data_dir, folder):
+    path = os.path.join(data_dir, folder, "tag_messages.parquet")
+    p = series.typed_points(ingest.decode_readings(sources.read_messages(spark, path)))
+    a = rollup.downsample(p).select("name", "step", "value", "n").collect()
+    b = rollup.downsample(p.repartition(7, "value").sortWithinPartitions(F.rand(3))).select(
+        "name", "step", "value", "n"
+    ).collect()
+    assert {(r.name, r.step, r.n) for r in a} == {(r.name, r.step, r.n) for r in b}
+    want = {(r.name, r.step): r.value for r in rollup.window_last_latest(series.string_series(p)).collect()}
+    got = {(r.name, r.step): r.value for r in b if (r.name, r.step) in want}
+    assert got == want
