@@ -22,8 +22,6 @@ BREAK = r"(?:\r\n|\r|\n)"
 PAYLOAD_PATTERN = r"\A" + RECORD + r"(?:" + BREAK + RECORD + r")*+\z"
 # Successive records; a final line break adds no record.
 RECORD_SPLIT_PATTERN = r"\G(?!\z)(" + RECORD + r")(?:\r\n|\r|\n|\z)"
-# The first three fields of a record; no match means fewer than three.
-THREE_FIELDS_PATTERN = r"\A(" + FIELD + r"),(" + FIELD + r"),(" + FIELD + r")"
 # Successive fields of one record: each starts at the record start or right
 # after a comma, so no empty field is invented after the last one.
 FIELD_SPLIT_PATTERN = r"\G(?:\A|(?<=,))(" + FIELD + r")(?:,|\z)"
@@ -41,25 +39,11 @@ def split_records(payload: Column) -> Column:
     return F.regexp_extract_all(payload, F.lit(RECORD_SPLIT_PATTERN), 1)
 
 
-def has_three_fields(record: Column) -> Column:
-    return record.rlike(THREE_FIELDS_PATTERN)
-
-
 def split_fields(record: Column) -> Column:
     """Array of the record's raw field texts, still quoted, in one pass."""
     return F.regexp_extract_all(record, F.lit(FIELD_SPLIT_PATTERN), 1)
 
 
-def three_field_prefix(record: Column) -> Column:
-    """The text of the record's first three fields, or empty when it has fewer."""
-    return F.regexp_extract(record, THREE_FIELDS_PATTERN, 0)
-
-
-def field(record: Column, index: int) -> Column:
-    """Raw text of field ``index`` (0, 1 or 2), still quoted."""
-    return F.regexp_extract(record, THREE_FIELDS_PATTERN, index + 1)
-
-
 def unquote(raw_field: Column) -> Column:
     """Remove the outer quotes of a quoted field and undouble inner quotes."""
     inner = F.regexp_extract(raw_field, r'\A"((?:[^"]|"")*+)"[ \t]*+\z', 1)

@@ -16,8 +16,6 @@ from tagstream.functions.time import utc_date_text, utc_year
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
-REJECT_REASONS = ["null_payload", "bad_csv", "too_few_fields", "bad_timestamp"]
-
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per message: rows equal in (topic, partition, offset) are

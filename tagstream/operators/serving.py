@@ -20,10 +20,11 @@ DEFAULT_RETENTION = "7 days"
 DELIVERY = ["record_time", "partition", "offset", "pos"]
 
 
-def _records(line_records: DataFrame, measurement: str) -> DataFrame:
+def _records(line_records: DataFrame, measurement: str, deduplicate: bool = True) -> DataFrame:
     split = lp.payload_line_split_pattern(measurement)
     payload = F.col("value").cast("string")
-    return distinct_messages(line_records).select(
+    source = distinct_messages(line_records) if deduplicate else line_records
+    return source.select(
         "partition",
         "offset",
         F.col("timestamp").alias("record_time"),
@@ -34,8 +35,8 @@ def _records(line_records: DataFrame, measurement: str) -> DataFrame:
     )
 
 
-def _non_empty_lines(line_records: DataFrame, measurement: str) -> DataFrame:
-    records = _records(line_records, measurement)
+def _non_empty_lines(line_records: DataFrame, measurement: str, deduplicate: bool = True) -> DataFrame:
+    records = _records(line_records, measurement, deduplicate)
     return records.select(
         "partition",
         "offset",
@@ -44,15 +45,19 @@ def _non_empty_lines(line_records: DataFrame, measurement: str) -> DataFrame:
     )
 
 
-def load_lines(line_records: DataFrame, measurement: str = lp.DEFAULT_MEASUREMENT) -> DataFrame:
+def load_lines(
+    line_records: DataFrame, measurement: str = lp.DEFAULT_MEASUREMENT, *, deduplicate: bool = True
+) -> DataFrame:
     """Points parsed from published payload records, one per valid line.
 
     Lines start at the payload start or after a newline; a valid line may
     hold newlines inside its quoted value, an invalid one runs to the next
     newline and is skipped. ``pos`` numbers the non-empty lines of a record.
+    Re-read records count once; ``deduplicate=False`` skips that step for
+    consumers where a repeated update is harmless (the newest delivery wins).
     """
     pattern = lp.line_pattern(measurement)
-    parsed = _non_empty_lines(line_records, measurement).where(F.col("l.valid") != "")
+    parsed = _non_empty_lines(line_records, measurement, deduplicate).where(F.col("l.valid") != "")
     line = F.col("l.valid")
     return parsed.select(
         "partition",
@@ -105,7 +110,8 @@ def _delivery_type() -> str:
 
 def upsert_state(current: DataFrame, updates: DataFrame) -> DataFrame:
     """The upsert keeping each point's winning delivery key in ``_delivery``,
-    the form a streaming serving table stores between micro-batches."""
+    the form a compacted serving base keeps so that later updates still
+    order correctly against it."""
     ranked = _ranked(current, updates)
     # A null key (a current row) sorts below every update in max_by's order,
     # so it is replaced by ordering with a flag first.

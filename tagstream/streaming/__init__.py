@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
-from tagstream import schemas, sinks
+from tagstream import sinks
 from tagstream.functions.time import interval_micros, window_end_of
 from tagstream.operators import export, ingest, rollup, series, serving
 
@@ -278,72 +278,56 @@ def start_tag_stream_job(
 
 # Serving table ----------------------------------------------------------------
 
-SERVING_STATE_SCHEMA = (
-    "step timestamp, name string, value string, event_time timestamp, "
-    "_delivery struct<record_time:timestamp,partition:int,offset:bigint,pos:int>"
+UPDATES_SCHEMA = (
+    "partition int, offset bigint, pos int, record_time timestamp, step timestamp, "
+    "name string, value string, event_time timestamp"
 )
 
 
-def _versions(spark: SparkSession, state_root: str) -> DataFrame | None:
-    try:
-        return spark.read.schema("batch_id long").parquet(f"{state_root}/_versions")
-    except AnalysisException:
-        return None
-
-
-def _committed_version(spark: SparkSession, state_root: str) -> int | None:
-    """Greatest micro-batch id whose serving-table version is complete."""
-    versions = _versions(spark, state_root)
-    if versions is None:
-        return None
-    return versions.agg(F.max("batch_id")).first()[0]
-
-
-def read_serving_state(spark: SparkSession, state_root: str, initial: DataFrame) -> DataFrame:
-    version = _committed_version(spark, state_root)
-    if version is None:
-        return initial
-    return spark.read.schema(SERVING_STATE_SCHEMA).parquet(f"{state_root}/v={version}")
-
-
-def read_serving_table(spark: SparkSession, state_root: str, initial: DataFrame) -> DataFrame:
-    return read_serving_state(spark, state_root, initial).select(*schemas.SERVED_COLUMNS)
-
-
 def start_serving_load(
     line_records: DataFrame,
-    initial: DataFrame,
-    state_root: str,
+    updates_path: str,
     checkpoint: str,
     *,
     available_now: bool = False,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Upsert published payloads into the serving table as they arrive.
-
-    Each micro-batch writes a new version of the table under
-    ``state_root/v=<batch id>`` and then records it in a version log; only
-    logged versions are read. The
-    table keeps each point's winning delivery key, so the result does not
-    depend on micro-batch boundaries, and a batch applied twice (after a
-    failure) finds its version already written and changes nothing.
+    """Load published payloads as they arrive into an append-only log of
+    point updates, each with its delivery key (record time, partition,
+    offset, line position).
+
+    The serving table is the base table upserted with every logged update
+    (:func:`read_serving_table`). Because the newest delivery wins by key,
+    the table does not depend on micro-batch boundaries, and the file sink
+    commits each micro-batch once, so a replayed batch adds nothing. Writes
+    stay proportional to the feed, not to the table.
     """
-    spark = line_records.sparkSession
+    updates = serving.load_lines(line_records, deduplicate=False)
+    writer = (
+        updates.writeStream.format("parquet")
+        .option("path", updates_path)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    return _trigger(writer, available_now, interval).start()
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        done = _committed_version(spark, state_root)
-        if done is not None and done >= batch_id:
-            return
-        current = read_serving_state(spark, state_root, initial)
-        updates = serving.load_lines(batch)
-        merged = serving.upsert_state(current, updates)
-        merged.write.mode("overwrite").parquet(f"{state_root}/v={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(
-            f"{state_root}/_versions"
-        )
 
-    writer = line_records.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
+def read_updates(spark: SparkSession, updates_path: str) -> DataFrame:
+    return spark.read.schema(UPDATES_SCHEMA).parquet(updates_path)
+
+
+def read_serving_table(spark: SparkSession, updates_path: str, base: DataFrame) -> DataFrame:
+    """The serving table: ``base`` with every logged update applied."""
+    return serving.upsert_points(base, read_updates(spark, updates_path))
+
+
+def compact_serving_table(spark: SparkSession, updates_path: str, base: DataFrame, out: str) -> DataFrame:
+    """Fold the update log into a new base table at ``out`` (a new
+    location), keeping each point's winning delivery key so that updates
+    logged later still order correctly against it."""
+    state = serving.upsert_state(base, read_updates(spark, updates_path))
+    state.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
 
 
 # Late-row monitor --------------------------------------------------------------

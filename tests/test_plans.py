@@ -14,7 +14,7 @@ from tagstream.plans import archive, rollups, serving, topic
 WRITERS = {
     "archive_dedupe_compaction", "write_archive", "archive_partitioned_job", "archive_bucketed_batch",
     "upsert_points", "serving_load_job", "rollup_backfill_merge", "publish_payloads", "rollup_publish_job",
-    "rollup_publish_legacy", "read_archive_rows",
+    "rollup_publish_legacy",
 }
 # The top-k report ranks its k rows in one partition on purpose.
 GATHERS_K_ROWS = {"hot_series_report"}

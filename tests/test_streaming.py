@@ -135,14 +135,22 @@ def test_stream_serving_load_matches_batch_upsert(spark, scratch, odd):
     src = f"{scratch}/lb"
     lb.repartition(3, "offset").write.parquet(src)
     initial = sources.read_served(spark, os.path.join(odd, "served_points.parquet"))
-    q = streaming.start_serving_load(
-        sources.stream_line_records(spark, src, max_files_per_trigger=1), initial, f"{scratch}/served",
-        f"{scratch}/ck", available_now=True,
-    )
-    q.awaitTermination()
-    got = streaming.read_serving_table(spark, f"{scratch}/served", initial)
+    def run():
+        q = streaming.start_serving_load(
+            sources.stream_line_records(spark, src, max_files_per_trigger=1), f"{scratch}/updates",
+            f"{scratch}/ck", available_now=True,
+        )
+        q.awaitTermination()
+
+    run()
+    # A restart on the same checkpoint with nothing new changes nothing.
+    run()
+    got = streaming.read_serving_table(spark, f"{scratch}/updates", initial)
     want = serving.upsert_points(initial, serving.load_lines(lb))
     assert sorted(got.collect()) == sorted(want.collect())
+    base = streaming.compact_serving_table(spark, f"{scratch}/updates", initial, f"{scratch}/base")
+    again = streaming.read_serving_table(spark, f"{scratch}/updates", base)
+    assert sorted(again.collect()) == sorted(want.collect())
 
 
 def test_read_messages_stream_resumes_without_repeats(spark, scratch, odd):
