@@ -176,11 +176,12 @@ def downsample(
     :func:`window_average`.
     """
     streaming = points.isStreaming
-    if policy == "arrival" and not streaming:
-        return union_rollups_with_mean(
-            window_average(points, size, on_error), window_last_arrival(points, size)
-        )
     src = points if streaming else points.where(F.col("type").isNotNull())
+    if policy == "arrival" and not streaming:
+        # One pass: the arrival walk partitions by (window, name), and the
+        # aggregate below reuses that partitioning, so readings are decoded
+        # once and shuffled once.
+        src = _arrival_qualifies(src.withColumn("window_end", window_end_of(F.col("event_time"), size)))
     is_num = F.col("type") == NUMERIC
     is_str = F.col("type") == STRING
     x = F.when(is_num, _number(F.col("value"), on_error))
@@ -191,7 +192,13 @@ def downsample(
         F.count(F.when(is_str, F.lit(1))).alias("n_str"),
         F.avg(x).alias("mean"),
     ]
-    if policy == "arrival":
+    if policy == "arrival" and not streaming:
+        aggs.append(
+            F.max_by(F.when(is_str, F.col("value")), F.when(is_str & F.col("qualifies"), F.struct(*ARRIVAL))).alias(
+                "last"
+            )
+        )
+    elif policy == "arrival":
         aggs.append(
             arrival_fold(
                 F.collect_list(F.when(is_str, F.struct(*ARRIVAL, "step", "value")))
@@ -214,12 +221,3 @@ def downsample(
         F.when(numeric_row, F.col("n_num")).otherwise(F.col("n_str")).alias("n"),
         "event_time",
     )
-
-
-def union_rollups_with_mean(numeric: DataFrame, strings: DataFrame) -> DataFrame:
-    """Union of numeric rows (with mean and n) and string rows (mean null)."""
-    cols = ["step", "name", "type", "value", "mean", "n", "event_time"]
-    if "n" not in strings.columns:
-        strings = strings.withColumn("n", F.lit(None).cast("bigint"))
-    strings = strings.withColumn("mean", F.lit(None).cast("double"))
-    return numeric.select(*cols).unionByName(strings.select(*cols))

@@ -218,3 +218,18 @@ def test_rollup_independent_of_partitioning(spark, data_dir, folder):
     want = {(r.name, r.step): r.value for r in rollup.window_last_latest(series.string_series(p)).collect()}
     got = {(r.name, r.step): r.value for r in b if (r.name, r.step) in want}
     assert got == want
+
+
+def test_legacy_rollup_matches_separate_operators(spark, data_dir):
+    path = os.path.join(data_dir, "odd", "tag_messages.parquet")
+    p = series.typed_points(ingest.decode_readings(sources.read_messages(spark, path)))
+    legacy = {(r.name, r.step, r.type): r.value for r in rollup.downsample(p, policy="arrival").collect()}
+    latest = {(r.name, r.step, r.type): r.value for r in rollup.downsample(p).collect()}
+    arrival = {(r.name, r.step, "string"): r.value for r in rollup.window_last_arrival(series.string_series(p)).collect()}
+    num_legacy = {k: float(v) for k, v in legacy.items() if k[2] == "numeric"}
+    num_latest = {k: float(v) for k, v in latest.items() if k[2] == "numeric"}
+    assert set(num_legacy) == set(num_latest)
+    for k, x in num_legacy.items():
+        y = num_latest[k]
+        assert (math.isnan(x) and math.isnan(y)) or math.isclose(x, y, rel_tol=1e-9)
+    assert {k: v for k, v in legacy.items() if k[2] == "string"} == arrival
