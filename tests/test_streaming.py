@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
 from pyspark.sql import functions as F
@@ -164,3 +165,35 @@ def test_read_messages_stream_resumes_without_repeats(spark, scratch, odd):
     first = runs.read_messages_stream(spark, folder, root).count()
     again = runs.read_messages_stream(spark, folder, root)
     assert again.count() == first == ingest.distinct_messages(m.where("partition < 8")).count()
+
+
+def test_stream_rollup_equals_batch_when_nothing_is_late(spark, scratch, odd):
+    m = sources.read_messages(spark, os.path.join(odd, "tag_messages.parquet"))
+    m = ingest.distinct_messages(m)
+    src = f"{scratch}/src"
+    # Messages in time order, five files, then one made-up far-future untyped
+    # record that closes every window.
+    bounds = m.agg(F.min("timestamp"), F.max("timestamp")).first()
+    lo, hi = bounds[0], bounds[1]
+    step = (hi - lo) / 5
+    for i in range(5):
+        a, b = lo + step * i, lo + step * (i + 1)
+        part = m.where((F.col("timestamp") >= a) & ((F.col("timestamp") < b) if i < 4 else F.lit(True)))
+        part.coalesce(1).write.parquet(f"{src}/part-{i:03d}")
+    closer = [(b"gw", b"2030-01-01T00:00:00Z,closer,0", "time-series", 99, 0, dt.datetime(2030, 1, 1, tzinfo=UTC), 0, [])]
+    spark.createDataFrame(closer, schemas.MESSAGE).write.parquet(f"{src}/part-999")
+    q = streaming.start_downsample(
+        sources.stream_messages(spark, f"{src}/*", max_files_per_trigger=1), f"{scratch}/out", f"{scratch}/ck",
+        delay="0 seconds", available_now=True,
+    )
+    q.awaitTermination()
+    got = {(r.name, r.step): r for r in spark.read.parquet(f"{scratch}/out").collect()}
+    want = {(r.name, r.step): r for r in rollup.downsample(series.typed_points(ingest.decode_readings(m))).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        g = got[k]
+        assert g.type == w.type and g.n == w.n
+        if w.type == "string":
+            assert g.value == w.value
+        else:
+            assert (math.isnan(g.mean) and math.isnan(w.mean)) or math.isclose(g.mean, w.mean, rel_tol=1e-9)
