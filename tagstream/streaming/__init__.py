@@ -177,16 +177,20 @@ def start_downsample(
 def publish_batch(
     points: DataFrame,
     batch_id: int,
-    publish_path: str,
+    publish_path: str | None,
     *,
     max_lines: int = export.DEFAULT_MAX_LINES,
     legacy_escape: bool = False,
     cumulative: bool = False,
+    kafka_servers: str | None = None,
+    topic: str = "telegraf",
+    acks: str = "-1",
 ) -> None:
     """Encode one micro-batch of rollup points and publish its payloads.
 
     Windows close whole in one micro-batch, so packing per batch equals
-    packing per window. The folder of a batch is overwritten on retry.
+    packing per window. To files, the folder of a batch is overwritten on
+    retry; to Kafka, a retried batch is sent again (at least once).
     """
     lines = export.with_point_lines(points, legacy_escape=legacy_escape).withColumn(
         "window_end", F.col("step")
@@ -195,6 +199,9 @@ def publish_batch(
         payloads = export.batch_lines_cumulative(lines, max_lines)
     else:
         payloads = export.batch_lines(lines, max_lines).drop("shard")
+    if kafka_servers:
+        sinks.publish_payloads(payloads, kafka_servers=kafka_servers, topic=topic, acks=acks)
+        return
     records = payloads.select(
         F.lit(None).cast("binary").alias("key"),
         F.col("payload").cast("binary").alias("value"),
@@ -208,7 +215,7 @@ def publish_batch(
 
 def start_flush_lines(
     points: DataFrame,
-    publish_path: str,
+    publish_path: str | None,
     checkpoint: str,
     *,
     max_lines: int = export.DEFAULT_MAX_LINES,
@@ -216,6 +223,9 @@ def start_flush_lines(
     available_now: bool = False,
     legacy_escape: bool = False,
     cumulative: bool = False,
+    kafka_servers: str | None = None,
+    topic: str = "telegraf",
+    acks: str = "-1",
 ) -> StreamingQuery:
     """Flush payloads of a rollup stream: the processing-time trigger
     bounds the wait for a line (``interval``), packing bounds the size
@@ -223,7 +233,15 @@ def start_flush_lines(
 
     def flush(batch: DataFrame, batch_id: int) -> None:
         publish_batch(
-            batch, batch_id, publish_path, max_lines=max_lines, legacy_escape=legacy_escape, cumulative=cumulative
+            batch,
+            batch_id,
+            publish_path,
+            max_lines=max_lines,
+            legacy_escape=legacy_escape,
+            cumulative=cumulative,
+            kafka_servers=kafka_servers,
+            topic=topic,
+            acks=acks,
         )
 
     writer = points.writeStream.foreachBatch(flush).option("checkpointLocation", checkpoint).outputMode("append")

@@ -38,3 +38,13 @@ def test_date_range_is_half_open_on_step(spark, odd):
     src = sources.read_archive(spark, os.path.join(odd, "tag_archive.parquet"))
     want = src.where((F.col("step") >= "2024-02-26 00:00:00") & (F.col("step") < "2024-03-01 00:00:00"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_bucketed_archive_batch_uses_hour_folders(spark, odd, scratch):
+    import datetime as dt
+
+    when = F.lit(dt.datetime(2024, 3, 4, 13, 5, tzinfo=dt.timezone.utc)).cast("timestamp")
+    got = archive.archive_bucketed_batch(spark, odd, f"{scratch}/bucketed", bucket_time=when)
+    assert {r.bucket for r in got.select("bucket").distinct().collect()} == {"2024-03-04--13"}
+    assert os.path.isdir(f"{scratch}/bucketed/bucket=2024-03-04--13")
+    assert got.columns == ["contentType", "controlStreamType", "step", "name", "value", "bucket"]
