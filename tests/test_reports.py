@@ -12,6 +12,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from tagstream import sources
 from tagstream.plans import archive, rollups, serving, topic
 
 from . import plain
@@ -309,3 +310,83 @@ def test_upsert_and_cumulative_lines(spark, folder):
         "name", "unix_micros(step) AS s", "value", "unix_micros(event_time) AS e", "copies"
     ).collect()
     assert {(x.name, x.s, x.value, x.e): x.copies for x in got_c} == copies
+
+
+def test_extract_envelope(spark, folder, messages):
+    def last(hs, key):
+        vals = [h["value"] for h in (hs or []) if h["key"] == key]
+        return None if not vals or vals[-1] is None else vals[-1].decode("utf-8", errors="replace")
+
+    want = {
+        (m["partition"], m["offset"]): (
+            last(m["headers"], "Content-Type"),
+            last(m["headers"], "X-Control-Stream-Type"),
+            None if m["value"] is None else m["value"].decode("utf-8", errors="replace"),
+        )
+        for m in messages
+    }
+    got = topic.extract_envelope(spark, folder).collect()
+    assert {(r.partition, r.offset): (r.content_type, r.control_stream_type, r.payload) for r in got} == want
+
+
+def test_export_raw_lines(spark, folder, messages):
+    want = {}
+    for m in messages:
+        for pos, step, name, value in plain.decode_message(m["value"])[0]:
+            want[(m["partition"], m["offset"], pos)] = plain.point_line(name, value, step, m["timestamp"])
+    got = rollups.export_raw_lines(spark, folder).collect()
+    assert {(r.partition, r.offset, r.pos): r.line for r in got} == want
+
+
+def test_serving_hourly_stats(spark, folder):
+    sp = pq.read_table(os.path.join(folder, "served_points.parquet")).to_pandas()
+    sp["hour"] = sp.step.dt.floor("h").dt.tz_convert(None)
+    got = {(r.name, r.hour): r for r in serving.serving_hourly_stats(spark, folder).collect()}
+    assert len(got) == sp.groupby(["name", "hour"]).ngroups
+    for (name, hour), g in sp.groupby(["name", "hour"]):
+        r = got[(name, hour.to_pydatetime())]
+        xs = [x for x in (plain.java_double(v) for v in g.value) if x is not None]
+        finite = [x for x in xs if not math.isnan(x)]
+        g = g.sort_values("step")
+        assert (r.points, r.num_points) == (len(g), len(xs))
+        assert r.first_value == g.value.iloc[0] and r.last_value == g.value.iloc[-1]
+        assert r.min_value == (min(finite) if finite else None)
+        assert r.max_value == (max(finite) if finite else None)
+        if xs:
+            m = sum(xs) / len(xs)
+            assert (math.isnan(m) and math.isnan(r.mean_value)) or r.mean_value == pytest.approx(m, rel=1e-9)
+        else:
+            assert r.mean_value is None
+
+
+def test_approx_value_quantiles(spark, folder):
+    a = pq.read_table(os.path.join(folder, "tag_archive.parquet")).to_pandas()
+    got = {(r.name, r.step_date): r for r in archive.approx_value_quantiles(spark, folder).collect()}
+    seen = set()
+    for (name, day), g in a[a.name.map(kind) == "numeric"].groupby(["name", "step_date"]):
+        xs = sorted(x for x in (plain.java_double(v) for v in g.tag_value) if x is not None and not math.isnan(x))
+        if not xs:
+            continue
+        seen.add((name, day))
+        r = got[(name, day)]
+        assert r.n == len(xs)
+        for q, v in [(25, r.q25), (50, r.q50), (75, r.q75)]:
+            ranks = [i + 1 for i, y in enumerate(xs) if y == v]
+            assert ranks and min(abs(k - math.ceil(q / 100 * len(xs))) for k in ranks) <= 0.01 * len(xs) + 1
+    assert seen == set(got)
+
+
+def test_rollup_backfill_merge(spark, folder, scratch):
+    rolled = {(r.name, r.step): r.value for r in archive.archive_backfill_rollup(spark, folder).collect()}
+    served = {(r.name, r.step): r.value for r in sources_served(spark, folder).collect()}
+    got = {(r.name, r.step): r.value for r in serving.rollup_backfill_merge(spark, folder, out=f"{scratch}/m").collect()}
+    want = dict(served)
+    want.update(rolled)
+    assert set(got) == set(want)
+    for k, v in want.items():
+        a, b = plain.java_double(v), plain.java_double(got[k])
+        assert got[k] == v or (a is not None and b is not None and math.isclose(a, b, rel_tol=1e-9))
+
+
+def sources_served(spark, folder):
+    return sources.read_served(spark, os.path.join(folder, "served_points.parquet"))
