@@ -351,18 +351,7 @@ def compact_serving_table(spark: SparkSession, updates_path: str, base: DataFram
 # Late-row monitor --------------------------------------------------------------
 
 LATE_ROWS_SCHEMA = "batch_id long, window_end timestamp, dropped bigint"
-MARKS_SCHEMA = "batch_id long, max_event_time timestamp"
-
-
-def late_rows_in_batch(points: DataFrame, watermark) -> DataFrame:
-    """Typed readings of one micro-batch that a rollup with ``watermark``
-    drops as late (their message time is at or behind it), per window."""
-    late = points.where(F.col("type").isNotNull() & (F.col("event_time") <= watermark))
-    return late.groupBy(window_end_col("event_time")).agg(F.count("*").alias("dropped"))
-
-
-def window_end_col(column: str, size: str = "1 minute"):
-    return window_end_of(F.col(column), size).alias("window_end")
+MARKS_SCHEMA = "batch_id long, max_window_end timestamp"
 
 
 def start_late_rows_monitor(
@@ -370,21 +359,27 @@ def start_late_rows_monitor(
     out_path: str,
     checkpoint: str,
     *,
+    size: str = "1 minute",
     delay: str = DEFAULT_DELAY,
     available_now: bool = False,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Count, per window, the readings the rollup stream drops as late.
-
-    Runs beside the rollup on the same source. Like Spark, it takes each
-    micro-batch's watermark from the greatest event time of the earlier
-    micro-batches minus ``delay``; that maximum is kept in a small table
-    next to the counts, one row per micro-batch, so a restart or a replayed
-    batch gives the same counts.
+    """Count, per window, the typed readings that arrive after their window
+    has closed under the rollup stream's watermark rule.
+
+    Runs beside the rollup on the same source. The watermark for a
+    micro-batch is the greatest window end of the earlier micro-batches
+    minus one window and ``delay``, as in :func:`rollup_stream`; a reading
+    whose window ends at or before it is counted as dropped. (Spark may
+    still accept such a reading in the micro-batch that closes its window,
+    so this is an upper bound of what the rollup discards.) The greatest
+    window end of each micro-batch is kept in a small table next to the
+    counts, so a restart or a replayed batch gives the same counts.
     """
     spark = messages.sparkSession
     marks_path = f"{out_path}/_marks"
     counts_path = f"{out_path}/counts"
+    lag = f"INTERVAL {interval_micros(size) + interval_micros(delay)} MICROSECONDS"
 
     def marks() -> DataFrame | None:
         try:
@@ -396,17 +391,20 @@ def start_late_rows_monitor(
         seen = marks()
         if seen is not None and seen.where(F.col("batch_id") == batch_id).count() > 0:
             return
-        points = series.typed_points(ingest.decode_readings(batch, deduplicate=False))
-        if seen is None:
-            watermark = F.lit(None).cast("timestamp")
-        else:
-            before = seen.where(F.col("batch_id") < batch_id).agg(F.max("max_event_time")).first()[0]
-            watermark = F.lit(before).cast("timestamp") - F.expr(f"INTERVAL {delay}")
-        late_rows_in_batch(points, watermark).select(
-            F.lit(batch_id).cast("long").alias("batch_id"), "window_end", "dropped"
-        ).write.mode("append").parquet(counts_path)
-        batch.agg(F.max("timestamp").alias("max_event_time")).select(
-            F.lit(batch_id).cast("long").alias("batch_id"), "max_event_time"
+        before = None
+        if seen is not None:
+            before = seen.where(F.col("batch_id") < batch_id).agg(F.max("max_window_end")).first()[0]
+        readings = series.classify_series(ingest.decode_readings(batch, deduplicate=False))
+        ends = readings.withColumn("window_end", window_end_of(F.col("event_time"), size))
+        if before is not None:
+            watermark = F.lit(before).cast("timestamp") - F.expr(lag)
+            late = ends.where(F.col("type").isNotNull() & (F.col("window_end") <= watermark))
+            late.groupBy("window_end").agg(F.count("*").alias("dropped")).select(
+                F.lit(batch_id).cast("long").alias("batch_id"), "window_end", "dropped"
+            ).write.mode("append").parquet(counts_path)
+        batch.agg(F.max("timestamp").alias("t")).select(
+            F.lit(batch_id).cast("long").alias("batch_id"),
+            window_end_of(F.col("t"), size).alias("max_window_end"),
         ).write.mode("append").parquet(marks_path)
 
     records = deduplicate_records(messages)

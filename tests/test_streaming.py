@@ -197,3 +197,26 @@ def test_stream_rollup_equals_batch_when_nothing_is_late(spark, scratch, odd):
             assert g.value == w.value
         else:
             assert (math.isnan(g.mean) and math.isnan(w.mean)) or math.isclose(g.mean, w.mean, rel_tol=1e-9)
+
+
+def test_late_rows_monitor_counts_readings_of_closed_windows(spark, scratch):
+    base = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    src = f"{scratch}/src"
+    offset = 0
+    for b, rows in enumerate(F7):
+        data = []
+        for sec, name, value in rows:
+            t = base + dt.timedelta(seconds=sec)
+            data.append((b"gw", f"{t.isoformat().replace('+00:00', 'Z')},{name},{value}".encode(), "time-series", 0,
+                         offset, t, 0, []))
+            offset += 1
+        spark.createDataFrame(data, schemas.MESSAGE).coalesce(1).write.parquet(f"{src}/part-{b:03d}")
+    q = streaming.start_late_rows_monitor(
+        sources.stream_messages(spark, f"{src}/*", max_files_per_trigger=1), f"{scratch}/late", f"{scratch}/ck",
+        delay="0 seconds", available_now=True,
+    )
+    q.awaitTermination()
+    got = {(r.window_end.replace(tzinfo=UTC) - base).total_seconds(): r.dropped
+           for r in streaming.read_late_rows(spark, f"{scratch}/late").collect()}
+    # The readings at 40 s and 45 s arrive after the first window closed.
+    assert got == {60.0: 2}
