@@ -184,6 +184,28 @@ def rejected_readings(messages: DataFrame, *, deduplicate: bool = True) -> DataF
     )
 
 
+def record_reasons(payload: Column) -> Column:
+    """The reject reason of each record of the payload (null for a valid
+    reading), or one message-level reason; the same rules as
+    :func:`decode_items` without building the readings."""
+    fields = F.transform(csv.split_records(payload), lambda r: csv.split_fields(r))
+    checked = F.transform(
+        fields,
+        lambda f: F.struct(
+            (F.size(f) >= 3).alias("three"), csv.parse_instant(csv.unquote(F.get(f, 0))).isNotNull().alias("ok")
+        ),
+    )
+    reasons = F.transform(
+        checked,
+        lambda x: F.when(~x["three"], F.lit("too_few_fields")).when(~x["ok"], F.lit("bad_timestamp")),
+    )
+    return (
+        F.when(payload.isNull(), F.array(F.lit("null_payload")))
+        .when(~csv.payload_is_csv(payload), F.array(F.lit("bad_csv")))
+        .otherwise(reasons)
+    )
+
+
 def decode_counts(env: DataFrame) -> DataFrame:
     """Per message, counts of readings and of each reject reason, computed
     on the record array without exploding it (no extra rows, no shuffle)."""
@@ -192,7 +214,7 @@ def decode_counts(env: DataFrame) -> DataFrame:
     def count(pred) -> Column:
         return F.size(F.filter(items, pred)).cast("bigint")
 
-    reasons = env.withColumn("_items", F.transform(decode_items(F.col("payload")), lambda x: x["reason"]))
+    reasons = env.withColumn("_items", record_reasons(F.col("payload")))
     return reasons.select(
         *env.columns,
         count(lambda r: r.isNull()).alias("readings"),
