@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tagstream.functions.series import DEFAULT_PATTERN
 from tagstream.functions.time import window_end_of
-from tagstream.operators import ingest, reports, series
+from tagstream.operators import ingest, ordered, reports, series
 from tagstream.plans import tables
 
 
@@ -80,17 +80,16 @@ def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lateness_drop(spark: SparkSession, tables_dir: str, delay: str = "0 seconds") -> DataFrame:
     """Readings that survive an event-time watermark kept per topic
-    partition, as the legacy publisher's source did: a reading is dropped when
-    its message's partition had already passed the end of the reading's
-    window by more than ``delay``. The batch counterpart of
+    partition, as the legacy publisher's source did: a reading is dropped
+    when a message earlier in its partition had already passed the end of
+    the reading's window by more than ``delay``. The batch counterpart of
     :func:`tagstream.streaming.with_lateness`, for replaying what a live
-    stream would have discarded."""
-    messages = tables.messages(spark, tables_dir)
-    late = reports.late_messages(messages).select("partition", "offset", "high_mark", "event_time")
-    closed = F.col("high_mark") - F.expr(f"INTERVAL {delay}") >= window_end_of(F.col("event_time"), "1 minute")
-    kept = late.where(~F.coalesce(closed, F.lit(False))).select("partition", "offset")
-    points = series.typed_points(ingest.decode_readings(messages))
-    return points.join(kept, ["partition", "offset"], "left_semi")
+    stream would have discarded. Readings are decoded once; the partition's
+    running high mark is taken over offset blocks of the readings themselves."""
+    points = series.typed_points(ingest.decode_readings(tables.messages(spark, tables_dir)))
+    marked = ordered.with_running_max_before(points, "partition", "offset", "event_time")
+    closed = F.col("max_before") - F.expr(f"INTERVAL {delay}") >= window_end_of(F.col("event_time"), "1 minute")
+    return marked.where(~F.coalesce(closed, F.lit(False))).drop("max_before")
 
 
 def clock_skew_by_gateway(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -390,3 +390,20 @@ def test_rollup_backfill_merge(spark, folder, scratch):
 
 def sources_served(spark, folder):
     return sources.read_served(spark, os.path.join(folder, "served_points.parquet"))
+
+
+def test_lateness_drop_keeps_readings_of_open_windows(spark, folder, messages):
+    by_part = {}
+    for m in messages:
+        by_part.setdefault(m["partition"], []).append(m)
+    want = 0
+    for ms in by_part.values():
+        ms.sort(key=lambda m: m["offset"])
+        high = None
+        for m in ms:
+            us = plain.nanos(m["timestamp"]) // 1000
+            end = dt.datetime.fromtimestamp(0, UTC) + dt.timedelta(microseconds=(us // 60_000_000 + 1) * 60_000_000)
+            if high is None or high < end:
+                want += len(plain.decode_message(m["value"])[0])
+            high = m["timestamp"] if high is None else max(high, m["timestamp"])
+    assert topic.lateness_drop(spark, folder).count() == want
