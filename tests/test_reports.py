@@ -407,3 +407,31 @@ def test_lateness_drop_keeps_readings_of_open_windows(spark, folder, messages):
                 want += len(plain.decode_message(m["value"])[0])
             high = m["timestamp"] if high is None else max(high, m["timestamp"])
     assert topic.lateness_drop(spark, folder).count() == want
+
+
+def test_archive_serving_reconcile(spark, folder):
+    lo, hi = dt.datetime(2024, 2, 19), dt.datetime(2024, 3, 4)
+    rolled = {(r.name, r.step): r.value for r in archive.archive_backfill_rollup(spark, folder).collect()
+              if lo <= r.step < hi}
+    served = {(r.name, r.step.replace(tzinfo=None)): r.value for r in sources_served(spark, folder).collect()
+              if lo <= r.step.replace(tzinfo=None) < hi and r.step.second == 0 and r.step.microsecond == 0}
+    want = {}
+    for k in set(rolled) | set(served):
+        a, s = rolled.get(k), served.get(k)
+        if s is None:
+            want[k] = ("missing_in_serving", a, None)
+        elif a is None:
+            want[k] = ("missing_in_archive", None, s)
+        else:
+            x, y = plain.java_double(a), plain.java_double(s)
+            if x is not None and y is not None and not math.isnan(x) and not math.isnan(y):
+                differ = not (x == y or abs(x - y) <= 1e-9 * max(abs(x), abs(y)))
+            else:
+                differ = a != s
+            if differ:
+                want[k] = ("different", a, s)
+    got = {(r.name, r.step): (r.status, r.archive_value, r.served_value)
+           for r in serving.archive_serving_reconcile(spark, folder).collect()}
+    assert set(got) == set(want)
+    for k, (status, a, s) in want.items():
+        assert got[k][0] == status and got[k][2] == s
