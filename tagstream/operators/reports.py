@@ -76,6 +76,11 @@ def late_messages(messages: DataFrame, size: str = "1 minute") -> DataFrame:
     offset), whether it is late, by how much, and whether a zero-delay
     per-partition watermark would already have closed its window."""
     counts = message_counts(messages).select("partition", "offset", "event_time", "readings")
+    return late_messages_from_counts(counts, size)
+
+
+def late_messages_from_counts(counts: DataFrame, size: str = "1 minute") -> DataFrame:
+    """:func:`late_messages` over per-message (partition, offset, event_time, readings)."""
     marked = with_running_max_before(counts, "partition", "offset", "event_time")
     high = F.col("max_before")
     return marked.select(
@@ -93,7 +98,12 @@ def late_messages(messages: DataFrame, size: str = "1 minute") -> DataFrame:
 
 
 def late_row_report(messages: DataFrame) -> DataFrame:
-    late = late_messages(messages)
+    counts = message_counts(messages).select("partition", "offset", "event_time", "readings")
+    return late_row_report_from_counts(counts)
+
+
+def late_row_report_from_counts(counts: DataFrame) -> DataFrame:
+    late = late_messages_from_counts(counts)
     return late.groupBy("partition").agg(
         F.count("*").alias("messages"),
         F.count(F.when(F.col("late"), 1)).alias("late_messages"),

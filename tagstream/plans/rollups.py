@@ -54,7 +54,10 @@ def downsample_minute_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rollup_gaps(spark: SparkSession, tables_dir: str, min_missing: int = 5) -> DataFrame:
-    return reports.rollup_gaps(minute_points(spark, tables_dir), min_missing)
+    """Gaps in each series' minute points; the points feed two branches
+    (rows and day summaries), so they are materialized once."""
+    points = session.materialize(minute_points(spark, tables_dir).select("name", "step"))
+    return reports.rollup_gaps(points, min_missing)
 
 
 # Export ---------------------------------------------------------------------

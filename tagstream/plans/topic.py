@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagstream import session
 from tagstream.functions.series import DEFAULT_PATTERN
 from tagstream.functions.time import window_end_of
 from tagstream.operators import ingest, ordered, reports, series
@@ -75,7 +76,15 @@ def reject_rate_by_gateway(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.late_row_report(tables.messages(spark, tables_dir))
+    """Per partition, late messages and readings a zero-delay watermark
+    would drop. The per-message counts feed two branches (rows and offset
+    blocks), so they are materialized once."""
+    counts = session.materialize(
+        reports.message_counts(tables.messages(spark, tables_dir)).select(
+            "partition", "offset", "event_time", "readings"
+        )
+    )
+    return reports.late_row_report_from_counts(counts)
 
 
 def lateness_drop(spark: SparkSession, tables_dir: str, delay: str = "0 seconds") -> DataFrame:
@@ -86,7 +95,7 @@ def lateness_drop(spark: SparkSession, tables_dir: str, delay: str = "0 seconds"
     :func:`tagstream.streaming.with_lateness`, for replaying what a live
     stream would have discarded. Readings are decoded once; the partition's
     running high mark is taken over offset blocks of the readings themselves."""
-    points = series.typed_points(ingest.decode_readings(tables.messages(spark, tables_dir)))
+    points = session.materialize(series.typed_points(ingest.decode_readings(tables.messages(spark, tables_dir))))
     marked = ordered.with_running_max_before(points, "partition", "offset", "event_time")
     closed = F.col("max_before") - F.expr(f"INTERVAL {delay}") >= window_end_of(F.col("event_time"), "1 minute")
     return marked.where(~F.coalesce(closed, F.lit(False))).drop("max_before")
@@ -133,4 +142,7 @@ def approx_skew_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def string_state_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.string_state_changes(series.string_series(_points(spark, tables_dir)))
+    """State changes per string series; the string readings feed three
+    branches (rows, hour summaries, distinct values), so they are
+    materialized once."""
+    return reports.string_state_changes(session.materialize(series.string_series(_points(spark, tables_dir))))

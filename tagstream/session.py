@@ -69,3 +69,12 @@ def state_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A folder name, unique to this call, under the shared state folder."""
     return os.path.join(state_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and return a
+    DataFrame reading it, for plans that use one input in several branches
+    (Spark would otherwise recompute the input per branch). Lineage is cut,
+    so a lost executor re-reads the checkpoint instead of recomputing."""
+    state_root(df.sparkSession)
+    return df.checkpoint(eager=True)
