@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagstream import session
 from tagstream.functions.numbers import is_double_literal, parse_double
 from tagstream.functions.series import series_type
 from tagstream.functions.time import ms_between, utc_date_text, utc_timestamp, window_end_of
@@ -195,8 +196,10 @@ def numeric_parse_failures(numeric_points: DataFrame) -> DataFrame:
 
 def hot_series_report(readings: DataFrame, k: int = 10) -> DataFrame:
     """Top-k series by readings. Each task keeps only its k best names
-    (``orderBy().limit()`` plans a top-k merge), so nothing large is gathered."""
-    counts = readings.groupBy("name").agg(F.count("*").alias("readings"))
+    (``orderBy().limit()`` plans a top-k merge), so nothing large is gathered.
+    The per-name counts feed both the total and the ranking, so they are
+    materialized once."""
+    counts = session.materialize(readings.groupBy("name").agg(F.count("*").alias("readings")))
     total = counts.agg(F.sum("readings")).scalar()
     top = counts.orderBy(F.col("readings").desc(), F.col("name").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("readings").desc(), F.col("name").asc()))

@@ -152,9 +152,10 @@ def rollup_publish_job(spark: SparkSession, tables_dir: str, out: str | None = N
     ``<out>/published``. Returns the payloads as published.
     """
     out = out or session.new_run_folder(spark, "rollup-publish")
-    messages = tables.messages(spark, tables_dir)
-    sinks.write_quarantine(ingest.rejected_readings(messages), f"{out}/quarantine")
-    points = rollup.downsample(series.typed_points(ingest.decode_readings(messages)))
+    items = _decoded_once(spark, tables_dir)
+    sinks.write_quarantine(items.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS), f"{out}/quarantine")
+    readings = items.where(F.col("reason").isNull() & F.col("pos").isNotNull()).select(*ingest.READING_COLUMNS)
+    points = rollup.downsample(series.typed_points(readings))
     payloads = _rollup_payloads(points, legacy=False, cumulative=False)
     return _publish_and_read(spark, payloads, f"{out}/published")
 
@@ -169,6 +170,17 @@ def rollup_publish_legacy(spark: SparkSession, tables_dir: str, out: str | None
     return _publish_and_read(spark, payloads, f"{out}/published")
 
 
+REJECT_COLUMNS = ["partition", "offset", "pos", "reason", "raw"]
+
+
+def _decoded_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record and reject of the message table, decoded once and
+    materialized, for jobs that write the quarantine and use the readings."""
+    messages = tables.messages(spark, tables_dir)
+    env = ingest.envelope(ingest.distinct_messages(messages))
+    return session.materialize(ingest.decoded_items(env))
+
+
 def _publish_and_read(spark: SparkSession, payloads: DataFrame, path: str) -> DataFrame:
     records = payloads.select(
         F.lit(None).cast("binary").alias("key"),
