@@ -15,6 +15,7 @@ DEFAULT_MEASUREMENT = "tags"
 
 
 def escape_name(name: Column) -> Column:
+    """The name with a backslash before each comma, equals sign and space."""
     return F.regexp_replace(name, r"([,= ])", r"\\$1")
 
 
@@ -56,6 +57,7 @@ def point_line(
     measurement: str = DEFAULT_MEASUREMENT,
     legacy_escape: bool = False,
 ) -> Column:
+    """The line-protocol line of one point."""
     return F.concat(
         F.lit(measurement + ",name="),
         escape_name(name),
@@ -77,6 +79,7 @@ _VALUE = r'(?:[^"\\]++|\\[\\"]|\\(?![\\"]))*+'
 
 
 def line_pattern(measurement: str = DEFAULT_MEASUREMENT) -> str:
+    """Java regex of one valid line; groups: name, event time, value, step."""
     return (
         r"\Q" + measurement + r",name=\E(" + _NAME + r") event_time=(-?+\d++),tag_value=\"(" + _VALUE + r")\" (-?+\d++)"
     )
@@ -90,10 +93,12 @@ def payload_line_split_pattern(measurement: str = DEFAULT_MEASUREMENT) -> str:
 
 
 def unescape_name(escaped: Column) -> Column:
+    """Undo :func:`escape_name`."""
     return F.regexp_replace(escaped, r"\\([,= ])", "$1")
 
 
 def unescape_value(escaped: Column) -> Column:
+    """Read a field value: ``\\\\`` is a backslash, ``\\"`` a quote, other backslashes literal."""
     return F.regexp_replace(escaped, r'\\([\\"])', "$1")
 
 

@@ -25,6 +25,7 @@ def java_trim(text: Column) -> Column:
 
 
 def is_double_literal(text: Column) -> Column:
+    """True when the trimmed text is a Java double literal."""
     return F.coalesce(java_trim(text).rlike(DOUBLE_LITERAL_PATTERN), F.lit(False))
 
 

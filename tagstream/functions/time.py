@@ -15,6 +15,7 @@ def utc_date_text(ts: Column) -> Column:
 
 
 def utc_year(ts: Column) -> Column:
+    """UTC calendar year of a timestamp, in any session time zone."""
     days = F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int")
     return F.year(F.date_from_unix_date(days))
 

@@ -45,6 +45,7 @@ def message_counts(messages: DataFrame) -> DataFrame:
 
 
 def decode_quality_report(messages: DataFrame) -> DataFrame:
+    """Per partition and UTC day of message time: messages, empty payloads, readings, rejects by reason."""
     counts = message_counts(messages)
     return counts.groupBy("partition", utc_date_text(F.col("event_time")).alias("day")).agg(
         F.count("*").alias("messages"),
@@ -58,6 +59,7 @@ def decode_quality_report(messages: DataFrame) -> DataFrame:
 
 
 def reject_rate_by_gateway(messages: DataFrame) -> DataFrame:
+    """Per gateway: messages, records, record rejects, whole-message rejects and the reject rate."""
     counts = message_counts(messages).withColumn("gateway", ingest.gateway(F.col("key")))
     agg = counts.groupBy("gateway").agg(
         F.count("*").alias("messages"),
@@ -99,11 +101,13 @@ def late_messages_from_counts(counts: DataFrame, size: str = "1 minute") -> Data
 
 
 def late_row_report(messages: DataFrame) -> DataFrame:
+    """Per partition: messages, late messages, greatest lateness, readings and droppable readings."""
     counts = message_counts(messages).select("partition", "offset", "event_time", "readings")
     return late_row_report_from_counts(counts)
 
 
 def late_row_report_from_counts(counts: DataFrame) -> DataFrame:
+    """:func:`late_row_report` over per-message counts."""
     late = late_messages_from_counts(counts)
     return late.groupBy("partition").agg(
         F.count("*").alias("messages"),
@@ -115,6 +119,7 @@ def late_row_report_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def clock_skew_by_gateway(messages: DataFrame) -> DataFrame:
+    """Per gateway: readings and the spread of message time minus step, in milliseconds."""
     r = keyed_readings(messages).withColumn("skew", ms_between(F.col("event_time"), F.col("step")))
     return r.groupBy("gateway").agg(
         F.count("*").alias("readings"),
@@ -183,6 +188,7 @@ def header_usage(messages: DataFrame) -> DataFrame:
 
 
 def type_mix_daily(readings: DataFrame) -> DataFrame:
+    """Per UTC day of step and type (null included): readings and distinct names."""
     typed = readings.withColumn("type", series_type(F.col("name")))
     return typed.groupBy(utc_date_text(F.col("step")).alias("step_date"), "type").agg(
         F.count("*").alias("readings"), F.countDistinct("name").alias("series")
@@ -190,6 +196,7 @@ def type_mix_daily(readings: DataFrame) -> DataFrame:
 
 
 def numeric_parse_failures(numeric_points: DataFrame) -> DataFrame:
+    """Per numeric series and failing value text: how many readings carry it."""
     bad = numeric_points.where(~is_double_literal(F.col("value")))
     return bad.groupBy("name", "value").agg(F.count("*").alias("failures"))
 
@@ -215,6 +222,7 @@ def hot_series_report(readings: DataFrame, k: int = 10) -> DataFrame:
 def stale_series(
     readings: DataFrame, as_of: Column | str, threshold: str = "15 minutes"
 ) -> DataFrame:
+    """Per series: type, readings, last event time and step, and whether it is silent past ``threshold``."""
     as_of_col = utc_timestamp(as_of) if isinstance(as_of, str) else as_of
     agg = readings.groupBy("name").agg(
         F.count("*").alias("readings"),
@@ -239,6 +247,7 @@ def approx_series_cardinality(keyed: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_skew_quantiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per partition: readings and approximate 50th, 95th and 99th percentile of delay."""
     d = readings.withColumn("delay", ms_between(F.col("event_time"), F.col("step")))
     q = F.percentile_approx("delay", [0.5, 0.95, 0.99], accuracy)
     agg = d.groupBy("partition").agg(F.count("*").alias("readings"), q.alias("q"))
@@ -318,6 +327,7 @@ def archive_partition_stats(archive: DataFrame, late_after: str = "1 hour") -> D
 
 
 def series_inventory(archive: DataFrame) -> DataFrame:
+    """Per archived series: type, rows, step bounds, days and numeric share."""
     agg = archive.groupBy("name").agg(
         F.count("*").alias("rows"),
         F.min("step").alias("first_step"),
@@ -339,6 +349,7 @@ def normal_name(name: Column) -> Column:
 
 
 def series_name_collisions(archive: DataFrame) -> DataFrame:
+    """Normal forms (trimmed, lower-cased) shared by two or more exact names."""
     per_name = archive.groupBy("name").agg(F.count("*").alias("rows"))
     groups = per_name.groupBy(normal_name(F.col("name")).alias("normal")).agg(
         F.count("*").alias("variants"),
@@ -349,6 +360,7 @@ def series_name_collisions(archive: DataFrame) -> DataFrame:
 
 
 def approx_value_quantiles(archive_points: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per numeric series and day: counted values and approximate quartiles (NaN left out)."""
     x = parse_double(F.col("value"))
     vals = archive_points.where(F.col("type") == "numeric").withColumn("x", x).where(
         F.col("x").isNotNull() & ~F.isnan("x")
@@ -364,6 +376,7 @@ def approx_value_quantiles(archive_points: DataFrame, accuracy: int = 10000) ->
 
 
 def serving_cardinality_daily(served: DataFrame) -> DataFrame:
+    """Per UTC day of step: points, distinct series and new series."""
     day = utc_date_text(F.col("step"))
     daily = served.groupBy(day.alias("day")).agg(
         F.count("*").alias("points"), F.countDistinct("name").alias("series")
@@ -380,6 +393,7 @@ def serving_cardinality_daily(served: DataFrame) -> DataFrame:
 
 
 def serving_hourly_stats(served: DataFrame) -> DataFrame:
+    """Per series and hour: counts, numeric min, max (NaN ignored), mean, first and last value."""
     x = parse_double(F.col("value"))
     hour = window_end_of(F.col("step"), HOUR) - F.expr("INTERVAL 1 HOUR")
     d = served.withColumn("x", x).withColumn("hour", hour)
@@ -396,6 +410,7 @@ def serving_hourly_stats(served: DataFrame) -> DataFrame:
 
 
 def serving_latest_value(served: DataFrame) -> DataFrame:
+    """Per series: the point with the latest step and the number of points."""
     agg = served.groupBy("name").agg(
         F.max_by(F.struct("step", "value", "event_time"), "step").alias("p"),
         F.count("*").alias("points"),
@@ -404,6 +419,7 @@ def serving_latest_value(served: DataFrame) -> DataFrame:
 
 
 def cumulative_payload_lines(loaded: DataFrame) -> DataFrame:
+    """Per distinct loaded point: copies, records holding it and its first and last record time."""
     return loaded.groupBy("name", "step", "value", "event_time").agg(
         F.count("*").alias("copies"),
         F.countDistinct("partition", "offset").alias("records"),

@@ -29,10 +29,12 @@ def typed_points(readings: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFra
 
 
 def numeric_series(points: DataFrame) -> DataFrame:
+    """Points of numeric series."""
     return points.where(F.col("type") == NUMERIC)
 
 
 def string_series(points: DataFrame) -> DataFrame:
+    """Points of string series."""
     return points.where(F.col("type") == STRING)
 
 

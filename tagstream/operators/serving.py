@@ -130,6 +130,7 @@ def upsert_points(current: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def retention_bound(as_of: Column | str, period: str = DEFAULT_RETENTION) -> Column:
+    """The oldest step kept: ``as_of - period``."""
     as_of_col = utc_timestamp(as_of) if isinstance(as_of, str) else as_of
     return as_of_col - F.expr(f"INTERVAL {period}")
 

@@ -86,12 +86,14 @@ def archive_date_range(
     from_ts: str = "2024-02-26T00:00:00Z",
     to_ts: str = "2024-03-01T00:00:00Z",
 ) -> DataFrame:
+    """Archive rows with ``from_ts <= step < to_ts``, reading only matching date partitions."""
     return in_step_range(tables.archive(spark, tables_dir), from_ts, to_ts)
 
 
 def archive_backfill_raw_lines(
     spark: SparkSession, tables_dir: str, from_date: str | None = None, to_date: str | None = None
 ) -> DataFrame:
+    """Archive rows of a step_date range replayed as full-resolution lines."""
     rows = in_date_range(tables.archive(spark, tables_dir), from_date, to_date)
     lines = export.with_point_lines(rows.withColumnRenamed("tag_value", "value"))
     return lines.select("step", "name", "line")
@@ -106,29 +108,35 @@ def backfill_rollup(archive: DataFrame, size: str = "1 minute") -> DataFrame:
 def archive_backfill_rollup(
     spark: SparkSession, tables_dir: str, from_date: str | None = None, to_date: str | None = None
 ) -> DataFrame:
+    """Minute rollups recomputed from an archive date range, where nothing is late."""
     rows = in_date_range(tables.archive(spark, tables_dir), from_date, to_date)
     return backfill_rollup(rows).select(*ROLLUP_COLUMNS)
 
 
 def downsample_archive_hourly(spark: SparkSession, tables_dir: str, size: str = "1 hour") -> DataFrame:
+    """Rollups of the whole archive in windows of ``size`` (default one hour), with counts."""
     return backfill_rollup(tables.archive(spark, tables_dir), size).select(
         "step", "name", "type", "value", "mean", "n", "event_time"
     )
 
 
 def archive_partition_stats(spark: SparkSession, tables_dir: str, late_after: str = "1 hour") -> DataFrame:
+    """Per date partition: rows, distinct rows, series, time bounds and rows later than ``late_after``."""
     return reports.archive_partition_stats(tables.archive(spark, tables_dir), late_after)
 
 
 def series_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series in the archive: type, rows, first and last step, days and share of numeric-looking values."""
     return reports.series_inventory(tables.archive(spark, tables_dir))
 
 
 def series_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series names that differ only in case or surrounding white space."""
     return reports.series_name_collisions(tables.archive(spark, tables_dir))
 
 
 def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate daily quartiles of each numeric series' values in the archive."""
     return reports.approx_value_quantiles(series.archive_as_readings(tables.archive(spark, tables_dir)))
 
 
@@ -144,6 +152,7 @@ def compact_archive(archive: DataFrame, out: str) -> None:
 
 
 def archive_dedupe_compaction(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The archive without exact repeats, rewritten to a new date-partitioned location and read back."""
     out = out or session.new_run_folder(spark, "archive-compacted")
     compact_archive(tables.archive(spark, tables_dir), out)
     return sinks.read_back_archive(spark, out)

@@ -21,18 +21,22 @@ def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def window_average(spark: SparkSession, tables_dir: str, size: str = "1 minute") -> DataFrame:
+    """Mean of each numeric series per window on message time, as Java double text, with the count of values."""
     return rollup.window_average(series.numeric_series(_points(spark, tables_dir)), size)
 
 
 def window_last_latest(spark: SparkSession, tables_dir: str, size: str = "1 minute") -> DataFrame:
+    """Value with the greatest step of each string series per window."""
     return rollup.window_last_latest(series.string_series(_points(spark, tables_dir)), size)
 
 
 def window_last_arrival(spark: SparkSession, tables_dir: str, size: str = "1 minute") -> DataFrame:
+    """The legacy arrival-order last value of each string series per window."""
     return rollup.window_last_arrival(series.string_series(_points(spark, tables_dir)), size)
 
 
 def union_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numeric average points and string last-value points as one point stream."""
     points = _points(spark, tables_dir)
     return rollup.union_rollups(
         rollup.window_average(series.numeric_series(points)),
@@ -46,10 +50,12 @@ def minute_points(spark: SparkSession, tables_dir: str, policy: str = "latest")
 
 
 def downsample_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One point per typed series and minute over the whole message table: mean or latest value."""
     return minute_points(spark, tables_dir).select(*ROLLUP_COLUMNS)
 
 
 def downsample_minute_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The minute rollup with the legacy arrival-order rule for string series."""
     return minute_points(spark, tables_dir, "arrival").select(*ROLLUP_COLUMNS)
 
 
@@ -92,14 +98,17 @@ BATCH_LINES_SQL = (
 
 
 def export_point_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The serving table's points as line-protocol lines with correct escaping."""
     return export.export_point_lines(tables.served(spark, tables_dir))
 
 
 def export_point_lines_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The serving table's points as lines with the legacy quote-before-backslash escaping."""
     return export.export_point_lines(tables.served(spark, tables_dir), legacy_escape=True)
 
 
 def export_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every decoded reading as a full-resolution line, message time and step kept apart."""
     return export.export_raw_lines(ingest.decode_readings(tables.messages(spark, tables_dir)))
 
 
@@ -111,10 +120,12 @@ def _served_lines(spark: SparkSession, tables_dir: str, legacy_escape: bool = Fa
 
 
 def batch_lines(spark: SparkSession, tables_dir: str, max_lines: int = 1024, shards: int = 1) -> DataFrame:
+    """The serving table's lines packed into disjoint sorted payloads of at most ``max_lines`` per window."""
     return export.batch_lines(_served_lines(spark, tables_dir), max_lines, shards)
 
 
 def batch_lines_cumulative(spark: SparkSession, tables_dir: str, max_lines: int = 1024) -> DataFrame:
+    """The serving table's lines in the legacy cumulative payloads, each line after a newline."""
     return export.batch_lines_cumulative(_served_lines(spark, tables_dir), max_lines)
 
 

@@ -44,14 +44,17 @@ LEFT JOIN new_by_day AS nd ON nd.day = d.day
 
 
 def load_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points parsed from the published payload records, one per valid line."""
     return serving.load_lines(tables.line_batches(spark, tables_dir))
 
 
 def load_line_skips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per published record: non-empty lines and how many were skipped as unparsable."""
     return serving.line_skips(tables.line_batches(spark, tables_dir))
 
 
 def upsert_points(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The serving table merged with the loaded feed, newest delivery winning, written to a new location."""
     merged = serving.upsert_points(tables.served(spark, tables_dir), load_lines(spark, tables_dir))
     return _write_and_read(spark, merged, out, "served-upsert")
 
@@ -59,6 +62,7 @@ def upsert_points(spark: SparkSession, tables_dir: str, out: str | None = None)
 def apply_retention(
     spark: SparkSession, tables_dir: str, as_of: str = "2024-03-04T00:00:00Z", period: str = "7 days"
 ) -> DataFrame:
+    """The serving table without points older than ``period`` before ``as_of``."""
     return serving.apply_retention(tables.served(spark, tables_dir), as_of, period)
 
 
@@ -89,18 +93,22 @@ def serving_load_job(
 
 
 def serving_cardinality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: points, distinct series and series first seen that day."""
     return reports.serving_cardinality_daily(tables.served(spark, tables_dir))
 
 
 def serving_hourly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly figures per series: points, numeric min, max and mean, first and last value."""
     return reports.serving_hourly_stats(tables.served(spark, tables_dir))
 
 
 def serving_latest_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each series' current point (latest step) and its number of points."""
     return reports.serving_latest_value(tables.served(spark, tables_dir))
 
 
 def cumulative_payload_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each distinct point was delivered in the feed, and in how many records."""
     return reports.cumulative_payload_lines(load_lines(spark, tables_dir))
 
 

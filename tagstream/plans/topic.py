@@ -30,48 +30,59 @@ def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message: payload text, the last Content-Type and X-Control-Stream-Type headers, and the message time."""
     return ingest.extract_envelope(tables.messages(spark, tables_dir))
 
 
 def decode_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid CSV record of every message as a reading, keyed by (partition, offset, pos)."""
     return _readings(spark, tables_dir)
 
 
 def rejected_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine: null and unparsable payloads, and records without three fields or a valid step."""
     return ingest.rejected_readings(tables.messages(spark, tables_dir))
 
 
 def with_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading's UTC year and date of step, the archive's partition values."""
     return ingest.with_calendar(_readings(spark, tables_dir)).select(
         "partition", "offset", "pos", "step", "step_year", "step_date"
     )
 
 
 def classify_series(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Each reading typed numeric, string or null from the first match of ``pattern`` in its name."""
     return _points(spark, tables_dir, pattern)
 
 
 def numeric_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings of numeric series, values unchecked."""
     return series.numeric_series(_points(spark, tables_dir))
 
 
 def string_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings of string series."""
     return series.string_series(_points(spark, tables_dir))
 
 
 def archive_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading in the six-column date-partitioned archive shape."""
     return series.archive_rows(_readings(spark, tables_dir))
 
 
 def header_archive_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading in the five-column archive shape that keeps the two headers."""
     return series.header_archive_rows(_readings(spark, tables_dir))
 
 
 def decode_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per partition and UTC day: messages, empty payloads, readings and rejects by reason."""
     return reports.decode_quality_report(tables.messages(spark, tables_dir))
 
 
 def reject_rate_by_gateway(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per gateway: messages, CSV records, record rejects by reason, whole-message rejects and the reject rate."""
     return reports.reject_rate_by_gateway(tables.messages(spark, tables_dir))
 
 
@@ -102,42 +113,51 @@ def lateness_drop(spark: SparkSession, tables_dir: str, delay: str = "0 seconds"
 
 
 def clock_skew_by_gateway(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per gateway: spread of message time minus reading step, readings ahead of their message, replayed history."""
     return reports.clock_skew_by_gateway(tables.messages(spark, tables_dir))
 
 
 def message_redelivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payloads sent more than once at different offsets of a partition, with re-read row counts."""
     return reports.message_redelivery(tables.messages(spark, tables_dir))
 
 
 def header_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every header key and value seen, with the messages carrying it and how often keys repeat."""
     return reports.header_usage(tables.messages(spark, tables_dir))
 
 
 def type_mix_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of step and series type: readings and distinct series."""
     return reports.type_mix_daily(_readings(spark, tables_dir))
 
 
 def numeric_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per numeric series, each value text that is not a number, with its count."""
     return reports.numeric_parse_failures(series.numeric_series(_points(spark, tables_dir)))
 
 
 def hot_series_report(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` series with most readings, with their share of all readings."""
     return reports.hot_series_report(_readings(spark, tables_dir), k)
 
 
 def stale_series(
     spark: SparkSession, tables_dir: str, as_of: str | None = None, threshold: str = "15 minutes"
 ) -> DataFrame:
+    """Each series' last reading, flagged stale when silent for ``threshold`` before ``as_of`` (default: the newest message)."""
     messages = tables.messages(spark, tables_dir)
     as_of_col = as_of if as_of is not None else messages.agg(F.max("timestamp")).scalar()
     return reports.stale_series(ingest.decode_readings(messages), as_of_col, threshold)
 
 
 def approx_series_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct series per UTC day and gateway (HyperLogLog++, about 1% error)."""
     return reports.approx_series_cardinality(reports.keyed_readings(tables.messages(spark, tables_dir)))
 
 
 def approx_skew_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per partition: approximate median, 95th and 99th percentile of reading delay, to size the watermark."""
     return reports.approx_skew_quantiles(_readings(spark, tables_dir))
 
 

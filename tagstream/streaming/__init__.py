@@ -75,6 +75,7 @@ def windowed_records(records: DataFrame, size: str = "1 minute", delay: str = DE
 
 
 def stream_readings(messages: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
+    """Decoded readings of a message stream, re-reads dropped within the processing-time horizon."""
     return ingest.decode_readings(deduplicate_records(messages, horizon), deduplicate=False)
 
 
@@ -164,6 +165,7 @@ def start_downsample(
     available_now: bool = False,
     interval: str | None = None,
 ) -> StreamingQuery:
+    """Write the minute rollup stream (append mode) to Parquet at ``out_path``."""
     points = rollup_stream(messages, size, delay, policy)
     writer = (
         points.writeStream.format("parquet")
@@ -249,6 +251,7 @@ def start_flush_lines(
 
 
 def read_published_payloads(spark: SparkSession, publish_path: str) -> DataFrame:
+    """Payload records published by :func:`publish_batch`, with their batch folder."""
     schema = "key binary, value binary, topic string, window_end timestamp, batch_no int, n_lines int, batch long"
     return spark.read.schema(schema).parquet(publish_path).select(
         "window_end", "batch_no", "n_lines", F.col("value").cast("string").alias("payload"), "batch"
@@ -331,6 +334,7 @@ def start_serving_load(
 
 
 def read_updates(spark: SparkSession, updates_path: str) -> DataFrame:
+    """The serving update log written by :func:`start_serving_load`."""
     return spark.read.schema(UPDATES_SCHEMA).parquet(updates_path)
 
 
