@@ -33,6 +33,20 @@ def write_archive(archive_rows: DataFrame, path: str) -> None:
     )
 
 
+def write_archive_table(archive_rows: DataFrame, table: str, location: str) -> None:
+    """Append archive rows to the catalog table ``table``, creating it over
+    ``location`` (partitioned by step_year, step_date) when absent. The
+    insert is positional, like an ``INSERT INTO`` of the six columns."""
+    spark = archive_rows.sparkSession
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.ARCHIVE.fields)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+        f"PARTITIONED BY (step_year, step_date) LOCATION '{location}'"
+    )
+    archive_rows.select(*schemas.ARCHIVE_COLUMNS).write.insertInto(table)
+
+
 def read_back_archive(spark, path: str) -> DataFrame:
     return spark.read.schema(schemas.ARCHIVE).parquet(path)
 

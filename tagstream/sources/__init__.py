@@ -31,6 +31,27 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.MESSAGE)
 
 
+def read_messages_kafka(
+    spark: SparkSession,
+    kafka_servers: str,
+    topic: str = "time-series",
+    starting_offsets: str = "earliest",
+    ending_offsets: str = "latest",
+) -> DataFrame:
+    """A range of the input topic read from Kafka in batch, for backfills,
+    in the same message shape (headers included)."""
+    df = (
+        spark.read.format("kafka")
+        .option("kafka.bootstrap.servers", kafka_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+        .option("endingOffsets", ending_offsets)
+        .option("includeHeaders", "true")
+        .load()
+    )
+    return df.select(*[F.col(f.name) for f in schemas.MESSAGE.fields])
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The long-term archive. On a ``step_year=/step_date=`` folder layout,
     filters on ``step_date`` prune folders; on a flat file they are pushed

@@ -48,3 +48,25 @@ def test_bucketed_archive_batch_uses_hour_folders(spark, odd, scratch):
     assert {r.bucket for r in got.select("bucket").distinct().collect()} == {"2024-03-04--13"}
     assert os.path.isdir(f"{scratch}/bucketed/bucket=2024-03-04--13")
     assert got.columns == ["contentType", "controlStreamType", "step", "name", "value", "bucket"]
+
+
+def test_archive_catalog_table_appends(spark, odd, scratch):
+    src = sources.read_archive(spark, os.path.join(odd, "tag_archive.parquet")).limit(500)
+    name = "archive_" + os.path.basename(scratch).replace("-", "_")
+    sinks.write_archive_table(src, name, f"{scratch}/table")
+    sinks.write_archive_table(src, name, f"{scratch}/table")
+    assert spark.table(name).count() == 1000
+    assert spark.table(name).where("step_date = '2024-03-01'").count() == 2 * src.where("step_date = '2024-03-01'").count()
+    spark.sql(f"DROP TABLE {name}")
+
+
+def test_cumulative_switch_matches_function(spark):
+    import datetime as dt
+
+    from tagstream.operators import export
+
+    rows = [(dt.datetime(2024, 1, 1), f"n{i:04d}", f"line {i:04d}") for i in range(1500)]
+    lines = spark.createDataFrame(rows, "window_end timestamp, name string, line string")
+    a = export.batch_lines(lines, cumulative=True).select("batch_no", "n_lines", "payload").collect()
+    b = export.batch_lines_cumulative(lines).select("batch_no", "n_lines", "payload").collect()
+    assert sorted(a) == sorted(b) and [r.n_lines for r in sorted(a)] == [1024, 1500]
