@@ -19,7 +19,7 @@ def ts(text):
 
 
 # Four made-up messages on partition 0 covering typed, untyped, bad and late readings.
-F1 = [
+FOUR_MESSAGES = [
     (0, "2024-01-01T00:00:10.000Z", "2024-01-01T00:00:01Z,pu136mod-ni-1,1\n2024-01-01T00:00:01Z,pu136mod-nd-2,0.5\n"
      "2024-01-01T00:00:01Z,pu136mod-ns-3,OPEN\n2024-01-01T00:00:01Z,other-4,9"),
     (1, "2024-01-01T00:00:59.999Z", '2024-01-01T00:00:50Z,pu136mod-ni-1,2\n2024-01-01T00:00:50Z,pu136mod-ns-3,"HALF, OPEN"\n'
@@ -28,7 +28,7 @@ F1 = [
     (3, "2024-01-01T00:05:00.000Z", "2024-01-01T00:05:00Z,other-4,0"),
 ]
 
-F1_LINES = [
+FOUR_MESSAGE_LINES = [
     'tags,name=pu136mod-nd-2 event_time=1704067260000000000,tag_value="0.5" 1704067260000000000',
     'tags,name=pu136mod-ni-1 event_time=1704067260000000000,tag_value="1.5" 1704067260000000000',
     'tags,name=pu136mod-ns-3 event_time=1704067260000000000,tag_value="HALF, OPEN" 1704067260000000000',
@@ -36,13 +36,13 @@ F1_LINES = [
 ]
 
 
-def f1_messages(spark, rows=F1):
+def four_messages(spark, rows=FOUR_MESSAGES):
     data = [(b"gw", p.encode(), "time-series", 0, o, ts(t), 0, []) for o, t, p in rows]
     return spark.createDataFrame(data, schemas.MESSAGE)
 
 
-def test_f1_batch(spark, scratch):
-    m = f1_messages(spark)
+def test_four_messages_batch(spark, scratch):
+    m = four_messages(spark)
     readings = ingest.decode_readings(m)
     sinks.write_archive(series.archive_rows(readings), f"{scratch}/archive")
     back = sinks.read_back_archive(spark, f"{scratch}/archive")
@@ -57,36 +57,36 @@ def test_f1_batch(spark, scratch):
     )
     payloads = export.batch_lines(lines).orderBy("window_end").collect()
     assert [p.n_lines for p in payloads] == [3, 1]
-    assert [line for p in payloads for line in p.payload.split("\n")] == F1_LINES
+    assert [line for p in payloads for line in p.payload.split("\n")] == FOUR_MESSAGE_LINES
 
 
 def write_files(spark, folder, groups):
     """One Parquet file per micro-batch, in order."""
     for i, rows in enumerate(groups):
-        f1_messages(spark, rows).coalesce(1).write.mode("overwrite").parquet(f"{folder}/part-{i:03d}")
+        four_messages(spark, rows).coalesce(1).write.mode("overwrite").parquet(f"{folder}/part-{i:03d}")
 
 
 def test_stream_archive_restart_equals_batch(spark, scratch):
     src = f"{scratch}/src"
-    write_files(spark, src, [F1[:2]])
+    write_files(spark, src, [FOUR_MESSAGES[:2]])
     def stream():
         return sources.stream_messages(spark, f"{src}/*", max_files_per_trigger=1)
 
     q = streaming.start_archive(stream(), f"{scratch}/archive", f"{scratch}/ck", available_now=True)
     q.awaitTermination()
     # Stop, add files (including a re-read of an earlier message), restart on the same checkpoint.
-    for i, rows in enumerate([F1[2:], F1[:1]]):
-        f1_messages(spark, rows).coalesce(1).write.parquet(f"{src}/part-{i + 1:03d}")
+    for i, rows in enumerate([FOUR_MESSAGES[2:], FOUR_MESSAGES[:1]]):
+        four_messages(spark, rows).coalesce(1).write.parquet(f"{src}/part-{i + 1:03d}")
     q = streaming.start_archive(stream(), f"{scratch}/archive", f"{scratch}/ck", available_now=True)
     q.awaitTermination()
     got = sinks.read_back_archive(spark, f"{scratch}/archive")
-    want = series.archive_rows(ingest.decode_readings(f1_messages(spark)))
+    want = series.archive_rows(ingest.decode_readings(four_messages(spark)))
     assert sorted(got.collect()) == sorted(want.collect())
 
 
 def test_stream_rejects(spark, scratch):
     src = f"{scratch}/src"
-    write_files(spark, src, [F1[:2], F1[2:]])
+    write_files(spark, src, [FOUR_MESSAGES[:2], FOUR_MESSAGES[2:]])
     q = streaming.start_rejects(
         sources.stream_messages(spark, f"{src}/*", max_files_per_trigger=1), f"{scratch}/q", f"{scratch}/ck",
         available_now=True,
@@ -95,7 +95,7 @@ def test_stream_rejects(spark, scratch):
     assert [r.reason for r in spark.read.parquet(f"{scratch}/q").collect()] == ["bad_timestamp"]
 
 
-F7 = [
+LATE_BATCHES = [
     [(10, "pu136mod-ni-1", "1"), (20, "pu136mod-ni-1", "2"), (30, "pu136mod-ns-1", "a")],
     [(60, "pu136mod-ni-1", "5")],
     [(40, "pu136mod-ni-1", "100"), (90, "pu136mod-ni-1", "6")],
@@ -108,7 +108,7 @@ def test_watermark_closes_windows_and_drops_late_rows(spark, scratch):
     base = dt.datetime(2024, 1, 1, tzinfo=UTC)
     src = f"{scratch}/src"
     offset = 0
-    for b, rows in enumerate(F7):
+    for b, rows in enumerate(LATE_BATCHES):
         data = []
         for sec, name, value in rows:
             t = base + dt.timedelta(seconds=sec)
@@ -203,7 +203,7 @@ def test_late_rows_monitor_counts_readings_of_closed_windows(spark, scratch):
     base = dt.datetime(2024, 1, 1, tzinfo=UTC)
     src = f"{scratch}/src"
     offset = 0
-    for b, rows in enumerate(F7):
+    for b, rows in enumerate(LATE_BATCHES):
         data = []
         for sec, name, value in rows:
             t = base + dt.timedelta(seconds=sec)
