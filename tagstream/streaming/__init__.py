@@ -55,7 +55,9 @@ def with_lateness(readings: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     return readings.withWatermark("event_time", delay)
 
 
-def windowed_records(records: DataFrame, size: str = "1 minute", delay: str = DEFAULT_DELAY) -> DataFrame:
+def windowed_records(
+    records: DataFrame, size: str = "1 minute", delay: str = DEFAULT_DELAY, deduplicate: bool = True
+) -> DataFrame:
     """Records with ``window_end``, the end of the window holding their
     timestamp, carrying the query's only watermark; re-reads are dropped
     within it.
@@ -67,16 +69,20 @@ def windowed_records(records: DataFrame, size: str = "1 minute", delay: str = DE
     next window has been seen.
     """
     size_delay = f"{interval_micros(size) + interval_micros(delay)} microseconds"
-    return (
-        records.withColumn("window_end", window_end_of(F.col("timestamp"), size))
-        .withWatermark("window_end", size_delay)
-        .dropDuplicatesWithinWatermark(ingest.MESSAGE_KEY)
+    windowed = records.withColumn("window_end", window_end_of(F.col("timestamp"), size)).withWatermark(
+        "window_end", size_delay
     )
+    return windowed.dropDuplicatesWithinWatermark(ingest.MESSAGE_KEY) if deduplicate else windowed
 
 
-def stream_readings(messages: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    """Decoded readings of a message stream, re-reads dropped within the processing-time horizon."""
-    return ingest.decode_readings(deduplicate_records(messages, horizon), deduplicate=False)
+def stream_readings(
+    messages: DataFrame, horizon: str = DEDUPE_HORIZON, deduplicate: bool = True
+) -> DataFrame:
+    """Decoded readings of a message stream, re-reads dropped within the
+    processing-time horizon. A checkpointed Kafka source delivers each
+    record once, so ``deduplicate=False`` skips that state there."""
+    source = deduplicate_records(messages, horizon) if deduplicate else messages
+    return ingest.decode_readings(source, deduplicate=False)
 
 
 def start_archive(
@@ -86,6 +92,7 @@ def start_archive(
     *,
     available_now: bool = False,
     interval: str | None = None,
+    deduplicate: bool = True,
 ) -> StreamingQuery:
     """Append every reading, late or not, to the partitioned archive. The
     file sink commits each micro-batch's files atomically in its log, so
@@ -93,7 +100,7 @@ def start_archive(
     checkpoint without repeating or losing rows. Timestamps are stored as
     microseconds."""
     messages.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    rows = series.archive_rows(stream_readings(messages))
+    rows = series.archive_rows(stream_readings(messages, deduplicate=deduplicate))
     writer = (
         rows.writeStream.format("parquet")
         .option("path", archive_path)
@@ -111,10 +118,11 @@ def start_bucketed_archive(
     *,
     available_now: bool = False,
     interval: str | None = None,
+    deduplicate: bool = True,
 ) -> StreamingQuery:
     """Header-archive rows under ``bucket=<yyyy-MM-dd--HH>`` folders of the
     processing time at which each micro-batch is written."""
-    rows = sinks.with_bucket(series.header_archive_rows(stream_readings(messages)))
+    rows = sinks.with_bucket(series.header_archive_rows(stream_readings(messages, deduplicate=deduplicate)))
     writer = (
         rows.writeStream.format("parquet")
         .option("path", archive_path)
@@ -132,9 +140,11 @@ def start_rejects(
     *,
     available_now: bool = False,
     interval: str | None = None,
+    deduplicate: bool = True,
 ) -> StreamingQuery:
     """Write every rejected payload or record to the quarantine table."""
-    rejects = ingest.rejected_readings(deduplicate_records(messages), deduplicate=False)
+    source = deduplicate_records(messages) if deduplicate else messages
+    rejects = ingest.rejected_readings(source, deduplicate=False)
     writer = (
         rejects.writeStream.format("parquet")
         .option("path", quarantine_path)
@@ -145,11 +155,15 @@ def start_rejects(
 
 
 def rollup_stream(
-    messages: DataFrame, size: str = "1 minute", delay: str = DEFAULT_DELAY, policy: str = "latest"
+    messages: DataFrame,
+    size: str = "1 minute",
+    delay: str = DEFAULT_DELAY,
+    policy: str = "latest",
+    deduplicate: bool = True,
 ) -> DataFrame:
     """Minute rollups of a message stream, each window emitted once after
     the watermark passes its end (append mode)."""
-    records = windowed_records(messages, size, delay)
+    records = windowed_records(messages, size, delay, deduplicate)
     readings = ingest.decode_readings(records, deduplicate=False, carry=("window_end",))
     return rollup.downsample(series.classify_series(readings), size, policy)
 
@@ -266,29 +280,31 @@ def start_tag_stream_job(
     delay: str = DEFAULT_DELAY,
     available_now: bool = False,
     interval: str | None = None,
+    deduplicate: bool = True,
 ) -> dict[str, StreamingQuery]:
     """The whole job: one message source fanned out to the archive (layout
     ``partitioned`` or ``bucketed``), the quarantine, and minute rollups
     published as batched line protocol. ``messages_source`` is a function
     returning a fresh message stream; each query has its own checkpoint
-    under ``root`` and resumes from it."""
+    under ``root`` and resumes from it. ``deduplicate=False`` suits a
+    checkpointed Kafka source, which delivers each record once."""
     queries = {}
     if layout == "partitioned":
         queries["archive"] = start_archive(
             messages_source(), f"{root}/archive", f"{root}/_checkpoints/archive",
-            available_now=available_now, interval=interval,
+            available_now=available_now, interval=interval, deduplicate=deduplicate,
         )
     else:
         queries["archive"] = start_bucketed_archive(
             messages_source(), f"{root}/archive_bucketed", f"{root}/_checkpoints/archive_bucketed",
-            available_now=available_now, interval=interval,
+            available_now=available_now, interval=interval, deduplicate=deduplicate,
         )
     queries["rejects"] = start_rejects(
         messages_source(), f"{root}/quarantine", f"{root}/_checkpoints/rejects",
-        available_now=available_now, interval=interval,
+        available_now=available_now, interval=interval, deduplicate=deduplicate,
     )
     queries["rollup"] = start_flush_lines(
-        rollup_stream(messages_source(), delay=delay),
+        rollup_stream(messages_source(), delay=delay, deduplicate=deduplicate),
         f"{root}/published",
         f"{root}/_checkpoints/rollup",
         available_now=available_now,
