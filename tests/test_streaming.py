@@ -220,3 +220,21 @@ def test_late_rows_monitor_counts_readings_of_closed_windows(spark, scratch):
            for r in streaming.read_late_rows(spark, f"{scratch}/late").collect()}
     # The readings at 40 s and 45 s arrive after the first window closed.
     assert got == {60.0: 2}
+
+
+def test_stream_legacy_rule_equals_batch(spark, scratch, odd):
+    m = ingest.distinct_messages(sources.read_messages(spark, os.path.join(odd, "tag_messages.parquet")))
+    src = f"{scratch}/src"
+    m.where("partition < 4").coalesce(1).write.parquet(f"{src}/part-000")
+    # A made-up far-future untyped record closes every window.
+    closer = [(b"gw", b"2030-01-01T00:00:00Z,closer,0", "time-series", 99, 0, dt.datetime(2030, 1, 1, tzinfo=UTC), 0, [])]
+    spark.createDataFrame(closer, schemas.MESSAGE).write.parquet(f"{src}/part-001")
+    q = streaming.start_downsample(
+        sources.stream_messages(spark, f"{src}/*", max_files_per_trigger=1), f"{scratch}/out", f"{scratch}/ck",
+        delay="0 seconds", policy="arrival", available_now=True,
+    )
+    q.awaitTermination()
+    got = {(r.name, r.step): r.value for r in spark.read.parquet(f"{scratch}/out").where("type = 'string'").collect()}
+    points = series.typed_points(ingest.decode_readings(m.where("partition < 4")))
+    want = {(r.name, r.step): r.value for r in rollup.window_last_arrival(series.string_series(points)).collect()}
+    assert got == want
