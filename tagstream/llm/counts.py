@@ -19,7 +19,7 @@ PACKED = "shard int, keys binary, counts binary"
 _PACKED = pa.schema([("shard", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
 
 #: A task packs its hashes whenever it holds so many.
-HELD = 4 << 20
+HELD = 2 << 20
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
