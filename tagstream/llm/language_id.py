@@ -156,7 +156,7 @@ def identify(docs: DataFrame, network: Network | None, *, id_col: str = "doc_id"
     network. Rows with null or repeated ids are handled like any other; other columns are ignored.
     """
     rows = docs.select(*keep, F.col(id_col).alias("_id"), F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("_letters"), F.col(text_col).cast("string").alias("_text"))
-    named = [F.col("_id").alias(id_col), *(F.col(f"`{c}`") for c in rows.columns[: len(keep)])]
+    named = [*(F.col(f"`{c}`") for c in rows.columns[: len(keep)]), F.col("_id").alias(id_col)]
     if network is None:
         return rows.select(*named, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
 
@@ -171,6 +171,14 @@ def identify(docs: DataFrame, network: Network | None, *, id_col: str = "doc_id"
     return out.select(*named, F.when(F.col("_letters"), F.col("_best")).otherwise(UNKNOWN).alias("lang_pred"), F.when(F.col("_letters"), F.col("_score")).otherwise(0.0).alias("score"))
 
 
+def recognized(docs: DataFrame, network: Network | None, *, text_col: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` in a language that the network knows, with a score of at least ``least``."""
+    kept = tuple(F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(docs.columns))
+    found = identify(docs, network, id_col=docs.columns[0], text_col=text_col, keep=kept)
+    found = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least))
+    return found.select(*(F.col(f"_{i}").alias(c) for i, c in enumerate(docs.columns)))
+
+
 def held_out(id_col: str = "doc_id") -> Column:
     """The fixed quarter of ids whose labels training never sees."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 4 == 2, F.lit(False)).alias("held_out")

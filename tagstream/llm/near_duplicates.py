@@ -227,6 +227,17 @@ def _links(nodes: DataFrame, percent: int) -> DataFrame:
     return written(pairs.mapInArrow(compare, "node long, links long, linked long"), "links")
 
 
+def one_of_each_group(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
+    """The rows of ``docs`` whose id names their near-duplicate group, each once; rows without id stay.
+
+    Options are those of :func:`near_duplicates`.
+    """
+    groups = near_duplicates(docs, id_col=id_col, **options)
+    others = written(groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), "duplicates")
+    rows = docs.join(others, id_col, "left_anti").select(docs.columns)
+    return rows.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]).union(docs.where(F.col(id_col).isNull()))
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document of a folder's ``documents`` table."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagstream.llm.counts import partitions
@@ -95,7 +95,7 @@ def encode(texts: pa.Array, path: str) -> Iterator[np.ndarray]:
             yield tokens[a:b]
 
 
-def write_records(docs: DataFrame, folder: str, path: str, *, end_id: int = 0, by: str = "doc_id", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def write_records(docs: DataFrame, folder: str, path: str, *, end_id: int = 0, by: str | Column = "doc_id", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenize every whole text, append ``end_id``, and write records in ascending order of ``by``.
 
     ``folder`` must be new and shared by all executors; ``path`` is a byte-level BPE file of the
@@ -132,7 +132,7 @@ def write_records(docs: DataFrame, folder: str, path: str, *, end_id: int = 0, b
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=[c.split()[0] for c in INDEX.split(", ")])
         files.move(attempt, f"{root}/records/{name}")  # a task that runs again replaces the file by its equal
 
-    rows = docs.select(F.col(by).alias("by"), F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    rows = docs.select((F.col(by) if isinstance(by, str) else by).alias("by"), F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     rows = rows.repartitionByRange(partitions(docs), "by", "id").sortWithinPartitions("by", "id", "text").select("id", "text")
     rows.mapInArrow(write, INDEX).write.parquet(f"{folder}/parts")
     parts = spark.read.schema(INDEX).parquet(f"{folder}/parts")
