@@ -78,10 +78,14 @@ _NAME = r"(?:[^,= \n\\]++|\\[,= ]|\\(?![,= ]))*+"
 _VALUE = r'(?:[^"\\]++|\\[\\"]|\\(?![\\"]))*+'
 
 
+# Epoch nanoseconds of up to 21 digits after leading zeros; a line with a time beyond is not valid.
+_NANOS = r"-?+0*\d{1,21}+(?!\d)"
+
+
 def line_pattern(measurement: str = DEFAULT_MEASUREMENT) -> str:
     """Java regex of one valid line; groups: name, event time, value, step."""
     return (
-        r"\Q" + measurement + r",name=\E(" + _NAME + r") event_time=(-?+\d++),tag_value=\"(" + _VALUE + r")\" (-?+\d++)"
+        r"\Q" + measurement + r",name=\E(" + _NAME + r") event_time=(" + _NANOS + r"),tag_value=\"(" + _VALUE + r")\" (" + _NANOS + r")"
     )
 
 

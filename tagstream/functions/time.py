@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 
 
+def _floor_div(value: Column, step: int) -> Column:
+    """``floor(value / step)`` of whole numbers, exact for every 64-bit value."""
+    return F.call_function("div", value - F.pmod(value, F.lit(step)), F.lit(step))
+
+
 def utc_date_text(ts: Column) -> Column:
     """UTC ``yyyy-MM-dd`` of a timestamp, in any session time zone."""
-    days = F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int")
+    days = _floor_div(F.unix_micros(ts), MICROS_PER_DAY).cast("int")
     return F.date_format(F.date_from_unix_date(days), "yyyy-MM-dd")
 
 
 def utc_year(ts: Column) -> Column:
     """UTC calendar year of a timestamp, in any session time zone."""
-    days = F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int")
+    days = _floor_div(F.unix_micros(ts), MICROS_PER_DAY).cast("int")
     return F.year(F.date_from_unix_date(days))
 
 
@@ -46,8 +51,8 @@ def interval_micros(size: str) -> int:
 def window_end_of(ts: Column, size: str) -> Column:
     """End of the epoch-aligned tumbling window ``[start, start + size)`` holding ``ts``."""
     size_us = interval_micros(size)
-    start = F.floor(F.unix_micros(ts) / F.lit(size_us)) * F.lit(size_us)
-    return F.timestamp_micros((start + F.lit(size_us)).cast("bigint"))
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(size_us)) + F.lit(size_us))
 
 
 def ms_between(later: Column, earlier: Column) -> Column:

@@ -172,7 +172,7 @@ def header_usage(messages: DataFrame) -> DataFrame:
     same_key = F.size(F.filter("headers", lambda x: x["key"].eqNullSafe(key)))
     earlier = F.slice("headers", F.lit(1), F.col("i"))
     seen_before = F.when(
-        F.col("i") > 0, F.exists(earlier, lambda x: x["key"].eqNullSafe(key) & x["value"].eqNullSafe(val))
+        F.col("i") > 0, F.exists(earlier, lambda x: x["key"].eqNullSafe(key) & ingest.utf8_text(x["value"]).eqNullSafe(ingest.utf8_text(val)))
     ).otherwise(F.lit(False))
     facts = entries.select(
         key.alias("header_key"),
@@ -344,8 +344,11 @@ _UNICODE_EDGE_SPACE = r"\A\p{IsWhite_Space}++|\p{IsWhite_Space}++\z"
 
 
 def normal_name(name: Column) -> Column:
-    """Name without surrounding Unicode white space, lower-cased."""
-    return F.lower(F.regexp_replace(name, _UNICODE_EDGE_SPACE, ""))
+    """Name without surrounding Unicode white space, each character lower-cased on its own.
+
+    So a final sigma stays like any other, and a dotted capital I is one letter."""
+    trimmed = F.replace(F.regexp_replace(name, _UNICODE_EDGE_SPACE, ""), F.lit("\u0130"), F.lit("i"))
+    return F.array_join(F.transform(F.split(trimmed, ""), F.lower), "")
 
 
 def series_name_collisions(archive: DataFrame) -> DataFrame:

@@ -80,8 +80,8 @@ def line_skips(line_records: DataFrame, measurement: str = lp.DEFAULT_MEASUREMEN
         "partition",
         "offset",
         "record_time",
-        F.size(non_empty).cast("bigint").alias("lines"),
-        F.size(F.filter(non_empty, lambda x: x["valid"] == F.lit(""))).cast("bigint").alias("skipped"),
+        F.coalesce(F.size(non_empty).cast("bigint"), F.lit(0)).alias("lines"),
+        F.coalesce(F.size(F.filter(non_empty, lambda x: x["valid"] == F.lit(""))).cast("bigint"), F.lit(0)).alias("skipped"),
     )
 
 

@@ -144,7 +144,8 @@ def line_roundtrip(spark: SparkSession, tables_dir: str, legacy_escape: bool = F
 def _numbers_differ(a: Column, b: Column, rel: float = 1e-9) -> Column:
     x, y = parse_double(a), parse_double(b)
     numeric = x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
-    close = (x == y) | (F.abs(x - y) <= F.lit(rel) * F.greatest(F.abs(x), F.abs(y)))
+    largest = F.greatest(F.abs(x), F.abs(y))
+    close = (x == y) | ((largest < F.lit(float("inf"))) & (F.abs(x - y) <= F.lit(rel) * largest))
     return F.when(numeric, ~close).otherwise(a != b)
 
 

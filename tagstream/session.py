@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -57,12 +58,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
 def state_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when that is unset,
-    as on a laptop, a fresh local folder is created and registered.
+    It is the cluster's ``spark.checkpoint.dir``. Only when that is unset and
+    the session is local, as on a laptop, a fresh local folder is created and
+    registered; a cluster's executors could not see it, so there it is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tagstream-state-")
         sc.setCheckpointDir(root)
     return root

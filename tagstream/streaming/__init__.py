@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +26,6 @@ from tagstream.functions.time import interval_micros, window_end_of
 from tagstream.operators import export, ingest, rollup, series, serving
 
 DEFAULT_DELAY = "30 seconds"
-DEDUPE_HORIZON = "1 hour"
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -37,15 +36,12 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer
 
 
-def deduplicate_records(records: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    """Drop re-read records of a stream: a (topic, partition, offset) seen
-    within ``horizon`` of processing time passes once."""
-    return (
-        records.withColumn("_seen_at", F.current_timestamp())
-        .withWatermark("_seen_at", horizon)
-        .dropDuplicatesWithinWatermark(ingest.MESSAGE_KEY)
-        .drop("_seen_at")
-    )
+def deduplicate_records(records: DataFrame) -> DataFrame:
+    """Drop re-read records of a stream: each (topic, partition, offset)
+    passes once, however much later it is read again. The state store keeps
+    the key of every record, so sources that deliver each record once should
+    skip this step."""
+    return records.dropDuplicates(ingest.MESSAGE_KEY)
 
 
 def with_lateness(readings: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
@@ -76,12 +72,11 @@ def windowed_records(
 
 
 def stream_readings(
-    messages: DataFrame, horizon: str = DEDUPE_HORIZON, deduplicate: bool = True
+    messages: DataFrame, deduplicate: bool = True
 ) -> DataFrame:
-    """Decoded readings of a message stream, re-reads dropped within the
-    processing-time horizon. A checkpointed Kafka source delivers each
+    """Decoded readings of a message stream, re-reads dropped. A checkpointed Kafka source delivers each
     record once, so ``deduplicate=False`` skips that state there."""
-    source = deduplicate_records(messages, horizon) if deduplicate else messages
+    source = deduplicate_records(messages) if deduplicate else messages
     return ingest.decode_readings(source, deduplicate=False)
 
 
@@ -119,10 +114,12 @@ def start_bucketed_archive(
     available_now: bool = False,
     interval: str | None = None,
     deduplicate: bool = True,
+    bucket_time: Column | None = None,
 ) -> StreamingQuery:
-    """Header-archive rows under ``bucket=<yyyy-MM-dd--HH>`` folders of the
-    processing time at which each micro-batch is written."""
-    rows = sinks.with_bucket(series.header_archive_rows(stream_readings(messages, deduplicate=deduplicate)))
+    """Header-archive rows under ``bucket=<yyyy-MM-dd--HH>`` folders of
+    ``bucket_time``, by default the time at which each micro-batch is written."""
+    readings = stream_readings(messages, deduplicate=deduplicate)
+    rows = sinks.with_bucket(series.header_archive_rows(readings), bucket_time)
     writer = (
         rows.writeStream.format("parquet")
         .option("path", archive_path)
@@ -419,9 +416,10 @@ def start_late_rows_monitor(
         if before is not None:
             watermark = F.lit(before).cast("timestamp") - F.expr(lag)
             late = ends.where(F.col("type").isNotNull() & (F.col("window_end") <= watermark))
-            late.groupBy("window_end").agg(F.count("*").alias("dropped")).select(
-                F.lit(batch_id).cast("long").alias("batch_id"), "window_end", "dropped"
-            ).write.mode("append").parquet(counts_path)
+            # A folder per micro-batch: one that runs again replaces its counts.
+            late.groupBy("window_end").agg(F.count("*").alias("dropped")).write.mode("overwrite").parquet(
+                f"{counts_path}/batch_id={batch_id}"
+            )
         batch.agg(F.max("timestamp").alias("t")).select(
             F.lit(batch_id).cast("long").alias("batch_id"),
             window_end_of(F.col("t"), size).alias("max_window_end"),
