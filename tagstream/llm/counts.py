@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagstream.llm.shared import array_folder, mapped_array, store_array
+from tagstream.llm.shared import array_folder, map_batches, mapped_array, store_array
 
 PACKED = "shard int, keys binary, counts binary"
 _PACKED = pa.schema([("shard", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
@@ -110,8 +110,8 @@ class SharedCounts:
                 store_array(folder, f"{shard}.counts", np.minimum(counts[often], 0xFFFFFFFF).astype(np.uint32))
                 yield pa.record_batch([pa.array([shard], pa.int32())], names=["shard"])
 
-        packs = df.mapInArrow(pack, PACKED).repartition(partitions(df), "shard").sortWithinPartitions("shard")
-        packs.mapInArrow(store, "shard int").count()
+        packs = map_batches(df, pack, PACKED).repartition(partitions(df), "shard").sortWithinPartitions("shard")
+        map_batches(packs, store, "shard int").count()
         return made
 
     def get(self, hashes: np.ndarray) -> np.ndarray:
@@ -156,7 +156,7 @@ class SharedMap:
 
         key, value = df.columns
         rows = df.select(F.pmod(F.col(key), F.lit(shards)).cast("int").alias("shard"), F.col(key).alias("key"), F.col(value).alias("value"))
-        rows.repartition(shards, "shard").mapInArrow(store, "shard int").count()
+        map_batches(rows.repartition(shards, "shard"), store, "shard int").count()
         return cls(folder, shards)
 
     def get(self, keys: np.ndarray, default: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagstream.llm.counts import partitions
-from tagstream.llm.shared import written
+from tagstream.llm.shared import map_batches, written
 from tagstream.llm.words import slices, word_starts
 
 #: A source's documents are numbered in buckets of about so many.
@@ -67,7 +67,7 @@ def mix(docs: DataFrame, schedules: Callable[[list[str | None]], list[Schedule]]
 
     rows = docs.select(_key(id_col, text_col).alias("key"), F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), F.col(text_col).cast("string").alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    sized = rows.mapInArrow(sizes, f"key long, id {id_type}, source string, size long")
+    sized = map_batches(rows, sizes, f"key long, id {id_type}, source string, size long")
     sized = written(sized.groupBy("key").agg(*(F.min(c).alias(c) for c in ("id", "source", "size"))), "sizes")
 
     found = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()

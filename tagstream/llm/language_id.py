@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagstream.llm.shared import map_batches
+
 from tagstream.llm.words import slices
 
 UNKNOWN = "und"
@@ -167,7 +169,7 @@ def identify(docs: DataFrame, network: Network | None, *, id_col: str = "doc_id"
             yield pa.record_batch([*batch.columns[:-1], pa.array(best, pa.string()), pa.array(np.minimum(found.max(1, initial=0), 1))], names=[*batch.schema.names[:-1], "_best", "_score"])
 
     schema = rows.drop("_text").schema.add("_best", "string").add("_score", "double")
-    out = rows.mapInArrow(predict, schema)
+    out = map_batches(rows, predict, schema)
     return out.select(*named, F.when(F.col("_letters"), F.col("_best")).otherwise(UNKNOWN).alias("lang_pred"), F.when(F.col("_letters"), F.col("_score")).otherwise(0.0).alias("score"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.llm.counts import PACKED, by_shard, packed, partitions
-from tagstream.llm.shared import array_folder, mapped_array, store_array, written
+from tagstream.llm.shared import array_folder, map_batches, mapped_array, store_array, written
 from tagstream.llm.words import mix, slices, word_hashes
 
 END = np.uint64(1)
@@ -150,7 +150,7 @@ def train(docs: DataFrame, *, text_col: str = "text") -> BigramModel:
     def to_shards(packs: DataFrame) -> DataFrame:
         return packs.repartition(n, "shard").sortWithinPartitions("shard")
 
-    found = to_shards(texts.mapInArrow(pack_words, PACKED)).mapInArrow(store_words, "shard long, words long, tokens long").collect()
+    found = map_batches(to_shards(map_batches(texts, pack_words, PACKED)), store_words, "shard long, words long, tokens long").collect()
     sizes = np.zeros(model.shards, np.int64)
     for row in found:
         sizes[row.shard] = row.words
@@ -176,7 +176,7 @@ def train(docs: DataFrame, *, text_col: str = "text") -> BigramModel:
             histogram = np.bincount(np.minimum(times, 5).astype(int), minlength=6)[1:5].astype(np.uint64)
             yield pa.record_batch([pa.array([-1], pa.int32()), pa.array([histogram.tobytes()]), pa.array([b""])], names=["shard", "keys", "counts"])
 
-    partial = written(to_shards(texts.mapInArrow(pack_pairs, PACKED)).mapInArrow(store_pairs, PACKED), "word-sums")
+    partial = written(map_batches(to_shards(map_batches(texts, pack_pairs, PACKED)), store_pairs, PACKED), "word-sums")
     rows = partial.where("shard = -1").select("keys").collect()
     model.discounts = discounts(sum(np.frombuffer(r["keys"], np.uint64).astype(np.int64) for r in rows))
 
@@ -191,7 +191,7 @@ def train(docs: DataFrame, *, text_col: str = "text") -> BigramModel:
             histogram = np.bincount(np.minimum(contexts, 5), minlength=6).tolist()
             yield pa.record_batch([pa.array([histogram]), pa.array([int(contexts.sum())])], names=["histogram", "pairs"])
 
-    rows = to_shards(partial.where("shard >= 0")).mapInArrow(store_sums, "histogram array<long>, pairs long").collect()
+    rows = map_batches(to_shards(partial.where("shard >= 0")), store_sums, "histogram array<long>, pairs long").collect()
     histogram = np.array([r.histogram for r in rows]).sum(0)
     model.n_pairs = sum(r.pairs for r in rows)
     model.lower_discounts = discounts(histogram[1:5])
@@ -214,7 +214,7 @@ def score(docs: DataFrame, model: BigramModel, *, id_col: str = "doc_id", text_c
             yield pa.record_batch([batch.column(0), *(pa.array(x) for x in found.values())], names=["id", *found])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    rated = rows.mapInArrow(rate, "id long, n_tokens long, n_known long, base_score double, score double")
+    rated = map_batches(rows, rate, "id long, n_tokens long, n_known long, base_score double, score double")
     return rated.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))).withColumnRenamed("id", id_col)
 
 

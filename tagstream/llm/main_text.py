@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagstream.llm.shared import map_batches
+
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = "script style title textarea template noscript iframe svg select".split()
@@ -241,7 +243,7 @@ def main_text(pages: DataFrame, field: Field, *, html_col: str = "html", keep: t
             yield pa.record_batch(columns, names=[*batch.schema.names[:-1], "text", "n_chars"])
 
     rows = pages.select(*keep, F.col(html_col).cast("string").alias("_html"))
-    return rows.mapInArrow(extract, rows.drop("_html").schema.add("text", "string").add("n_chars", "long"))
+    return map_batches(rows, extract, rows.drop("_html").schema.add("text", "string").add("n_chars", "long"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

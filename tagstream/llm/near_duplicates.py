@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tagstream.llm.components import components
 from tagstream.llm.counts import SharedCounts, SharedMap, partitions
-from tagstream.llm.shared import written
+from tagstream.llm.shared import map_batches, written
 from tagstream.llm.words import shingle_sets
 
 #: Documents that may be similar are compared in blocks of about so many n-grams.
@@ -178,7 +178,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
                     names=["node", "n", "prefix", "grams"],
                 )
 
-    nodes = written(full.mapInArrow(prefixes, "node long, n long, prefix array<long>, grams binary"), "prefixes")
+    nodes = written(map_batches(full, prefixes, "node long, n long, prefix array<long>, grams binary"), "prefixes")
     links = _links(nodes, percent)
     groups = components(links.select(F.col("node").alias("a"), F.col("linked").alias("b")))
     of_node = (
@@ -224,7 +224,7 @@ def _links(nodes: DataFrame, percent: int) -> DataFrame:
     keys = ["component", "lo", "hi"]
     pairs = placed.join(nodes.select("node", "grams"), "node").select(*keys, "own", "node", "grams")
     pairs = pairs.repartition(partitions(nodes), *keys).sortWithinPartitions(*keys)
-    return written(pairs.mapInArrow(compare, "node long, links long, linked long"), "links")
+    return written(map_batches(pairs, compare, "node long, links long, linked long"), "links")
 
 
 def one_of_each_group(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:

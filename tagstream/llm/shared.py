@@ -7,14 +7,34 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from tagstream.session import new_run_folder, state_root
 
 
+#: Rows travel to Python in batches of about so many bytes; Spark's default is 64 MB.
+BATCH_BYTES = 4 << 20
+
+
+def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema) -> DataFrame:
+    """``df.mapInArrow`` with batches of :data:`BATCH_BYTES`, a setting that stays with the session.
+
+    Workers outlive their tasks; each gives back what Arrow holds in reserve when a task ends.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(mapped, schema)
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """``df`` computed once into a new Parquet folder of the shared state folder, and read from there."""
     spark = df.sparkSession

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.llm.pieces import Remembered
+from tagstream.llm.shared import map_batches
 from tagstream.llm.words import slices
 
 LIMIT = 4096
@@ -159,7 +160,7 @@ def token_counts(docs: DataFrame, path: str, *, id_col: str = "doc_id", text_col
             yield pa.record_batch([batch.column(0), n_bytes, tokens, pc.greater(tokens, limit)], names=["id", "n_bytes", "n_tokens", "over_limit"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(count, "id long, n_bytes long, n_tokens long, over_limit boolean").withColumnRenamed("id", id_col)
+    return map_batches(rows, count, "id long, n_bytes long, n_tokens long, over_limit boolean").withColumnRenamed("id", id_col)
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:

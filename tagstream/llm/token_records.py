@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tagstream.llm.counts import partitions
 from tagstream.llm.pieces import Remembered
-from tagstream.llm.shared import _located, array_folder
+from tagstream.llm.shared import _located, array_folder, map_batches
 from tagstream.llm.words import slices
 
 NO_ID = -(1 << 63)
@@ -134,7 +134,7 @@ def write_records(docs: DataFrame, folder: str, path: str, *, end_id: int = 0, b
 
     rows = docs.select((F.col(by) if isinstance(by, str) else by).alias("by"), F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     rows = rows.repartitionByRange(partitions(docs), "by", "id").sortWithinPartitions("by", "id", "text").select("id", "text")
-    rows.mapInArrow(write, INDEX).write.parquet(f"{folder}/parts")
+    map_batches(rows, write, INDEX).write.parquet(f"{folder}/parts")
     parts = spark.read.schema(INDEX).parquet(f"{folder}/parts")
     # One row per file: how many ids the files before it hold.
     totals = parts.groupBy("file").agg(F.sum("n_tokens").alias("ids"))
@@ -169,7 +169,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
 
     places = index.select("file", "width", "position", "length", "start")
     places = places.repartition(partitions(index), "file").sortWithinPartitions("file", "position")
-    return places.mapInArrow(read, "doc_id long, start long, ids binary")
+    return map_batches(places, read, "doc_id long, start long, ids binary")
 
 
 def document_records(spark: SparkSession, folder: str) -> DataFrame:
