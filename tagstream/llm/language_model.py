@@ -135,7 +135,7 @@ def train(docs: DataFrame, *, text_col: str = "text") -> BigramModel:
     """
     spark, n = docs.sparkSession, partitions(docs)
     texts = docs.select(F.col(text_col).cast("string").alias("text"))
-    model = BigramModel(array_folder(spark, "language-model"), min(4 * n, 60_000))
+    model = BigramModel(array_folder(spark, "language-model"), min(n, 60_000))
     folder, shards = model.folder, np.uint64(model.shards)
 
     def pack_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +148,7 @@ def train(docs: DataFrame, *, text_col: str = "text") -> BigramModel:
             yield pa.record_batch([pa.array([x], pa.int64()) for x in (shard, len(keys), int(counts.sum()))], names=["shard", "words", "tokens"])
 
     def to_shards(packs: DataFrame) -> DataFrame:
-        return packs.repartition(n, "shard").sortWithinPartitions("shard")
+        return packs.repartitionById(model.shards, F.col("shard")).sortWithinPartitions("shard")
 
     found = map_batches(to_shards(map_batches(texts, pack_words, PACKED)), store_words, "shard long, words long, tokens long").collect()
     sizes = np.zeros(model.shards, np.int64)
@@ -171,8 +171,7 @@ def train(docs: DataFrame, *, text_col: str = "text") -> BigramModel:
             second = (pairs & np.uint64(0xFFFFFFFF)) << np.uint64(2)
             first = pairs >> np.uint64(32) << np.uint64(2) | np.minimum(times, np.uint64(3))
             owner = lambda keys: (np.searchsorted(model.first, (keys >> np.uint64(2)).astype(np.int64), "right") - 1).astype(np.int32)
-            for batch in packed([np.concatenate([first, second])], model.shards, owner):
-                yield batch
+            yield from packed([np.concatenate([first, second])], model.shards, owner)
             histogram = np.bincount(np.minimum(times, 5).astype(int), minlength=6)[1:5].astype(np.uint64)
             yield pa.record_batch([pa.array([-1], pa.int32()), pa.array([histogram.tobytes()]), pa.array([b""])], names=["shard", "keys", "counts"])
 
