@@ -140,10 +140,10 @@ def train(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang", pe
 
     Rows without text or language are left out; without any other there is no network.
     """
-    rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null and text rlike '[^ ]'")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    rows = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
-    sample = sorted(rows.select("lang", F.left("text", F.lit(most_chars)).alias("text")).collect())
+    rows = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike("[^ ]"))
+    rows = rows.select(F.col(lang_col).alias("lang"), F.left(text_col, F.lit(most_chars)).alias("text"), F.xxhash64(text_col).alias("hash"))
+    rows = rows.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("hash"))).where(F.col("place") <= per_language)
+    sample = sorted(rows.select("lang", "text").collect())
     if not sample:
         return None
     network = Network(sorted({r.lang for r in sample}))
