@@ -8,19 +8,40 @@ exploded in place on the executor that read it; no shuffle is involved.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.functions import csv
 from tagstream.functions.time import utc_date_text, utc_year
+from tagstream.session import written
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per message: rows equal in (topic, partition, offset) are
-    re-reads of one record and are taken once."""
-    return messages.dropDuplicates(MESSAGE_KEY)
+    re-reads of one record and are taken once.
+
+    Of a table read from files, only keys and row positions are shuffled: the
+    first position of each repeated key is written down, and its other rows
+    are filtered out of the scan. Any other input is shuffled whole.
+    """
+    try:
+        placed = messages.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:  # rows that come from no file have no position
+        return messages.dropDuplicates(MESSAGE_KEY)
+    keys = placed.groupBy(*(F.col(c).alias(f"_{c}") for c in MESSAGE_KEY))
+    repeated = keys.agg(F.min("_place").alias("_first"), F.count("*").alias("_rows")).where("_rows > 1").drop("_rows")
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in MESSAGE_KEY))
+    rows = placed.join(written(repeated, "repeated-messages"), same, "left")
+    kept = rows.where(F.col("_first").isNull() | (F.col("_place") == F.col("_first"))).select(*messages.columns)
+    # Decoding is slow for the bytes it reads, so a table of fewer splits than cores is dealt over all cores.
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return kept.repartition(cores, *MESSAGE_KEY) if messages.select("offset").rdd.getNumPartitions() < cores else kept
 
 
 def utf8_text(binary: Column) -> Column:

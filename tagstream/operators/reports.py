@@ -134,16 +134,16 @@ def clock_skew_by_gateway(messages: DataFrame) -> DataFrame:
 def message_redelivery(messages: DataFrame) -> DataFrame:
     """Groups of two or more messages with equal partition, key and payload.
 
-    One shuffle on (partition, key, value) serves both aggregations: first
-    rows per message (re-reads), then messages per payload.
+    Payloads are compared by their SHA-256, so none is shuffled. Rows are
+    counted per message first (re-reads), then messages per payload, so a
+    payload that a gateway repeats all day is no hot key.
     """
     rows = (
         messages.where(F.col("value").isNotNull() & (F.length("value") > 0))
-        .repartition("partition", "key", "value")
-        .groupBy("partition", "key", "value", "topic", "offset")
+        .groupBy("partition", "key", F.sha2("value", 256).alias("digest"), "topic", "offset")
         .agg(F.count("*").alias("rows"), F.max("timestamp").alias("timestamp"))
     )
-    groups = rows.groupBy("partition", "key", "value").agg(
+    groups = rows.groupBy("partition", "key", "digest").agg(
         F.count("*").alias("copies"),
         (F.sum("rows") - F.count("*")).alias("reread_rows"),
         F.min("offset").alias("first_offset"),

@@ -14,17 +14,22 @@ from pyspark.sql import functions as F
 from tagstream.functions import lines as lp
 from tagstream.functions.time import utc_date_text, utc_timestamp
 from tagstream.operators.ingest import distinct_messages
+from tagstream.session import written
 
 DEFAULT_RETENTION = "7 days"
 # Delivery order of an update: record time, then position in the topic.
 DELIVERY = ["record_time", "partition", "offset", "pos"]
 
 
-def _records(line_records: DataFrame, measurement: str, deduplicate: bool = True) -> DataFrame:
+def split_records(
+    line_records: DataFrame, measurement: str = lp.DEFAULT_MEASUREMENT, *, deduplicate: bool = True
+) -> DataFrame:
+    """Published records with their ``lines``, each with its text and, if it parses, its valid part."""
     split = lp.payload_line_split_pattern(measurement)
     payload = F.col("value").cast("string")
     source = distinct_messages(line_records) if deduplicate else line_records
     return source.select(
+        "topic",
         "partition",
         "offset",
         F.col("timestamp").alias("record_time"),
@@ -35,8 +40,7 @@ def _records(line_records: DataFrame, measurement: str, deduplicate: bool = True
     )
 
 
-def _non_empty_lines(line_records: DataFrame, measurement: str, deduplicate: bool = True) -> DataFrame:
-    records = _records(line_records, measurement, deduplicate)
+def _non_empty_lines(records: DataFrame) -> DataFrame:
     return records.select(
         "partition",
         "offset",
@@ -56,8 +60,13 @@ def load_lines(
     Re-read records count once; ``deduplicate=False`` skips that step for
     consumers where a repeated update is harmless (the newest delivery wins).
     """
+    return points_of(split_records(line_records, measurement, deduplicate=deduplicate), measurement)
+
+
+def points_of(records: DataFrame, measurement: str = lp.DEFAULT_MEASUREMENT) -> DataFrame:
+    """The points of records already split into lines; see :func:`load_lines`."""
     pattern = lp.line_pattern(measurement)
-    parsed = _non_empty_lines(line_records, measurement, deduplicate).where(F.col("l.valid") != "")
+    parsed = _non_empty_lines(records).where(F.col("l.valid") != "")
     line = F.col("l.valid")
     return parsed.select(
         "partition",
@@ -74,7 +83,11 @@ def load_lines(
 def line_skips(line_records: DataFrame, measurement: str = lp.DEFAULT_MEASUREMENT) -> DataFrame:
     """Per record: non-empty lines and how many of them were skipped as
     invalid. Computed on the line array of each record, without a shuffle."""
-    records = _records(line_records, measurement)
+    return skips_of(split_records(line_records, measurement))
+
+
+def skips_of(records: DataFrame) -> DataFrame:
+    """The counts of :func:`line_skips` for records already split into lines."""
     non_empty = F.filter("lines", lambda x: x["text"] != F.lit(""))
     return records.select(
         "partition",
@@ -85,6 +98,49 @@ def line_skips(line_records: DataFrame, measurement: str = lp.DEFAULT_MEASUREMEN
     )
 
 
+def redelivered_payloads(line_records: DataFrame, measurement: str = lp.DEFAULT_MEASUREMENT) -> DataFrame:
+    """Payloads that a topic holds in two or more records, whatever their partitions.
+
+    Payloads are compared by their SHA-256; blank ones don't count. Only the
+    first delivery of each is split into lines, for its number of valid lines
+    and their latest step.
+    """
+    records = distinct_messages(line_records)
+    groups = records.where(F.col("value").cast("string").rlike(r"\S")).groupBy("topic", F.sha2("value", 256).alias("digest")).agg(
+        F.min(F.struct("timestamp", "partition", "offset")).alias("first"),
+        F.count("*").alias("deliveries"),
+        F.min("timestamp").alias("first_time"),
+        F.max("timestamp").alias("last_time"),
+    )
+    repeated = written(
+        groups.where("deliveries > 1").select(
+            "topic",
+            F.col("first.partition").alias("first_partition"),
+            F.col("first.offset").alias("first_offset"),
+            "deliveries",
+            "first_time",
+            "last_time",
+        ),
+        "redelivered",
+    )
+    first = repeated.select("topic", F.col("first_partition").alias("partition"), F.col("first_offset").alias("offset"))
+    firsts = records.join(first, ["topic", "partition", "offset"], "left_semi")
+    firsts = split_records(firsts, measurement, deduplicate=False)
+    pattern = lp.line_pattern(measurement)
+    valid = F.filter("lines", lambda x: x["valid"] != "")
+    steps = F.transform(valid, lambda x: lp.nanos_to_timestamp(F.regexp_extract(x["valid"], pattern, 4)))
+    facts = firsts.select(
+        "topic",
+        F.col("partition").alias("first_partition"),
+        F.col("offset").alias("first_offset"),
+        F.size(valid).cast("bigint").alias("lines"),
+        F.array_max(steps).alias("window_end"),
+    )
+    return repeated.join(facts, ["topic", "first_partition", "first_offset"]).select(
+        "topic", "first_partition", "first_offset", "deliveries", "first_time", "last_time", "lines", "window_end"
+    )
+
+
 def _ranked(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Current rows and updates with one delivery key; current rows rank
     below every update. A current table that kept the key of the update it

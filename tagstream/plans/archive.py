@@ -7,12 +7,12 @@ folders and a flat one skips row groups by their statistics.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream import session, sinks
 from tagstream.functions.time import utc_date_text, utc_timestamp
-from tagstream.operators import export, ingest, reports, rollup, series
+from tagstream.operators import export, reports, rollup, series
 from tagstream.plans import tables
 
 # Archive rows have no topic position: equal steps are ordered by event
@@ -145,8 +145,8 @@ def compact_archive(archive: DataFrame, out: str) -> None:
     ``step_year/step_date`` layout.
 
     The de-duplicating shuffle hashes whole rows, so a hot series or a busy
-    day spreads evenly over all tasks; each task then writes its rows
-    sorted by date, one file per date folder it holds.
+    day spreads evenly over all tasks. A second one brings the rows of a day
+    together, so a day gets few files.
     """
     sinks.write_archive(archive.distinct(), out)
 
@@ -163,24 +163,3 @@ def write_archive(spark: SparkSession, tables_dir: str, out: str | None = None)
     out = out or session.new_run_folder(spark, "archive")
     sinks.write_archive(tables.archive(spark, tables_dir), out)
     return sinks.read_back_archive(spark, out)
-
-
-def archive_partitioned_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Default archive path in batch: decode every message, quarantine the
-    rejects, append every reading to the partitioned archive, read it back."""
-    out = out or session.new_run_folder(spark, "archive-job")
-    messages = tables.messages(spark, tables_dir)
-    sinks.write_quarantine(ingest.rejected_readings(messages), f"{out}/quarantine")
-    sinks.write_archive(series.archive_rows(ingest.decode_readings(messages)), f"{out}/archive")
-    return sinks.read_back_archive(spark, f"{out}/archive")
-
-
-def archive_bucketed_batch(
-    spark: SparkSession, tables_dir: str, out: str | None = None, bucket_time: Column | None = None
-) -> DataFrame:
-    """Alternative archive path in batch: header-archive rows in hourly
-    processing-time ``bucket=`` folders."""
-    out = out or session.new_run_folder(spark, "archive-bucketed")
-    rows = series.header_archive_rows(ingest.decode_readings(tables.messages(spark, tables_dir)))
-    sinks.write_bucketed_archive(rows, out, bucket_time)
-    return spark.read.schema(sinks.BUCKETED_SCHEMA).parquet(out)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream import schemas, session
+from tagstream import schemas, session, sinks
 from tagstream.functions import lines as lp
 from tagstream.functions.numbers import parse_double
 from tagstream.functions.time import utc_timestamp
@@ -60,16 +60,37 @@ def upsert_points(spark: SparkSession, tables_dir: str, out: str | None = None)
 
 
 def apply_retention(
-    spark: SparkSession, tables_dir: str, as_of: str = "2024-03-04T00:00:00Z", period: str = "7 days"
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: str = "2024-03-04T00:00:00Z",
+    period: str = "7 days",
+    by_day: str | None = None,
 ) -> DataFrame:
-    """The serving table without points older than ``period`` before ``as_of``."""
-    return serving.apply_retention(tables.served(spark, tables_dir), as_of, period)
+    """The serving table without points older than ``period`` before ``as_of``.
+
+    Expired days are skipped unread in ``by_day``, a table that
+    :func:`serving_partition_layout` or a load has written; without it, the
+    deployment's flat table is laid out so first."""
+    table = sinks.read_served_by_day(spark, by_day) if by_day else serving_partition_layout(spark, tables_dir)
+    return serving.apply_retention(table, as_of, period).select(*schemas.SERVED_COLUMNS)
+
+
+def serving_partition_layout(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The serving table rewritten to a new location with one ``step_date`` folder per UTC day of step."""
+    out = out or session.new_run_folder(spark, "served-by-day")
+    sinks.write_served(tables.served(spark, tables_dir), out)
+    return sinks.read_served_by_day(spark, out)
+
+
+def publish_redelivery_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payloads published more than once: deliveries, first and last time, lines and window end."""
+    return serving.redelivered_payloads(tables.line_batches(spark, tables_dir))
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, out: str | None, label: str) -> DataFrame:
     out = out or session.new_run_folder(spark, label)
-    df.select(*schemas.SERVED_COLUMNS).write.mode("errorifexists").parquet(out)
-    return spark.read.schema(schemas.SERVED).parquet(out)
+    sinks.write_served(df, out)
+    return sinks.read_served_by_day(spark, out).select(*schemas.SERVED_COLUMNS)
 
 
 def serving_load_job(
@@ -81,13 +102,15 @@ def serving_load_job(
 ) -> DataFrame:
     """Consume the published topic, upsert into the serving table, keep
     ``period`` before ``as_of`` (default: the newest record time) and write
-    the result to a new location. Skipped lines are counted next to it."""
+    the result to a new location. The feed is split into lines once; skipped
+    lines are counted next to the table."""
     out = out or session.new_run_folder(spark, "serving-load")
     records = tables.line_batches(spark, tables_dir)
-    serving.line_skips(records).write.mode("errorifexists").parquet(f"{out}/skipped_lines")
+    split = session.materialize(serving.split_records(records))
+    serving.skips_of(split).write.mode("errorifexists").parquet(f"{out}/skipped_lines")
     if as_of is None:
         as_of = records.agg(F.max("timestamp")).scalar()
-    merged = serving.upsert_points(tables.served(spark, tables_dir), serving.load_lines(records))
+    merged = serving.upsert_points(tables.served(spark, tables_dir), serving.points_of(split))
     kept = serving.apply_retention(merged, as_of, period)
     return _write_and_read(spark, kept, f"{out}/served_points", "serving")
 

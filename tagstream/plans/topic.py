@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream import session
+from tagstream import session, sinks
 from tagstream.functions.series import DEFAULT_PATTERN
 from tagstream.functions.time import window_end_of
 from tagstream.operators import ingest, ordered, reports, series
@@ -39,9 +39,13 @@ def decode_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _readings(spark, tables_dir)
 
 
-def rejected_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quarantine: null and unparsable payloads, and records without three fields or a valid step."""
-    return ingest.rejected_readings(tables.messages(spark, tables_dir))
+def rejected_readings(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Null and unparsable payloads, and records without three fields or a valid step,
+    written to a new quarantine table (``out``) and read back."""
+    out = out or session.new_run_folder(spark, "quarantine")
+    rejects = ingest.rejected_readings(tables.messages(spark, tables_dir))
+    sinks.write_quarantine(rejects, out)
+    return spark.read.schema(rejects.schema).parquet(out)
 
 
 def with_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,12 +108,15 @@ def lateness_drop(spark: SparkSession, tables_dir: str, delay: str = "0 seconds"
     when a message earlier in its partition had already passed the end of
     the reading's window by more than ``delay``. The batch counterpart of
     :func:`tagstream.streaming.with_lateness`, for replaying what a live
-    stream would have discarded. Readings are decoded once; the partition's
-    running high mark is taken over offset blocks of the readings themselves."""
-    points = session.materialize(series.typed_points(ingest.decode_readings(tables.messages(spark, tables_dir))))
-    marked = ordered.with_running_max_before(points, "partition", "offset", "event_time")
-    closed = F.col("max_before") - F.expr(f"INTERVAL {delay}") >= window_end_of(F.col("event_time"), "1 minute")
-    return marked.where(~F.coalesce(closed, F.lit(False))).drop("max_before")
+    stream would have discarded. Late messages are found from offsets and
+    times alone; their list is written down and kept out of the decoding."""
+    messages = tables.messages(spark, tables_dir)
+    times = session.materialize(messages.select(*ingest.MESSAGE_KEY, "timestamp").distinct())
+    marked = ordered.with_running_max_before(times, "partition", "offset", "timestamp")
+    closed = F.col("max_before") - F.expr(f"INTERVAL {delay}") >= window_end_of(F.col("timestamp"), "1 minute")
+    late = session.written(marked.where(closed).select(*ingest.MESSAGE_KEY), "late-messages")
+    kept = ingest.distinct_messages(messages).join(late, ingest.MESSAGE_KEY, "left_anti")
+    return series.typed_points(ingest.decode_readings(kept, deduplicate=False))
 
 
 def clock_skew_by_gateway(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC calendar, AQE for runtime re-planning
 # and skew splitting, microsecond Parquet timestamps. Decoding costs CPU
@@ -77,6 +77,15 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return os.path.join(state_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` computed once into a new Parquet folder of the shared state folder, and read from there.
+
+    Spark then knows its size, so a join broadcasts it only below the session's threshold."""
+    path = new_run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Compute ``df`` once into the shared checkpoint folder and return a
     DataFrame reading it, for plans that use one input in several branches

@@ -21,12 +21,12 @@ ARCHIVE_PARTITIONS = ["step_year", "step_date"]
 
 def write_archive(archive_rows: DataFrame, path: str) -> None:
     """Append archive rows under ``step_year=Y/step_date=D`` folders,
-    creating the table on first use. Timestamps are stored as microseconds."""
+    creating the table on first use. Timestamps are stored as microseconds.
+    Rows are dealt out by day, and adaptive execution splits large days."""
     spark = archive_rows.sparkSession
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     (
-        archive_rows.select(*schemas.ARCHIVE_COLUMNS)
-        .sortWithinPartitions(*ARCHIVE_PARTITIONS)
+        _one_folder_at_a_time(archive_rows.select(*schemas.ARCHIVE_COLUMNS), *ARCHIVE_PARTITIONS)
         .write.mode("append")
         .partitionBy(*ARCHIVE_PARTITIONS)
         .parquet(path)
@@ -74,6 +74,25 @@ def write_bucketed_archive(header_rows: DataFrame, path: str, bucket_time: Colum
     )
 
 
+SERVED_BY_DAY = T.StructType(schemas.SERVED.fields + [T.StructField("step_date", T.StringType(), True)])
+
+
+def write_served(points: DataFrame, path: str) -> None:
+    """Write serving points to a new location, one ``step_date=D`` folder per UTC day of step.
+
+    Rows are dealt out by day, and adaptive execution splits large days, so a day has few files."""
+    by_day = points.select(*schemas.SERVED_COLUMNS).withColumn("step_date", utc_date_text(F.col("step")))
+    _one_folder_at_a_time(by_day, "step_date").write.mode("errorifexists").partitionBy("step_date").parquet(path)
+
+
+def read_served_by_day(spark, path: str) -> DataFrame:
+    return spark.read.schema(SERVED_BY_DAY).parquet(path)
+
+
+def _one_folder_at_a_time(rows: DataFrame, *by: str) -> DataFrame:
+    return rows.hint("rebalance", *(F.col(c) for c in by)).sortWithinPartitions(*by)
+
+
 BUCKETED_SCHEMA = T.StructType(schemas.HEADER_ARCHIVE.fields + [T.StructField("bucket", T.StringType(), True)])
 
 

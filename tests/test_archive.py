@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tagstream import sinks, sources
 from tagstream.plans import archive
+from tagstream.streaming import runs
 
 
 def test_write_read_back_prunes_and_appends(spark, odd, scratch):
@@ -40,13 +41,13 @@ def test_date_range_is_half_open_on_step(spark, odd):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_bucketed_archive_batch_uses_hour_folders(spark, odd, scratch):
+def test_bucketed_archive_uses_hour_folders(spark, odd, scratch):
     import datetime as dt
 
     when = F.lit(dt.datetime(2024, 3, 4, 13, 5, tzinfo=dt.timezone.utc)).cast("timestamp")
-    got = archive.archive_bucketed_batch(spark, odd, f"{scratch}/bucketed", bucket_time=when)
+    got = runs.archive_bucketed_job(spark, odd, f"{scratch}/job", bucket_time=when)
     assert {r.bucket for r in got.select("bucket").distinct().collect()} == {"2024-03-04--13"}
-    assert os.path.isdir(f"{scratch}/bucketed/bucket=2024-03-04--13")
+    assert os.path.isdir(f"{scratch}/job/archive/bucket=2024-03-04--13")
     assert got.columns == ["contentType", "controlStreamType", "step", "name", "value", "bucket"]
 
 

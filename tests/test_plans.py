@@ -10,10 +10,10 @@ import pytest
 
 from tagstream.plans import archive, rollups, serving, topic
 
-# Queries that write when called are exercised elsewhere; these are lazy.
+# Queries that write their result when called are tested in test_jobs, test_archive and test_lines.
 WRITERS = {
-    "archive_dedupe_compaction", "write_archive", "archive_partitioned_job", "archive_bucketed_batch",
-    "upsert_points", "serving_load_job", "rollup_backfill_merge", "publish_payloads", "rollup_publish_job",
+    "archive_dedupe_compaction", "write_archive", "rejected_readings", "upsert_points", "serving_load_job",
+    "serving_partition_layout", "rollup_backfill_merge", "publish_payloads", "rollup_publish_job",
     "rollup_publish_legacy",
 }
 # The top-k report ranks its k rows in one partition on purpose.
@@ -53,6 +53,7 @@ def test_ranges_push_filters_to_the_scan(spark, data_dir):
     assert "GreaterThanOrEqual(step_date,2024-02-26)" in plan and "GreaterThanOrEqual(step," in plan
     plan = serving.apply_retention(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(step," in plan
+    assert "step_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 
 def test_projections_prune_columns(spark, data_dir):
