@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.llm import curriculum, decontamination, language_id, near_duplicates, token_records
-from tagstream.llm.shared import array_folder, written
+from tagstream.llm.shared import array_folder
+from tagstream.session import written
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

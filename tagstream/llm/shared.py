@@ -35,14 +35,6 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
     return df.mapInArrow(mapped, schema)
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """``df`` computed once into a new Parquet folder of the shared state folder, and read from there."""
-    spark = df.sparkSession
-    path = new_run_folder(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def array_folder(spark: SparkSession, label: str) -> str:
     """A new folder for :func:`store_array`; its name holds no Spark object, so tasks can carry it."""
     state_root(spark)
