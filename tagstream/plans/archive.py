@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagstream import session, sinks
 from tagstream.functions.time import utc_date_text, utc_timestamp
-from tagstream.operators import export, reports, rollup, series
+from tagstream.operators import export, history, ingest, reports, rollup, series
 from tagstream.plans import tables
 
 # Archive rows have no topic position: equal steps are ordered by event
@@ -140,6 +140,23 @@ def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_value_quantiles(series.archive_as_readings(tables.archive(spark, tables_dir)))
 
 
+def state_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds that each string series spent in each state per UTC day, over the whole archive."""
+    return history.state_durations(series.archive_as_readings(tables.archive(spark, tables_dir)))
+
+
+def time_weighted_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly mean of each numeric series in the archive, values weighted by how long they held."""
+    return history.time_weighted_hourly(series.archive_as_readings(tables.archive(spark, tables_dir)))
+
+
+def out_of_range_alerts(spark: SparkSession, tables_dir: str, outside: int = 200) -> DataFrame:
+    """Live readings outside their series' usual band: one archived value in ``outside`` lies beyond each end."""
+    bands = history.usual_bands(series.archive_as_readings(tables.archive(spark, tables_dir)), outside)
+    live = series.typed_points(ingest.decode_readings(tables.messages(spark, tables_dir)))
+    return history.out_of_range(live, bands)
+
+
 def compact_archive(archive: DataFrame, out: str) -> None:
     """Write the distinct rows of ``archive`` to ``out`` in the same
     ``step_year/step_date`` layout.

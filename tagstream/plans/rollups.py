@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream import session, sinks
+from tagstream.functions.series import NUMERIC
+from tagstream.functions.time import window_end_of
 from tagstream.operators import export, ingest, reports, rollup, series
-from tagstream.plans import tables
+from tagstream.plans import tables, topic
 
 ROLLUP_COLUMNS = ["step", "name", "type", "value", "mean", "event_time"]
 
@@ -181,6 +183,30 @@ def rollup_publish_legacy(spark: SparkSession, tables_dir: str, out: str | None
     return _publish_and_read(spark, payloads, f"{out}/published")
 
 
+def late_correction_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Minute points that a live rollup published without their late readings, beside the right ones.
+
+    Only messages of minutes with a late message are decoded. The right points are published
+    again as payloads under ``<out>/published``.
+    """
+    out = out or session.new_run_folder(spark, "late-correction")
+    messages = tables.messages(spark, tables_dir)
+    late = topic.late_records(messages)
+    windowed = ingest.distinct_messages(messages).withColumn("window_end", window_end_of(F.col("timestamp"), "1 minute"))
+    windowed = windowed.join(late.select("window_end").distinct(), "window_end", "left_semi")
+    flagged = windowed.join(late.select(*ingest.MESSAGE_KEY, F.lit(True).alias("late")), ingest.MESSAGE_KEY, "left")
+    readings = ingest.decode_readings(flagged, deduplicate=False, carry=("window_end", "late"))
+    readings = session.materialize(series.classify_series(readings).where("type is not null"))
+
+    key = ["name", "step"]
+    counts = readings.where("late").groupBy("name", F.col("window_end").alias("step")).agg(F.count("*").alias("late_readings"))
+    live = rollup.downsample(readings.where("late is null")).select(*key, F.col("value").alias("live_value"), F.col("mean").alias("live_mean"))
+    points = session.materialize(rollup.downsample(readings).join(counts, key).join(live, key, "left"))
+    _publish_and_read(spark, _rollup_payloads(points.select("step", "name", "value", "event_time"), legacy=False, cumulative=False), f"{out}/published")
+    text = lambda column: F.when(F.col("type") != NUMERIC, F.col(column)).alias(column)
+    return points.select(*key, "type", "late_readings", text("value"), text("live_value"), "mean", "live_mean")
+
+
 REJECT_COLUMNS = ["partition", "offset", "pos", "reason", "raw"]
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tagstream import schemas, session, sinks
 from tagstream.functions import lines as lp
 from tagstream.functions.numbers import parse_double
+from tagstream.functions.series import NUMERIC
 from tagstream.functions.time import utc_timestamp
-from tagstream.operators import export, reports, serving
+from tagstream.operators import export, ingest, reports, serving
 from tagstream.plans import tables
 from tagstream.plans.archive import backfill_rollup, in_date_range
 
@@ -226,3 +227,30 @@ def rollup_backfill_merge(
         .select("step", "name", "w.value", "w.event_time")
     )
     return _write_and_read(spark, merged, out, "served-backfill")
+
+
+def rebuild_serving_job(
+    spark: SparkSession,
+    tables_dir: str,
+    out: str | None = None,
+    as_of: str | None = None,
+    period: str = "7 days",
+) -> DataFrame:
+    """Build a lost serving table anew from the archive and the input topic, and write it to ``out``.
+
+    Holds the minute points of the ``period`` before ``as_of`` (default: the newest message's
+    time). A reading that both tables hold, or one holds repeatedly, counts once. Returns the
+    points with their type and mean. Only readings whose minute can end in the period are used.
+    """
+    out = out or session.new_run_folder(spark, "served-rebuilt")
+    messages = tables.messages(spark, tables_dir)
+    now = utc_timestamp(as_of) if as_of else F.lit(messages.agg(F.max("timestamp")).first()[0]).cast("timestamp")
+    first = now - F.expr(f"INTERVAL {period}")
+    since = first - F.expr("INTERVAL 1 MINUTE")
+    columns = ["step", "name", "tag_value", "event_time"]
+    live = ingest.decode_readings(messages.where(F.col("timestamp") >= since)).withColumnRenamed("value", "tag_value")
+    stored = tables.archive(spark, tables_dir).where(F.col("event_time") >= since)
+    readings = stored.select(*columns).unionByName(live.select(*columns)).distinct()
+    points = session.materialize(backfill_rollup(readings).where(F.col("step") >= first))
+    sinks.write_served(points, out)
+    return points.select("name", "step", "type", F.when(F.col("type") != NUMERIC, F.col("value")).alias("value"), "mean")

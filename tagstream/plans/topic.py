@@ -102,6 +102,15 @@ def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.late_row_report_from_counts(counts)
 
 
+def late_records(messages: DataFrame, delay: str = "0 seconds") -> DataFrame:
+    """Keys of the messages whose minute had closed when they came, and the end of that minute."""
+    times = session.materialize(messages.select(*ingest.MESSAGE_KEY, "timestamp").distinct())
+    marked = ordered.with_running_max_before(times, "partition", "offset", "timestamp")
+    marked = marked.withColumn("window_end", window_end_of(F.col("timestamp"), "1 minute"))
+    closed = F.col("max_before") - F.expr(f"INTERVAL {delay}") >= F.col("window_end")
+    return session.written(marked.where(closed).select(*ingest.MESSAGE_KEY, "window_end"), "late-messages")
+
+
 def lateness_drop(spark: SparkSession, tables_dir: str, delay: str = "0 seconds") -> DataFrame:
     """Readings that survive an event-time watermark kept per topic
     partition, as the legacy publisher's source did: a reading is dropped
@@ -111,10 +120,7 @@ def lateness_drop(spark: SparkSession, tables_dir: str, delay: str = "0 seconds"
     stream would have discarded. Late messages are found from offsets and
     times alone; their list is written down and kept out of the decoding."""
     messages = tables.messages(spark, tables_dir)
-    times = session.materialize(messages.select(*ingest.MESSAGE_KEY, "timestamp").distinct())
-    marked = ordered.with_running_max_before(times, "partition", "offset", "timestamp")
-    closed = F.col("max_before") - F.expr(f"INTERVAL {delay}") >= window_end_of(F.col("timestamp"), "1 minute")
-    late = session.written(marked.where(closed).select(*ingest.MESSAGE_KEY), "late-messages")
+    late = late_records(messages, delay).select(*ingest.MESSAGE_KEY)
     kept = ingest.distinct_messages(messages).join(late, ingest.MESSAGE_KEY, "left_anti")
     return series.typed_points(ingest.decode_readings(kept, deduplicate=False))
 

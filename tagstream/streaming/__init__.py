@@ -4,9 +4,8 @@ Each job is one streaming query with its own checkpoint, so archive,
 quarantine and rollup advance independently and each restarts where it
 stopped. The operators are the batch ones from :mod:`tagstream.operators`.
 
-Re-read records (equal topic, partition and offset) are dropped by a
-de-duplication whose state expires on a processing-time horizon: it never
-drops a late message, and it keeps one small key per record for that long.
+Re-read records (equal topic, partition and offset) are dropped however late
+they come, which keeps one small key per record in the state store.
 The rollup has a single event-time watermark, on the window end of the
 message timestamp, attached before any filter so that untyped readings
 advance it too.

@@ -14,7 +14,7 @@ from tagstream.plans import archive, rollups, serving, topic
 WRITERS = {
     "archive_dedupe_compaction", "write_archive", "rejected_readings", "upsert_points", "serving_load_job",
     "serving_partition_layout", "rollup_backfill_merge", "publish_payloads", "rollup_publish_job",
-    "rollup_publish_legacy",
+    "rollup_publish_legacy", "late_correction_job", "rebuild_serving_job",
 }
 # The top-k report ranks its k rows in one partition on purpose.
 GATHERS_K_ROWS = {"hot_series_report"}
