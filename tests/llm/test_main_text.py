@@ -28,6 +28,11 @@ def test_blocks_of_untidy_pages():
     assert blocks("<div " * 20_000) is not None and blocks("<p>" * 20_000 + "x")[0].text == "x"
 
 
+def test_text_after_custom_elements_and_closed_drawings_stays():
+    for tag in ("<svg-icon></svg-icon>", "<template-part></template-part>", "<select-box>", "<svg/>", '<svg class="a > b" />', "<svg><path/><text>no</text></svg>", "<SVG\n></SVG>"):
+        assert [b.text for b in blocks(f"<p>one</p>{tag}<p>two</p><svg><text>no</text></svg><p>three</p>")] == ["one", "two", "three"], tag
+
+
 def test_articles_of_the_pages_table(spark, data_dir):
     rows = {r.page_id: r for r in page_texts(spark, f"{data_dir}/sf0.01").collect()}
     pages = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet").collect()
