@@ -36,3 +36,17 @@ def test_occurrences_are_numbered(spark):
 def test_odd_texts(spark):
     found = alike(spark, [(None, ""), ("", " \n"), ("one", "one"), ("one", "two"), (" a  b", "a\tb\n"), ("", "a"), ("x" * 100_000, "x" * 100_000)])
     assert found == [(1.0, True), (1.0, True), (1.0, True), (0.0, False), (1.0, True), (0.0, False), (1.0, True)]
+
+
+def test_small_edits_of_short_texts_and_of_texts_without_spaces(spark):
+    """Random characters, made up for the test, stand for Chinese, Thai and one long code."""
+    rng = random.Random(4)
+    letters = [[chr(i) for i in range(*span)] for span in ((0x4E00, 0x5200), (0xE01, 0xE2F), (97, 123))]
+    texts = ["three short words", "guten Morgen", "今天天气很好我们去公园", *("".join(rng.choices(x, k=n)) for x in letters for n in (30, 250, 256, 2000))]
+    changed = lambda t: t[: len(t) // 2] + "#" + t[len(t) // 2 + 1 :]
+    longer = lambda t: t[: len(t) // 2] + "#" + t[len(t) // 2 :]
+    near = [x for x, _ in alike(spark, [(t, edit(t)) for edit in (changed, longer) for t in texts])]
+    assert min(near) > 0.35 and all(x > 0.8 for t, x in zip(texts * 2, near, strict=True) if len(t) >= 250)
+    other = [(a, "".join(rng.choices(x, k=2000))) for x, a in zip(letters, texts[6::4], strict=True)]
+    assert max(x for x, _ in alike(spark, other)) < 0.1
+    assert all(x > 0 for x, _ in alike(spark, [("three short words", "three shoabcdefgh"), ("guten Morgen", "guten xyzxyz")]))
