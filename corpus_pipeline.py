@@ -17,7 +17,7 @@ from tagstream.session import written
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters and those that read like no language of the labelled documents."""
+    """Drops documents without letters, and unlabelled ones that read like no language of the labelled documents."""
     return language_id.recognized(docs, language_id.train(docs))
 
 

@@ -116,23 +116,25 @@ class Network:
                 self.weights[k] = (self.weights[k] - pace * (m[0] / (1 - 0.9**step)) / (np.sqrt(m[1] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
         return float(np.mean(losses[-20:]))
 
-    def predict(self, texts: pa.Array) -> np.ndarray:
-        """Language probabilities of each whole text; zeros for an empty one."""
-        out = []
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Language probabilities of each whole text, and the mean of its bytes' highest ones; zeros for an empty one."""
+        out, sure = [], [np.zeros(0)]
         for _, data, offsets in slices(texts):
             lengths = np.diff(offsets)
             count = -(-lengths // WINDOW)
             text = np.repeat(np.arange(len(lengths)), count)
             begins = offsets[text] + WINDOW * (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count))
-            pooled = np.zeros((len(lengths), len(self.languages)))
+            pooled, highest = np.zeros((len(lengths), len(self.languages))), np.zeros(len(lengths))
             for a in range(0, len(text), BATCH):
                 at = begins[a : a + BATCH] + np.arange(WINDOW)[:, None]
                 inside = at < offsets[text[a : a + BATCH] + 1]
                 x = np.where(inside, data[np.minimum(at, len(data) - 1)], 32)
                 p = self.probabilities(np.concatenate([self.states(x, 0), self.states(x, 1)], axis=2))
                 np.add.at(pooled, text[a : a + BATCH], np.einsum("tbk,tb->bk", p, inside.astype(np.float32)))
+                np.add.at(highest, text[a : a + BATCH], np.einsum("tb,tb->b", p.max(2), inside.astype(np.float32)))
             out.append(pooled / np.maximum(lengths, 1)[:, None])
-        return np.concatenate(out) if out else np.zeros((0, len(self.languages)))
+            sure.append(highest / np.maximum(lengths, 1))
+        return np.concatenate(out) if out else np.zeros((0, len(self.languages))), np.concatenate(sure)
 
 
 def train(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang", per_language: int = 400, most_chars: int = 5_000) -> Network | None:
@@ -151,33 +153,42 @@ def train(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang", pe
     return network
 
 
-def identify(docs: DataFrame, network: Network | None, *, id_col: str = "doc_id", text_col: str = "text", keep: tuple[Column, ...] = ()) -> DataFrame:
+def identify(docs: DataFrame, network: Network | None, *, id_col: str = "doc_id", text_col: str = "text", keep: tuple[Column, ...] = (), certainty: bool = False) -> DataFrame:
     """Per row: ``(id_col, lang_pred, score)`` from its whole text, and the columns to ``keep``.
 
+    With ``certainty``, a column of that name tells how surely the text's bytes belong to known
+    languages, each to its own; a text in several languages has a low score but a high certainty.
+
     A text that is null or has no letter is ``und`` with score 0, as is every text without a
     network. Rows with null or repeated ids are handled like any other; other columns are ignored.
     """
     rows = docs.select(*keep, F.col(id_col).alias("_id"), F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("_letters"), F.col(text_col).cast("string").alias("_text"))
     named = [*(F.col(f"`{c}`") for c in rows.columns[: len(keep)]), F.col("_id").alias(id_col)]
     if network is None:
-        return rows.select(*named, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return rows.select(*named, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), *[F.lit(0.0).alias("certainty")] * certainty)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = network.predict(batch.column(batch.num_columns - 1))
+            found, sure = network.predict(batch.column(batch.num_columns - 1))
             best = np.array(network.languages, object)[found.argmax(1)] if len(found) else []
-            yield pa.record_batch([*batch.columns[:-1], pa.array(best, pa.string()), pa.array(np.minimum(found.max(1, initial=0), 1))], names=[*batch.schema.names[:-1], "_best", "_score"])
+            yield pa.record_batch([*batch.columns[:-1], pa.array(best, pa.string()), pa.array(np.minimum(found.max(1, initial=0), 1)), pa.array(np.minimum(sure, 1))], names=[*batch.schema.names[:-1], "_best", "_score", "_sure"])
 
-    schema = rows.drop("_text").schema.add("_best", "string").add("_score", "double")
+    schema = rows.drop("_text").schema.add("_best", "string").add("_score", "double").add("_sure", "double")
     out = map_batches(rows, predict, schema)
-    return out.select(*named, F.when(F.col("_letters"), F.col("_best")).otherwise(UNKNOWN).alias("lang_pred"), F.when(F.col("_letters"), F.col("_score")).otherwise(0.0).alias("score"))
+    lettered = lambda name, other: F.when(F.col("_letters"), F.col(name)).otherwise(other)
+    return out.select(*named, lettered("_best", UNKNOWN).alias("lang_pred"), lettered("_score", 0.0).alias("score"), *[lettered("_sure", 0.0).alias("certainty")] * certainty)
+
 
+def recognized(docs: DataFrame, network: Network | None, *, text_col: str = "text", lang_col: str = "lang", least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` with letters in one or more languages that the network knows.
 
-def recognized(docs: DataFrame, network: Network | None, *, text_col: str = "text", least: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` in a language that the network knows, with a score of at least ``least``."""
+    A row is in them if its label says so, as a few letters are too little to judge by, or
+    with a certainty of at least ``least``.
+    """
     kept = tuple(F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(docs.columns))
-    found = identify(docs, network, id_col=docs.columns[0], text_col=text_col, keep=kept)
-    found = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least))
+    found = identify(docs, network, id_col=docs.columns[0], text_col=text_col, keep=kept, certainty=True)
+    labelled = F.col(f"_{docs.columns.index(lang_col)}").isin(network.languages if network else [])
+    found = found.where((F.col("lang_pred") != UNKNOWN) & (labelled | (F.col("certainty") >= least)))
     return found.select(*(F.col(f"_{i}").alias(c) for i, c in enumerate(docs.columns)))
 
 

@@ -15,7 +15,7 @@ def test_stages_keep_what_they_should(spark, sf001):
         before, docs = docs, written(stage(spark, docs, sf001), "test-stage")
         assert docs.columns == columns
         kept.append(docs)
-    assert kept[0].count() > 990
+    assert kept[0].count() == spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null").count() == 1000
     groups = near_duplicates(kept[0]).select("component_id").distinct()
     assert {r.doc_id for r in kept[1].collect()} == {r.component_id for r in groups.collect()} and kept[1].count() == groups.count()
     found = {r.doc_id for r in contained_items(kept[1], items).collect()}

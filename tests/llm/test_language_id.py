@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tagstream.llm.language_id import Network, document_languages, identify, train
+from tagstream.llm.language_id import Network, document_languages, identify, recognized, train
 
 
 def test_gradients_equal_differences():
@@ -39,3 +40,14 @@ def test_odd_rows(spark):
     assert out == [(1, "en"), (1, "en"), (2, "und"), (4, "und"), (5, "de"), (None, "und")]
     assert train(docs.limit(0)) is None
     assert [r.lang_pred for r in identify(docs.limit(2), None).collect()] == ["und"] * 2
+
+
+def test_texts_in_known_languages_stay(spark, sf001):
+    """The unlabelled text in all languages is put together for the test."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    network = train(docs)
+    several = " ".join(r.text for r in docs.groupBy("lang").agg(F.min_by(F.left("text", F.lit(200)), "doc_id").alias("text")).collect())
+    rows = [(1, several, None), (2, "A.", "en"), (3, "Mentmentan.", "fr"), (4, "12 ...", "en"), (5, None, "de")]
+    made = spark.createDataFrame(rows, docs.schema)
+    assert identify(made.where("doc_id = 1"), network).first().score < 0.5
+    assert sorted(r.doc_id for r in recognized(made, network).collect()) == [1, 2, 3]
