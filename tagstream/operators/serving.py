@@ -178,6 +178,12 @@ def upsert_state(current: DataFrame, updates: DataFrame) -> DataFrame:
     return merged.select("step", "name", "w.value", "w.event_time", "w._delivery")
 
 
+def newest_updates(updates: DataFrame) -> DataFrame:
+    """The update of each (name, step) that was delivered last."""
+    newest = updates.groupBy("name", "step").agg(F.max_by(F.struct("value", "event_time"), F.struct(*DELIVERY)).alias("w"))
+    return newest.select("step", "name", "w.value", "w.event_time")
+
+
 def upsert_points(current: DataFrame, updates: DataFrame) -> DataFrame:
     """One point per (name, step) in either input: the update with the
     greatest (record_time, partition, offset, pos) where the feed holds the

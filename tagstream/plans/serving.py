@@ -14,6 +14,7 @@ from tagstream.functions.time import utc_timestamp
 from tagstream.operators import export, ingest, reports, serving
 from tagstream.plans import tables
 from tagstream.plans.archive import backfill_rollup, in_date_range
+from tagstream.sinks.day_table import DayTable
 
 
 # Reference SQL (DuckDB, tables as views under their names) stating what
@@ -44,9 +45,21 @@ LEFT JOIN new_by_day AS nd ON nd.day = d.day
 """
 
 
-def load_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Points parsed from the published payload records, one per valid line."""
-    return serving.load_lines(tables.line_batches(spark, tables_dir))
+def load_lines(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Points parsed from the published payload records, one per valid line, written to ``<out>/points``.
+
+    ``<out>/skipped_lines`` tells how many lines of each record were skipped."""
+    out = out or session.new_run_folder(spark, "loaded-lines")
+    points = serving.points_of(_split_and_counted(tables.line_batches(spark, tables_dir), out))
+    points.write.parquet(f"{out}/points")
+    return spark.read.schema(points.schema).parquet(f"{out}/points")
+
+
+def _split_and_counted(records: DataFrame, out: str) -> DataFrame:
+    """Records split into lines once, with the skipped lines of each counted in ``<out>/skipped_lines``."""
+    split = session.materialize(serving.split_records(records))
+    serving.skips_of(split).write.mode("append").parquet(f"{out}/skipped_lines")
+    return split
 
 
 def load_line_skips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,8 +68,11 @@ def load_line_skips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_points(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """The serving table merged with the loaded feed, newest delivery winning, written to a new location."""
-    merged = serving.upsert_points(tables.served(spark, tables_dir), load_lines(spark, tables_dir))
+    """The serving table merged with the loaded feed, newest delivery winning, written to a new location.
+
+    :func:`serving_day_load_job` merges into a table by day in place."""
+    updates = serving.load_lines(tables.line_batches(spark, tables_dir))
+    merged = serving.upsert_points(tables.served(spark, tables_dir), updates)
     return _write_and_read(spark, merged, out, "served-upsert")
 
 
@@ -69,10 +85,9 @@ def apply_retention(
 ) -> DataFrame:
     """The serving table without points older than ``period`` before ``as_of``.
 
-    Expired days are skipped unread in ``by_day``, a table that
-    :func:`serving_partition_layout` or a load has written; without it, the
-    deployment's flat table is laid out so first."""
-    table = sinks.read_served_by_day(spark, by_day) if by_day else serving_partition_layout(spark, tables_dir)
+    Reads the deployment's flat table, or ``by_day``, a table that :func:`serving_partition_layout`
+    or a load has written; expired days are skipped unread there."""
+    table = sinks.read_served_by_day(spark, by_day) if by_day else tables.served(spark, tables_dir)
     return serving.apply_retention(table, as_of, period).select(*schemas.SERVED_COLUMNS)
 
 
@@ -107,8 +122,7 @@ def serving_load_job(
     lines are counted next to the table."""
     out = out or session.new_run_folder(spark, "serving-load")
     records = tables.line_batches(spark, tables_dir)
-    split = session.materialize(serving.split_records(records))
-    serving.skips_of(split).write.mode("errorifexists").parquet(f"{out}/skipped_lines")
+    split = _split_and_counted(records, out)
     if as_of is None:
         as_of = records.agg(F.max("timestamp")).scalar()
     merged = serving.upsert_points(tables.served(spark, tables_dir), serving.points_of(split))
@@ -116,6 +130,29 @@ def serving_load_job(
     return _write_and_read(spark, kept, f"{out}/served_points", "serving")
 
 
+def serving_day_load_job(
+    spark: SparkSession,
+    tables_dir: str,
+    table: str | None = None,
+    as_of: str | None = None,
+    period: str = "7 days",
+) -> DataFrame:
+    """Load the published feed into a serving table kept by day, and report what changed on each day.
+
+    Only days with changed points are written, and readers switch to them in one step. Points older
+    than ``period`` before ``as_of`` (default: the newest record time) go. ``table`` is the location of a
+    :class:`~tagstream.sinks.day_table.DayTable`; by default a new one is made of the deployment's
+    serving table. Skipped lines are counted next to it.
+    """
+    if table is None:
+        table = session.new_run_folder(spark, "served-days")
+        DayTable.create(tables.served(spark, tables_dir), table)
+    records = tables.line_batches(spark, tables_dir)
+    now = utc_timestamp(as_of) if as_of else F.lit(records.agg(F.max("timestamp")).first()[0]).cast("timestamp")
+    updates = serving.newest_updates(serving.points_of(_split_and_counted(records, table)))
+    return DayTable(spark, table).merge(updates, serving.retention_bound(now, period))
+
+
 def serving_cardinality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: points, distinct series and series first seen that day."""
     return reports.serving_cardinality_daily(tables.served(spark, tables_dir))
@@ -133,7 +170,7 @@ def serving_latest_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cumulative_payload_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each distinct point was delivered in the feed, and in how many records."""
-    return reports.cumulative_payload_lines(load_lines(spark, tables_dir))
+    return reports.cumulative_payload_lines(serving.load_lines(tables.line_batches(spark, tables_dir)))
 
 
 def line_roundtrip(spark: SparkSession, tables_dir: str, legacy_escape: bool = False) -> DataFrame:
@@ -214,10 +251,15 @@ def rollup_backfill_merge(
     from_date: str | None = None,
     to_date: str | None = None,
     out: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Replace or add serving points with rollups recomputed from an
-    archive date range; other points stay. Written to a new location."""
+    archive date range; other points stay. Written to a new location, or
+    merged into ``table``, a serving table by day, where other days keep their files."""
     rows = in_date_range(tables.archive(spark, tables_dir), from_date, to_date)
+    if table:
+        DayTable(spark, table).merge(backfill_rollup(rows))
+        return DayTable(spark, table).read().select(*schemas.SERVED_COLUMNS)
     rolled = backfill_rollup(rows).select("name", "step", "value", "event_time", F.lit(1).alias("_p"))
     served = tables.served(spark, tables_dir).select("name", "step", "value", "event_time", F.lit(0).alias("_p"))
     merged = (
