@@ -116,8 +116,8 @@ def lateness_drop(spark: SparkSession, tables_dir: str, delay: str = "0 seconds"
     partition, as the legacy publisher's source did: a reading is dropped
     when a message earlier in its partition had already passed the end of
     the reading's window by more than ``delay``. The batch counterpart of
-    :func:`tagstream.streaming.with_lateness`, for replaying what a live
-    stream would have discarded. Late messages are found from offsets and
+    :func:`tagstream.streaming.runs.lateness_drop`, whose watermark spans all
+    partitions and moves between micro-batches. Late messages are found from offsets and
     times alone; their list is written down and kept out of the decoding."""
     messages = tables.messages(spark, tables_dir)
     late = late_records(messages, delay).select(*ingest.MESSAGE_KEY)

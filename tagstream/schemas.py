@@ -62,6 +62,31 @@ SERVED = T.StructType(
     ]
 )
 
+# What decoding drops: a whole message (null ``pos``) or one of its records.
+REJECT = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType(), True),
+        T.StructField("offset", T.LongType(), True),
+        T.StructField("pos", T.IntegerType(), True),
+        T.StructField("reason", T.StringType(), True),
+        T.StructField("raw", T.StringType(), True),
+    ]
+)
+
+# A point update of the published feed, with its place in the topic.
+UPDATE = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType(), True),
+        T.StructField("offset", T.LongType(), True),
+        T.StructField("pos", T.IntegerType(), True),
+        T.StructField("record_time", T.TimestampType(), True),
+        T.StructField("step", T.TimestampType(), True),
+        T.StructField("name", T.StringType(), True),
+        T.StructField("value", T.StringType(), True),
+        T.StructField("event_time", T.TimestampType(), True),
+    ]
+)
+
 ARCHIVE_COLUMNS = [f.name for f in ARCHIVE.fields]
 SERVED_COLUMNS = [f.name for f in SERVED.fields]
 POINT_COLUMNS = ["step", "name", "type", "value", "event_time"]

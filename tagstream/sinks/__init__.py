@@ -63,17 +63,6 @@ def with_bucket(header_rows: DataFrame, bucket_time: Column | None = None) -> Da
     return header_rows.withColumn("bucket", bucket_text(when))
 
 
-def write_bucketed_archive(header_rows: DataFrame, path: str, bucket_time: Column | None = None) -> None:
-    """Append header-archive rows under ``bucket=<yyyy-MM-dd--HH>`` folders."""
-    (
-        with_bucket(header_rows, bucket_time)
-        .sortWithinPartitions("bucket")
-        .write.mode("append")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-
-
 SERVED_BY_DAY = T.StructType(schemas.SERVED.fields + [T.StructField("step_date", T.StringType(), True)])
 
 

@@ -1,14 +1,12 @@
 """Structured Streaming jobs over the message topic and the published feed.
 
-Each job is one streaming query with its own checkpoint, so archive,
-quarantine and rollup advance independently and each restarts where it
-stopped. The operators are the batch ones from :mod:`tagstream.operators`.
-
-Re-read records (equal topic, partition and offset) are dropped however late
-they come, which keeps one small key per record in the state store.
-The rollup has a single event-time watermark, on the window end of the
-message timestamp, attached before any filter so that untyped readings
-advance it too.
+One stream decodes every new message once and fills the archive and the quarantine; another keeps
+the rollup. Each has its own checkpoint and restarts where it stopped. The operators are the
+batch ones from :mod:`tagstream.operators`. Re-read records (equal topic, partition and offset)
+are dropped however late they come, see :mod:`tagstream.streaming.batches`.
+
+The rollup has a single event-time watermark, on the window end of the message timestamp,
+attached before any filter so that untyped readings advance it too.
 """
 
 from __future__ import annotations
@@ -17,12 +15,12 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
-from tagstream import sinks
+from tagstream import schemas, sinks
 from tagstream.functions.time import interval_micros, window_end_of
 from tagstream.operators import export, ingest, rollup, series, serving
+from tagstream.streaming.batches import BatchTables
 
 DEFAULT_DELAY = "30 seconds"
 
@@ -35,21 +33,6 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer
 
 
-def deduplicate_records(records: DataFrame) -> DataFrame:
-    """Drop re-read records of a stream: each (topic, partition, offset)
-    passes once, however much later it is read again. The state store keeps
-    the key of every record, so sources that deliver each record once should
-    skip this step."""
-    return records.dropDuplicates(ingest.MESSAGE_KEY)
-
-
-def with_lateness(readings: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Attach the event-time watermark: windows close ``delay`` after the
-    greatest event time seen, and readings for closed windows are dropped
-    by the rollup (Spark reports them as ``numRowsDroppedByWatermark``)."""
-    return readings.withWatermark("event_time", delay)
-
-
 def windowed_records(
     records: DataFrame, size: str = "1 minute", delay: str = DEFAULT_DELAY, deduplicate: bool = True
 ) -> DataFrame:
@@ -70,84 +53,64 @@ def windowed_records(
     return windowed.dropDuplicatesWithinWatermark(ingest.MESSAGE_KEY) if deduplicate else windowed
 
 
-def stream_readings(
-    messages: DataFrame, deduplicate: bool = True
-) -> DataFrame:
-    """Decoded readings of a message stream, re-reads dropped. A checkpointed Kafka source delivers each
-    record once, so ``deduplicate=False`` skips that state there."""
-    source = deduplicate_records(messages) if deduplicate else messages
-    return ingest.decode_readings(source, deduplicate=False)
+#: The tables that :func:`start_tables` can fill, with their schemas.
+TABLES = {
+    "messages": schemas.MESSAGE,
+    "archive": schemas.ARCHIVE,
+    "archive_bucketed": sinks.BUCKETED_SCHEMA,
+    "quarantine": schemas.REJECT,
+}
 
 
-def start_archive(
+def start_tables(
     messages: DataFrame,
-    archive_path: str,
-    checkpoint: str,
+    root: str,
+    tables: list[str],
     *,
     available_now: bool = False,
     interval: str | None = None,
     deduplicate: bool = True,
+    bucket_time: Column | None = None,
 ) -> StreamingQuery:
-    """Append every reading, late or not, to the partitioned archive. The
-    file sink commits each micro-batch's files atomically in its log, so
-    readers never see an unfinished batch, and a restart resumes from the
-    checkpoint without repeating or losing rows. Timestamps are stored as
-    microseconds."""
-    messages.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    rows = series.archive_rows(stream_readings(messages, deduplicate=deduplicate))
-    writer = (
-        rows.writeStream.format("parquet")
-        .option("path", archive_path)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy(*sinks.ARCHIVE_PARTITIONS)
-        .outputMode("append")
-    )
-    return _trigger(writer, available_now, interval).start()
+    """Fill the named ones of :data:`TABLES` under ``root`` from one reading and decoding of the stream.
+
+    ``archive`` takes every reading, late or not, in folders by UTC year and date of step;
+    ``archive_bucketed`` those with their headers by the hour of ``bucket_time``, by default that
+    of writing; ``quarantine`` every reject; ``messages`` the records themselves. The checkpoint lies
+    under ``root`` as well, so a restart adds what is new. ``deduplicate=False`` skips the search for
+    re-reads for sources that deliver each record once, like a checkpointed Kafka source.
+    Read the tables with :func:`read_table`.
+    """
+    out = BatchTables(messages.sparkSession, root)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= out.finished():
+            return
+        fresh = out.unseen(batch, batch_id) if deduplicate else batch
+        if "messages" in tables:
+            out.write(fresh, "messages", batch_id)
+        if decoded := [t for t in tables if t != "messages"]:
+            items = ingest.decoded_items(ingest.envelope(fresh))
+            items = items.persist() if len(decoded) > 1 else items
+            readings = items.where(F.col("reason").isNull() & F.col("pos").isNotNull())
+            for table in decoded:
+                if table == "archive":
+                    out.write(series.archive_rows(readings), table, batch_id, *sinks.ARCHIVE_PARTITIONS)
+                elif table == "archive_bucketed":
+                    out.write(sinks.with_bucket(series.header_archive_rows(readings), bucket_time), table, batch_id, "bucket")
+                else:
+                    out.write(items.where("reason is not null").select(*schemas.REJECT.names), table, batch_id)
+            items.unpersist()
+        out.finish(batch_id, out.unseen(batch.select(*ingest.MESSAGE_KEY), batch_id) if deduplicate else None)
 
-def start_bucketed_archive(
-    messages: DataFrame,
-    archive_path: str,
-    checkpoint: str,
-    *,
-    available_now: bool = False,
-    interval: str | None = None,
-    deduplicate: bool = True,
-    bucket_time: Column | None = None,
-) -> StreamingQuery:
-    """Header-archive rows under ``bucket=<yyyy-MM-dd--HH>`` folders of
-    ``bucket_time``, by default the time at which each micro-batch is written."""
-    readings = stream_readings(messages, deduplicate=deduplicate)
-    rows = sinks.with_bucket(series.header_archive_rows(readings), bucket_time)
-    writer = (
-        rows.writeStream.format("parquet")
-        .option("path", archive_path)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("bucket")
-        .outputMode("append")
-    )
+    messages.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/_checkpoint")
     return _trigger(writer, available_now, interval).start()
 
 
-def start_rejects(
-    messages: DataFrame,
-    quarantine_path: str,
-    checkpoint: str,
-    *,
-    available_now: bool = False,
-    interval: str | None = None,
-    deduplicate: bool = True,
-) -> StreamingQuery:
-    """Write every rejected payload or record to the quarantine table."""
-    source = deduplicate_records(messages) if deduplicate else messages
-    rejects = ingest.rejected_readings(source, deduplicate=False)
-    writer = (
-        rejects.writeStream.format("parquet")
-        .option("path", quarantine_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return _trigger(writer, available_now, interval).start()
+def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A table that :func:`start_tables` fills, as far as its micro-batches are finished."""
+    return BatchTables(spark, root).read(table, TABLES[table])
 
 
 def rollup_stream(
@@ -278,99 +241,78 @@ def start_tag_stream_job(
     interval: str | None = None,
     deduplicate: bool = True,
 ) -> dict[str, StreamingQuery]:
-    """The whole job: one message source fanned out to the archive (layout
-    ``partitioned`` or ``bucketed``), the quarantine, and minute rollups
-    published as batched line protocol. ``messages_source`` is a function
-    returning a fresh message stream; each query has its own checkpoint
-    under ``root`` and resumes from it. ``deduplicate=False`` suits a
+    """The whole job: one stream that fills the archive (layout ``partitioned`` or ``bucketed``) and
+    the quarantine under ``<root>/tables``, and one that publishes minute rollups as batched line
+    protocol under ``<root>/published``. ``messages_source`` is a function returning a fresh message
+    stream; each query resumes from its own checkpoint. ``deduplicate=False`` suits a
     checkpointed Kafka source, which delivers each record once."""
-    queries = {}
-    if layout == "partitioned":
-        queries["archive"] = start_archive(
-            messages_source(), f"{root}/archive", f"{root}/_checkpoints/archive",
-            available_now=available_now, interval=interval, deduplicate=deduplicate,
-        )
-    else:
-        queries["archive"] = start_bucketed_archive(
-            messages_source(), f"{root}/archive_bucketed", f"{root}/_checkpoints/archive_bucketed",
+    archive = {"partitioned": "archive", "bucketed": "archive_bucketed"}[layout]
+    return {
+        "tables": start_tables(
+            messages_source(), f"{root}/tables", [archive, "quarantine"],
             available_now=available_now, interval=interval, deduplicate=deduplicate,
-        )
-    queries["rejects"] = start_rejects(
-        messages_source(), f"{root}/quarantine", f"{root}/_checkpoints/rejects",
-        available_now=available_now, interval=interval, deduplicate=deduplicate,
-    )
-    queries["rollup"] = start_flush_lines(
-        rollup_stream(messages_source(), delay=delay, deduplicate=deduplicate),
-        f"{root}/published",
-        f"{root}/_checkpoints/rollup",
-        available_now=available_now,
-        interval=interval or "1 minute",
-    )
-    return queries
+        ),
+        "rollup": start_flush_lines(
+            rollup_stream(messages_source(), delay=delay, deduplicate=deduplicate),
+            f"{root}/published",
+            f"{root}/_checkpoints/rollup",
+            available_now=available_now,
+            interval=interval or "1 minute",
+        ),
+    }
 
 
 # Serving table ----------------------------------------------------------------
 
-UPDATES_SCHEMA = (
-    "partition int, offset bigint, pos int, record_time timestamp, step timestamp, "
-    "name string, value string, event_time timestamp"
-)
-
 
 def start_serving_load(
-    line_records: DataFrame,
-    updates_path: str,
-    checkpoint: str,
-    *,
-    available_now: bool = False,
-    interval: str | None = None,
+    line_records: DataFrame, root: str, *, available_now: bool = False, interval: str | None = None
 ) -> StreamingQuery:
-    """Load published payloads as they arrive into an append-only log of
-    point updates, each with its delivery key (record time, partition,
-    offset, line position).
-
-    The serving table is the base table upserted with every logged update
-    (:func:`read_serving_table`). Because the newest delivery wins by key,
-    the table does not depend on micro-batch boundaries, and the file sink
-    commits each micro-batch once, so a replayed batch adds nothing. Writes
-    stay proportional to the feed, not to the table.
+    """Load published payloads as they arrive into a log of point updates under ``root``, each with
+    its delivery key (record time, partition, offset, line position).
+
+    The serving table is a base table upserted with the logged updates
+    (:func:`read_serving_table`). Because the newest delivery wins by key, the table does not depend
+    on micro-batch boundaries, nor on re-reads. Writes stay proportional to the feed, not to the table.
     """
-    updates = serving.load_lines(line_records, deduplicate=False)
-    writer = (
-        updates.writeStream.format("parquet")
-        .option("path", updates_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    out = BatchTables(line_records.sparkSession, root)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > out.finished():
+            out.write(serving.load_lines(batch, deduplicate=False).select(*schemas.UPDATE.names), "updates", batch_id)
+            out.finish(batch_id)
+
+    writer = line_records.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/_checkpoint")
     return _trigger(writer, available_now, interval).start()
 
 
-def read_updates(spark: SparkSession, updates_path: str) -> DataFrame:
-    """The serving update log written by :func:`start_serving_load`."""
-    return spark.read.schema(UPDATES_SCHEMA).parquet(updates_path)
+def _folded(base: DataFrame) -> int:
+    """The last micro-batch of the update log that a base table holds."""
+    first = base.select("folded").first() if "folded" in base.columns else None
+    return first.folded if first else -1
 
 
-def read_serving_table(spark: SparkSession, updates_path: str, base: DataFrame) -> DataFrame:
-    """The serving table: ``base`` with every logged update applied."""
-    return serving.upsert_points(base, read_updates(spark, updates_path))
+def read_serving_table(spark: SparkSession, root: str, base: DataFrame) -> DataFrame:
+    """The serving table: ``base`` with the updates that have been logged since it was made."""
+    return serving.upsert_points(base, BatchTables(spark, root).read("updates", schemas.UPDATE, _folded(base)))
 
 
-def compact_serving_table(spark: SparkSession, updates_path: str, base: DataFrame, out: str) -> DataFrame:
-    """Fold the update log into a new base table at ``out`` (a new
-    location), keeping each point's winning delivery key so that updates
-    logged later still order correctly against it."""
-    state = serving.upsert_state(base, read_updates(spark, updates_path))
-    state.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+def compact_serving_table(spark: SparkSession, root: str, base: DataFrame, out: str) -> DataFrame:
+    """Fold the update log into a new base table at ``out`` (a new location).
 
+    The base keeps each point's winning delivery key, so that later updates still order correctly
+    against it, and the last micro-batch folded in, so that readers skip the log up to there."""
+    log = BatchTables(spark, root)
+    last = log.finished()
+    state = serving.upsert_state(base, log.read("updates", schemas.UPDATE, _folded(base), last))
+    state.write.mode("errorifexists").parquet(f"{out}/folded={last}")
+    return spark.read.schema(state.schema.add("folded", "long")).parquet(out)
 
-# Late-row monitor --------------------------------------------------------------
 
-LATE_ROWS_SCHEMA = "batch_id long, window_end timestamp, dropped bigint"
-MARKS_SCHEMA = "batch_id long, max_window_end timestamp"
+# Late rows ---------------------------------------------------------------------
 
 
-def start_late_rows_monitor(
+def start_taken_counts(
     messages: DataFrame,
     out_path: str,
     checkpoint: str,
@@ -380,59 +322,19 @@ def start_late_rows_monitor(
     available_now: bool = False,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Count, per window, the typed readings that arrive after their window
-    has closed under the rollup stream's watermark rule.
-
-    Runs beside the rollup on the same source. The watermark for a
-    micro-batch is the greatest window end of the earlier micro-batches
-    minus one window and ``delay``, as in :func:`rollup_stream`; a reading
-    whose window ends at or before it is counted as dropped. (Spark may
-    still accept such a reading in the micro-batch that closes its window,
-    so this is an upper bound of what the rollup discards.) The greatest
-    window end of each micro-batch is kept in a small table next to the
-    counts, so a restart or a replayed batch gives the same counts.
-    """
-    spark = messages.sparkSession
-    marks_path = f"{out_path}/_marks"
-    counts_path = f"{out_path}/counts"
-    lag = f"INTERVAL {interval_micros(size) + interval_micros(delay)} MICROSECONDS"
-
-    def marks() -> DataFrame | None:
-        try:
-            return spark.read.schema(MARKS_SCHEMA).parquet(marks_path)
-        except AnalysisException:
-            return None
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        seen = marks()
-        if seen is not None and seen.where(F.col("batch_id") == batch_id).count() > 0:
-            return
-        before = None
-        if seen is not None:
-            before = seen.where(F.col("batch_id") < batch_id).agg(F.max("max_window_end")).first()[0]
-        readings = series.classify_series(ingest.decode_readings(batch, deduplicate=False))
-        ends = readings.withColumn("window_end", window_end_of(F.col("event_time"), size))
-        if before is not None:
-            watermark = F.lit(before).cast("timestamp") - F.expr(lag)
-            late = ends.where(F.col("type").isNotNull() & (F.col("window_end") <= watermark))
-            # A folder per micro-batch: one that runs again replaces its counts.
-            late.groupBy("window_end").agg(F.count("*").alias("dropped")).write.mode("overwrite").parquet(
-                f"{counts_path}/batch_id={batch_id}"
-            )
-        batch.agg(F.max("timestamp").alias("t")).select(
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            window_end_of(F.col("t"), size).alias("max_window_end"),
-        ).write.mode("append").parquet(marks_path)
-
-    records = deduplicate_records(messages)
-    writer = records.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
-
-
-def read_late_rows(spark: SparkSession, out_path: str) -> DataFrame:
-    """Dropped readings per window end, over all micro-batches so far."""
-    try:
-        counts = spark.read.schema(LATE_ROWS_SCHEMA).parquet(f"{out_path}/counts")
-    except AnalysisException:
-        counts = spark.createDataFrame([], LATE_ROWS_SCHEMA)
-    return counts.groupBy("window_end").agg(F.sum("dropped").alias("dropped"))
+    """Write how many typed readings each window of the rollup took in, once it has closed."""
+    readings = ingest.decode_readings(windowed_records(messages, size, delay), deduplicate=False, carry=("window_end",))
+    # Untyped readings stay in, as a filter on them could keep the watermark from advancing.
+    counts = series.classify_series(readings).groupBy("window_end").agg(F.count("type").alias("taken"))
+    writer = counts.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
+    return _trigger(writer.outputMode("append"), available_now, interval).start()
+
+
+def late_rows(readings: DataFrame, taken: DataFrame, size: str = "1 minute") -> DataFrame:
+    """Per closed window, the typed readings that the rollup dropped as late: all that there are,
+    such as those of the archive, less those that it took in (``taken``, of :func:`start_taken_counts`)."""
+    typed = series.classify_series(readings).where("type is not null")
+    every = typed.groupBy(window_end_of(F.col("event_time"), size).alias("window_end")).agg(F.count("*").alias("readings"))
+    closed = taken.agg(F.max("window_end").alias("closed"))
+    late = every.join(taken, "window_end", "left").withColumn("dropped", F.col("readings") - F.coalesce("taken", F.lit(0)))
+    return late.where((F.col("dropped") > 0) & (F.col("window_end") <= closed.scalar())).select("window_end", "readings", "dropped")

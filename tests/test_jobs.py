@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tagstream import schemas
+from tagstream import schemas, streaming
 from tagstream.operators import ingest
 from tagstream.plans import archive, rollups, serving, topic
 from tagstream.streaming import runs
@@ -101,8 +101,8 @@ def test_streamed_lines_with_a_stop_and_a_restart(spark, scratch, job):
     out = job(spark, scratch, f"{scratch}/job").collect()
     assert sorted(x for r in out for x in r.payload.split("\n")) == sorted(FOUR_MESSAGE_LINES)
     if job is runs.tag_stream_job:
-        assert spark.read.parquet(f"{scratch}/job/archive").count() == 9
-        assert spark.read.parquet(f"{scratch}/job/quarantine").count() == 1
+        assert streaming.read_table(spark, f"{scratch}/job/tables", "archive").count() == 9
+        assert streaming.read_table(spark, f"{scratch}/job/tables", "quarantine").count() == 1
 
 
 def test_messages_resume_after_a_stop(spark, scratch):

@@ -14,7 +14,7 @@ from tagstream.plans import archive, rollups, serving, topic
 WRITERS = {
     "archive_dedupe_compaction", "write_archive", "rejected_readings", "upsert_points", "serving_load_job",
     "serving_partition_layout", "rollup_backfill_merge", "publish_payloads", "rollup_publish_job",
-    "rollup_publish_legacy", "late_correction_job", "rebuild_serving_job",
+    "rollup_publish_legacy", "late_correction_job", "rebuild_serving_job", "load_lines", "serving_day_load_job",
 }
 # The top-k report ranks its k rows in one partition on purpose.
 GATHERS_K_ROWS = {"hot_series_report"}
@@ -46,13 +46,15 @@ def test_plan_stays_in_the_jvm(spark, data_dir, name, fn):
                 )
 
 
-def test_ranges_push_filters_to_the_scan(spark, data_dir):
+def test_ranges_push_filters_to_the_scan(spark, data_dir, scratch):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     folder = os.path.join(data_dir, "sf0.001")
     plan = archive.archive_date_range(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(step_date,2024-02-26)" in plan and "GreaterThanOrEqual(step," in plan
     plan = serving.apply_retention(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(step," in plan
+    serving.serving_partition_layout(spark, folder, f"{scratch}/days")
+    plan = serving.apply_retention(spark, folder, by_day=f"{scratch}/days")._jdf.queryExecution().executedPlan().toString()
     assert "step_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 

@@ -6,10 +6,14 @@ import datetime as dt
 import math
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tagstream import schemas, sinks, sources, streaming
 from tagstream.operators import export, ingest, rollup, series, serving
+from tagstream.streaming import batches, replay, runs
+from tagstream.streaming.batches import BatchTables
 
 UTC = dt.timezone.utc
 
@@ -72,27 +76,59 @@ def test_stream_archive_restart_equals_batch(spark, scratch):
     def stream():
         return sources.stream_messages(spark, f"{src}/*", max_files_per_trigger=1)
 
-    q = streaming.start_archive(stream(), f"{scratch}/archive", f"{scratch}/ck", available_now=True)
-    q.awaitTermination()
+    streaming.start_tables(stream(), f"{scratch}/t", ["archive"], available_now=True).awaitTermination()
     # Stop, add files (including a re-read of an earlier message), restart on the same checkpoint.
     for i, rows in enumerate([FOUR_MESSAGES[2:], FOUR_MESSAGES[:1]]):
         four_messages(spark, rows).coalesce(1).write.parquet(f"{src}/part-{i + 1:03d}")
-    q = streaming.start_archive(stream(), f"{scratch}/archive", f"{scratch}/ck", available_now=True)
-    q.awaitTermination()
-    got = sinks.read_back_archive(spark, f"{scratch}/archive")
+    streaming.start_tables(stream(), f"{scratch}/t", ["archive"], available_now=True).awaitTermination()
+    got = streaming.read_table(spark, f"{scratch}/t", "archive")
     want = series.archive_rows(ingest.decode_readings(four_messages(spark)))
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_offsets_are_remembered_as_runs(spark, scratch, monkeypatch):
+    monkeypatch.setattr(batches, "WHOLE_EVERY", 3)
+    monkeypatch.setattr(batches, "BLOCK", 100)
+    reads = [range(0, 50), range(40, 90), [95, *range(50, 95)], range(0, 130), [200], range(0, 201, 2), [], range(0, 201)]
+    out = BatchTables(spark, f"{scratch}/t")
+    schema = "topic string, partition int, offset long"
+    taken = []
+    for n, offsets in enumerate(reads):
+        batch = spark.createDataFrame([("t", 0, o) for o in offsets] * 2 + [("t", 1, 7)], schema)
+        new = sorted(r.offset for r in out.unseen(batch, n).where("partition = 0").collect())
+        assert new == sorted(set(offsets) - set(taken))
+        taken += new
+        out.finish(n, out.unseen(batch, n))
+    runs = {(r.first, r.last) for r in out._seen_before(7).where("partition = 0").collect()}
+    assert {(0, 99), (100, 130), (200, 200)} < runs and len(runs) < 45
+
+
+def test_a_repeated_micro_batch_adds_nothing(spark, scratch, monkeypatch):
+    four_messages(spark).coalesce(1).write.parquet(f"{scratch}/src")
+
+    def run():
+        stream = sources.stream_messages(spark, f"{scratch}/src")
+        streaming.start_tables(stream, f"{scratch}/t", ["archive", "quarantine"], available_now=True).awaitTermination()
+
+    def stop(*_):
+        raise RuntimeError("stopped on purpose")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(BatchTables, "finish", stop)
+        with pytest.raises(StreamingQueryException):
+            run()
+    assert streaming.read_table(spark, f"{scratch}/t", "archive").count() == 0
+    run()
+    assert streaming.read_table(spark, f"{scratch}/t", "archive").count() == 8
+    assert streaming.read_table(spark, f"{scratch}/t", "quarantine").count() == 1
+
+
 def test_stream_rejects(spark, scratch):
     src = f"{scratch}/src"
     write_files(spark, src, [FOUR_MESSAGES[:2], FOUR_MESSAGES[2:]])
-    q = streaming.start_rejects(
-        sources.stream_messages(spark, f"{src}/*", max_files_per_trigger=1), f"{scratch}/q", f"{scratch}/ck",
-        available_now=True,
-    )
-    q.awaitTermination()
-    assert [r.reason for r in spark.read.parquet(f"{scratch}/q").collect()] == ["bad_timestamp"]
+    stream = sources.stream_messages(spark, f"{src}/*", max_files_per_trigger=1)
+    streaming.start_tables(stream, f"{scratch}/t", ["quarantine"], available_now=True).awaitTermination()
+    assert [r.reason for r in streaming.read_table(spark, f"{scratch}/t", "quarantine").collect()] == ["bad_timestamp"]
 
 
 LATE_BATCHES = [
@@ -137,26 +173,29 @@ def test_stream_serving_load_matches_batch_upsert(spark, scratch, odd):
     lb.repartition(3, "offset").write.parquet(src)
     initial = sources.read_served(spark, os.path.join(odd, "served_points.parquet"))
     def run():
-        q = streaming.start_serving_load(
-            sources.stream_line_records(spark, src, max_files_per_trigger=1), f"{scratch}/updates",
-            f"{scratch}/ck", available_now=True,
-        )
-        q.awaitTermination()
+        stream = sources.stream_line_records(spark, src, max_files_per_trigger=1)
+        streaming.start_serving_load(stream, f"{scratch}/log", available_now=True).awaitTermination()
 
     run()
     # A restart on the same checkpoint with nothing new changes nothing.
     run()
-    got = streaming.read_serving_table(spark, f"{scratch}/updates", initial)
+    got = streaming.read_serving_table(spark, f"{scratch}/log", initial)
     want = serving.upsert_points(initial, serving.load_lines(lb))
     assert sorted(got.collect()) == sorted(want.collect())
-    base = streaming.compact_serving_table(spark, f"{scratch}/updates", initial, f"{scratch}/base")
-    again = streaming.read_serving_table(spark, f"{scratch}/updates", base)
+    base = streaming.compact_serving_table(spark, f"{scratch}/log", initial, f"{scratch}/base")
+    again = streaming.read_serving_table(spark, f"{scratch}/log", base)
     assert sorted(again.collect()) == sorted(want.collect())
+    # The log is folded in, so its files are no longer read; what comes later is.
+    assert not [f for f in again.inputFiles() if "/log/" in f]
+    (late,) = lb.where("value is not null").orderBy(F.desc("timestamp")).limit(1).collect()
+    line = b'tags,name=new event_time=0,tag_value="1" 0'
+    spark.createDataFrame([late.asDict() | {"offset": 10**9, "value": line}], schemas.MESSAGE).write.mode("append").parquet(src)
+    run()
+    later = streaming.read_serving_table(spark, f"{scratch}/log", base)
+    assert later.count() == want.count() + 1 and [f for f in later.inputFiles() if "/log/" in f]
 
 
 def test_read_messages_stream_resumes_without_repeats(spark, scratch, odd):
-    from tagstream.streaming import runs
-
     m = sources.read_messages(spark, os.path.join(odd, "tag_messages.parquet"))
     root = f"{scratch}/run"
     folder = os.path.join(scratch, "tables")
@@ -211,15 +250,13 @@ def test_late_rows_monitor_counts_readings_of_closed_windows(spark, scratch):
                          offset, t, 0, []))
             offset += 1
         spark.createDataFrame(data, schemas.MESSAGE).coalesce(1).write.parquet(f"{src}/part-{b:03d}")
-    q = streaming.start_late_rows_monitor(
-        sources.stream_messages(spark, f"{src}/*", max_files_per_trigger=1), f"{scratch}/late", f"{scratch}/ck",
-        delay="0 seconds", available_now=True,
-    )
-    q.awaitTermination()
-    got = {(r.window_end.replace(tzinfo=UTC) - base).total_seconds(): r.dropped
-           for r in streaming.read_late_rows(spark, f"{scratch}/late").collect()}
-    # The readings at 40 s and 45 s arrive after the first window closed.
-    assert got == {60.0: 2}
+    stream = sources.stream_messages(spark, f"{src}/*", max_files_per_trigger=1)
+    streaming.start_taken_counts(stream, f"{scratch}/taken", f"{scratch}/ck", delay="0 seconds", available_now=True).awaitTermination()
+    readings = ingest.decode_readings(sources.read_messages(spark, f"{src}/*"))
+    late = streaming.late_rows(readings, spark.read.parquet(f"{scratch}/taken"))
+    got = {(r.window_end.replace(tzinfo=UTC) - base).total_seconds(): (r.readings, r.dropped) for r in late.collect()}
+    # The reading at 45 s comes after its window closed; that at 40 s comes in the micro-batch that closes it.
+    assert got == {60.0: (5, 1)}
 
 
 def test_stream_legacy_rule_equals_batch(spark, scratch, odd):
@@ -238,3 +275,22 @@ def test_stream_legacy_rule_equals_batch(spark, scratch, odd):
     points = series.typed_points(ingest.decode_readings(m.where("partition < 4")))
     want = {(r.name, r.step): r.value for r in rollup.window_last_arrival(series.string_series(points)).collect()}
     assert got == want
+
+
+def test_streamed_points_equal_the_batch_rollup(spark, data_dir, odd, monkeypatch):
+    monkeypatch.setattr(replay, "FILE_MESSAGES", 60)
+    out = runs.stream_rollup_parity(spark, odd).collect()
+    points = rollup.downsample(series.typed_points(ingest.decode_readings(sources.read_messages(spark, f"{odd}/tag_messages.parquet"))))
+    assert {(r.name, r.step) for r in out} == {(r.name, r.step) for r in points.collect()} and all(r.same for r in out)
+
+
+def test_a_delay_below_the_lateness_loses_readings(spark, scratch, monkeypatch):
+    monkeypatch.setattr(replay, "FILE_MESSAGES", 1)
+    rows = [(i, f"2024-01-01T00:{m:02}:00.000Z", f"2024-01-01T00:00:00Z,pu136mod-ni-1,{m}") for i, m in enumerate([0, 5, 9, 1, 9, 20])]
+    four_messages(spark, rows).write.parquet(f"{scratch}/tag_messages.parquet")
+    parity = {r.step.minute: r.same for r in runs.stream_rollup_parity(spark, scratch, delay="1 minute").collect()}
+    assert parity == {1: True, 6: True, 10: True, 2: False, 21: True}
+    assert all(r.same for r in runs.stream_rollup_parity(spark, scratch).collect())
+    assert sorted(r.value for r in runs.lateness_drop(spark, scratch, delay="1 minute").collect()) == ["0", "20", "5", "9", "9"]
+    (late,) = runs.stream_late_rows_monitor(spark, scratch, delay="1 minute").collect()
+    assert (late.window_end.minute, late.readings, late.dropped) == (2, 1, 1)
