@@ -17,5 +17,5 @@ def series_type(name: Column, pattern: str = DEFAULT_PATTERN) -> Column:
     The pattern's first capture group holds the kind letter. The search is
     unanchored and case-sensitive, and the value is never looked at.
     """
-    code = F.regexp_extract(name, pattern, 1)
-    return F.when(code.isin("i", "d"), F.lit(NUMERIC)).when(code == "s", F.lit(STRING))
+    kinds = F.create_map(*(F.lit(x) for x in ("i", NUMERIC, "d", NUMERIC, "s", STRING)))
+    return F.try_element_at(kinds, F.regexp_extract(name, pattern, 1))

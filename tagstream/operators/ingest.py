@@ -26,12 +26,12 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per message: rows equal in (topic, partition, offset) are
     re-reads of one record and are taken once.
 
-    Of a table read from files, only keys and row positions are shuffled: the
-    first position of each repeated key is written down, and its other rows
-    are filtered out of the scan. Any other input is shuffled whole.
+    Of a table read from files, only keys and hashes of row positions are
+    shuffled: the least hash of each repeated key is written down, and its other
+    rows are filtered out of the scan. Any other input is shuffled whole.
     """
     try:
-        placed = messages.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
+        placed = messages.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     except AnalysisException:  # rows that come from no file have no position
         return messages.dropDuplicates(MESSAGE_KEY)
     keys = placed.groupBy(*(F.col(c).alias(f"_{c}") for c in MESSAGE_KEY))

@@ -17,11 +17,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagstream import session
 from tagstream.functions.numbers import double_text, parse_double
 from tagstream.functions.series import NUMERIC, STRING
 from tagstream.functions.time import window_end_of
 
 DEFAULT_SIZE = "1 minute"
+#: Message time spanned by one stretch of the arrival rule's walk.
+STRETCH_MICROS = 1_000_000
+
 # Arrival order of readings: message time, then position in the topic.
 ARRIVAL = ["event_time", "partition", "offset", "pos"]
 
@@ -104,15 +108,23 @@ def window_last_latest(
 def _arrival_qualifies(points: DataFrame) -> DataFrame:
     """Mark readings that the arrival rule lets overwrite the last value:
     the first of its series and window, or one whose step is strictly
-    greater than the smallest step that arrived before it."""
+    greater than the smallest step that arrived before it.
+
+    A window's readings are walked in stretches of :data:`STRETCH_MICROS`
+    of message time. All that a stretch needs of those before it is their
+    smallest step, so one busy series' window spreads over many tasks.
+    """
     order = [F.col(c) for c in ARRIVAL]
-    earlier = (
-        Window.partitionBy("window_end", "name").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    smallest_before = F.min("step").over(earlier)
-    return points.withColumn(
-        "qualifies", smallest_before.isNull() | (F.col("step") > smallest_before)
-    )
+    stretch = ["window_end", "name", "stretch"]
+    micros = F.unix_micros("event_time")
+    cut = points.withColumn("stretch", micros - F.pmod(micros, F.lit(STRETCH_MICROS)))
+    smallest = cut.groupBy(*stretch).agg(F.min("step").alias("smallest"))
+    before = Window.partitionBy("window_end", "name").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    smallest = smallest.select(*stretch, F.min("smallest").over(before).alias("smallest"))
+    earlier = Window.partitionBy(*stretch).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    walked = cut.withColumn("in_stretch", F.min("step").over(earlier)).join(smallest, stretch, "left")
+    smallest_before = F.least("in_stretch", "smallest")
+    return walked.withColumn("qualifies", smallest_before.isNull() | (F.col("step") > smallest_before)).select(*points.columns, "qualifies")
 
 
 def window_last_arrival(points: DataFrame, size: str = DEFAULT_SIZE) -> DataFrame:
@@ -123,13 +135,16 @@ def window_last_arrival(points: DataFrame, size: str = DEFAULT_SIZE) -> DataFram
     arriving 1, 3, 2 give the value at step 2; with rising steps this is
     the true latest value. Batch only; streams use :func:`arrival_fold`.
     """
-    strings = points.where(F.col("type") == STRING).withColumn(
-        "window_end", window_end_of(F.col("event_time"), size)
-    )
-    marked = _arrival_qualifies(strings)
-    key = F.when(F.col("qualifies"), F.struct(*ARRIVAL))
-    agg = marked.groupBy("window_end", "name").agg(F.max_by("value", key).alias("value"))
-    return _stamp(agg).select("step", "name", F.lit(STRING).alias("type"), "value", "event_time")
+    strings = session.materialize(points.where(F.col("type") == STRING).select(*ARRIVAL, "step", "name", "value"))
+    return _last_by_arrival(strings, size).select("step", "name", "type", "value", "event_time")
+
+
+def _last_by_arrival(strings: DataFrame, size: str) -> DataFrame:
+    """:func:`window_last_arrival` of string readings that are read twice, with their number ``n``."""
+    marked = _arrival_qualifies(strings.withColumn("window_end", window_end_of(F.col("event_time"), size)))
+    last = F.max_by("value", F.when(F.col("qualifies"), F.struct(*ARRIVAL)))
+    agg = marked.groupBy("window_end", "name").agg(last.alias("value"), F.count("*").alias("n"))
+    return _stamp(agg).select("step", "name", F.lit(STRING).alias("type"), "value", "n", "event_time")
 
 
 def arrival_fold(readings: Column) -> Column:
@@ -166,7 +181,7 @@ def downsample(
     """One point per typed series and window: the mean for numeric series,
     the last value for string series, with ``mean`` and ``n`` alongside.
 
-    Computed as a single aggregate over one scan. On a stream, untyped
+    Computed as a single aggregate over one scan (two for the ``arrival`` policy in batch). On a stream, untyped
     readings stay in the aggregate input so they still advance the
     watermark (a filter on them could be pushed below it); their groups
     are removed after aggregation by a filter on an aggregate value.
@@ -178,27 +193,22 @@ def downsample(
     streaming = points.isStreaming
     src = points if streaming else points.where(F.col("type").isNotNull())
     if policy == "arrival" and not streaming:
-        # One pass: the arrival walk partitions by (window, name), and the
-        # aggregate below reuses that partitioning, so readings are decoded
-        # once and shuffled once.
-        src = _arrival_qualifies(src.withColumn("window_end", window_end_of(F.col("event_time"), size)))
+        # Readings are decoded once, and only those of string series are walked in order.
+        src = session.materialize(src.select(*ARRIVAL, "step", "name", "type", "value"))
+        last = _last_by_arrival(src.where(F.col("type") == STRING), size).withColumn("mean", F.lit(None).cast("double"))
+        numeric = window_average(src.where(F.col("type") == NUMERIC), size, on_error)
+        return numeric.unionByName(last).select("step", "name", "type", "value", "mean", "n", "event_time")
     is_num = F.col("type") == NUMERIC
     is_str = F.col("type") == STRING
-    x = F.when(is_num, _number(F.col("value"), on_error))
+    src = src.withColumn("x", F.when(is_num, _number(F.col("value"), on_error)))
     aggs = [
         F.max("type").alias("type"),
         F.count("type").alias("typed"),
-        F.count(x).alias("n_num"),
+        F.count("x").alias("n_num"),
         F.count(F.when(is_str, F.lit(1))).alias("n_str"),
-        F.avg(x).alias("mean"),
+        F.avg("x").alias("mean"),
     ]
-    if policy == "arrival" and not streaming:
-        aggs.append(
-            F.max_by(F.when(is_str, F.col("value")), F.when(is_str & F.col("qualifies"), F.struct(*ARRIVAL))).alias(
-                "last"
-            )
-        )
-    elif policy == "arrival":
+    if policy == "arrival":
         aggs.append(
             arrival_fold(
                 F.collect_list(F.when(is_str, F.struct(*ARRIVAL, "step", "value")))

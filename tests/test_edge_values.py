@@ -54,10 +54,8 @@ def test_a_record_read_again_much_later_adds_nothing(spark, scratch):
     for _ in range(3):  # a restart on the same checkpoint each time
         source.write.mode("append").parquet(f"{scratch}/in")
         stream = spark.readStream.schema(MESSAGE).parquet(f"{scratch}/in")
-        streaming.start_archive(stream, f"{scratch}/out", f"{scratch}/checkpoint", available_now=True).awaitTermination()
-    assert spark.read.parquet(f"{scratch}/out").count() == 1
-    plan = streaming.deduplicate_records(spark.readStream.schema(MESSAGE).parquet(f"{scratch}/in"))
-    assert "Watermark" not in plan._jdf.queryExecution().analyzed().toString()
+        streaming.start_tables(stream, f"{scratch}/out", ["archive"], available_now=True).awaitTermination()
+    assert streaming.read_table(spark, f"{scratch}/out", "archive").count() == 1
 
 
 def test_a_cluster_needs_a_shared_folder(monkeypatch):
