@@ -16,6 +16,7 @@ from tagstream.operators import series
 from tagstream.operators.ordered import with_previous
 
 MICROS_PER_HOUR = MICROS_PER_DAY // 24
+MICROS_PER_MINUTE = MICROS_PER_HOUR // 60
 
 
 def _start(micros: Column, width: int) -> Column:
@@ -53,9 +54,7 @@ def time_weighted_hourly(points: DataFrame) -> DataFrame:
     A value holds until its series' next step. Values that are no finite numbers are left out.
     An hour counts from its start, or from the series' first step.
     """
-    numbers = series.numeric_series(points).withColumn("x", parse_double(F.col("value")))
-    numbers = numbers.where(~F.isnan("x") & (F.abs("x") < float("inf")))
-    rows = session.materialize(_one_per_step(numbers, "x"))
+    rows = session.materialize(finite_readings(points))
     hour = _start(F.col("at"), MICROS_PER_HOUR)
     rows = with_previous(rows, ["name"], hour, ["at"], ["at", "value"]).withColumn("hour", hour)
     # Each row brings the value held before it; the hour's last value holds to its end.
@@ -116,3 +115,90 @@ def out_of_range(points: DataFrame, bands: DataFrame) -> DataFrame:
     live = series.numeric_series(points).withColumn("number", parse_double(F.col("value"))).where(~F.isnan("number"))
     outside = live.join(bands, "name").where((F.col("number") < F.col("low")) | (F.col("number") > F.col("high")))
     return outside.select(*series.POINT_KEY, "name", "step", "event_time", "number", "low", "high")
+
+
+def finite_readings(points: DataFrame) -> DataFrame:
+    """(name, at, value): one finite number per step of each numeric series, that with the greatest event time."""
+    numbers = series.numeric_series(points).withColumn("x", parse_double(F.col("value")))
+    return _one_per_step(numbers.where(~F.isnan("x") & (F.abs("x") < float("inf"))), "x")
+
+
+def stuck_sensors(points: DataFrame, min_micros: int, min_readings: int) -> DataFrame:
+    """Stretches in which a numeric series kept one number, for at least so long and over so many readings.
+
+    Runs of equal numbers are found within each hour. Only the first and last run of an hour can go
+    on in another hour, so only these are put in order per series and joined.
+    """
+    hour = Window.partitionBy("name", "hour")
+    rows = finite_readings(points).withColumn("hour", _start(F.col("at"), MICROS_PER_HOUR))
+    starts = F.coalesce(F.lag("value").over(hour.orderBy("at")) != F.col("value"), F.lit(True))
+    rows = rows.withColumn("starts", starts.cast("int")).withColumn("run", F.sum("starts").over(hour.orderBy("at")))
+    rows = rows.withColumn("runs", F.max("run").over(hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    figures = [F.min("from").alias("from"), F.max("to").alias("to"), F.sum("readings").alias("readings"), F.min("number").alias("number")]
+    rows = rows.select("name", "hour", "run", "runs", F.col("at").alias("from"), F.col("at").alias("to"), F.lit(1).alias("readings"), F.col("value").alias("number"))
+    runs = session.materialize(rows.groupBy("name", "hour", "run", "runs").agg(*figures))
+
+    at_edge = (F.col("run") == 1) | (F.col("run") == F.col("runs"))
+    of_name = Window.partitionBy("name").orderBy("from")
+    goes_on = (F.col("run") == 1) & F.coalesce(F.lag("number").over(of_name) == F.col("number"), F.lit(False))
+    joined = runs.where(at_edge).withColumn("new", (~goes_on).cast("int")).withColumn("stretch", F.sum("new").over(of_name))
+    joined = joined.groupBy("name", "stretch").agg(*figures)
+    joined = joined.withColumn("ongoing", F.col("to") == F.max("to").over(Window.partitionBy("name")))
+    columns = ["name", "from", "to", "readings", "number"]
+    stretches = joined.select(*columns, "ongoing").union(runs.where(~at_edge).select(*columns, F.lit(False)))
+    return stretches.where((F.col("readings") >= min_readings) & (F.col("to") - F.col("from") >= min_micros)).select(
+        "name", F.timestamp_micros("from").alias("stuck_from"), F.timestamp_micros("to").alias("stuck_to"), "readings", "number", "ongoing"
+    )
+
+
+def busiest_string_series(points: DataFrame) -> str | None:
+    """The string series with the most distinct steps; of several, the one whose name comes first."""
+    steps = series.string_series(points).select("name", "step").distinct().groupBy("name").count()
+    first = steps.orderBy(F.desc("count"), "name").first()
+    return first.name if first else None
+
+
+def values_by_state(points: DataFrame, state_series: str | None) -> DataFrame:
+    """Figures of each numeric series over the times at which ``state_series`` held each of its values.
+
+    A state holds from its step until the next one. Readings and states meet minute by minute; a
+    minute starts with the state that held before it, so no task needs more than one minute.
+    """
+    readings = session.materialize(finite_readings(points))
+    states = _one_per_step(series.string_series(points).where(F.col("name") == F.lit(state_series)), "value")
+    end = readings.agg(F.coalesce(F.max("at") + 1, F.lit(0))).scalar()
+    closing = points.sparkSession.range(1).select(F.lit(state_series).alias("name"), end.alias("at"), F.lit(None).cast("string").alias("value"))
+    states = session.materialize(states.where(F.col("at") < end).union(closing))
+    held = with_previous(states, ["name"], _start(F.col("at"), MICROS_PER_DAY), ["at"], ["at", "value"]).where("prev_at is not null")
+
+    first, last = _start(F.col("prev_at"), MICROS_PER_MINUTE) + MICROS_PER_MINUTE, _start(F.col("at") - 1, MICROS_PER_MINUTE)
+    carried = held.where(first <= last).select(F.col("prev_value").alias("carried"), F.explode(F.sequence(first, last, F.lit(MICROS_PER_MINUTE))).alias("minute"))
+    rows = readings.select("name", "at", "value", F.lit(None).cast("string").alias("state"))
+    rows = rows.union(states.where("value is not null").select(F.lit(None), "at", F.lit(None), F.col("value")))
+    rows = rows.withColumn("minute", _start(F.col("at"), MICROS_PER_MINUTE))
+    # A state counts for readings at its own step.
+    order = Window.partitionBy("minute").orderBy("at", F.col("name").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("latest", F.last("state", ignorenulls=True).over(order)).where("name is not null")
+    rows = rows.join(carried, "minute", "left").withColumn("state", F.coalesce("latest", "carried")).where("state is not null")
+    return rows.groupBy("name", "state").agg(
+        F.count("*").alias("readings"), F.avg("value").alias("mean"), F.min("value").alias("min_value"), F.max("value").alias("max_value")
+    )
+
+
+def minute_grid(points: DataFrame, max_age_micros: int) -> DataFrame:
+    """Each series' latest point at every whole minute, as long as it is at most so old.
+
+    The grid ends at the greatest step of all ``points``. Each point fills its own minutes up to the series'
+    next point, so nothing is joined or looked up.
+    """
+    points = session.materialize(points.select("name", "value", "step", (-F.unix_micros("step")).alias("back")))
+    end = points.agg(-F.min("back")).scalar()
+    # In reverse order, the previous row is the next point.
+    rows = with_previous(points, ["name"], _start(F.col("back"), MICROS_PER_DAY), ["back"], ["back"])
+    at = -F.col("back")
+    first = at + F.pmod(-at, F.lit(MICROS_PER_MINUTE))
+    last = _start(F.least(at + max_age_micros, end, -F.col("prev_back") - 1), MICROS_PER_MINUTE)
+    rows = rows.withColumn("first", first).withColumn("last", last).where("first <= last")
+    rows = rows.select("name", "value", "step", F.explode(F.sequence("first", "last", F.lit(MICROS_PER_MINUTE))).alias("minute"))
+    filled = F.col("minute") - F.unix_micros("step") >= MICROS_PER_MINUTE
+    return rows.select("name", F.timestamp_micros("minute").alias("minute"), "value", "step", filled.alias("filled"))

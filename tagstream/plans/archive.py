@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream import session, sinks
-from tagstream.functions.time import utc_date_text, utc_timestamp
+from tagstream.functions.time import interval_micros, utc_date_text, utc_timestamp
 from tagstream.operators import export, history, ingest, reports, rollup, series
 from tagstream.plans import tables
 
@@ -157,6 +157,44 @@ def out_of_range_alerts(spark: SparkSession, tables_dir: str, outside: int = 200
     return history.out_of_range(live, bands)
 
 
+def stuck_sensors(spark: SparkSession, tables_dir: str, min_time: str = "1 hour", min_readings: int = 10) -> DataFrame:
+    """Stretches of the archive in which a numeric series kept sending the same number, as a frozen sensor does."""
+    readings = series.archive_as_readings(tables.archive(spark, tables_dir))
+    return history.stuck_sensors(readings, interval_micros(min_time), min_readings)
+
+
+def values_by_state(spark: SparkSession, tables_dir: str, state_series: str | None = None) -> DataFrame:
+    """Figures of every numeric series in the archive for each state of one string series.
+
+    By default that is the string series with the most distinct steps."""
+    readings = series.archive_as_readings(tables.archive(spark, tables_dir))
+    return history.values_by_state(readings, state_series or history.busiest_string_series(readings))
+
+
+def archive_replay_job(
+    spark: SparkSession,
+    tables_dir: str,
+    from_date: str | None = None,
+    to_date: str | None = None,
+    max_readings: int = 1024,
+    out: str | None = None,
+) -> DataFrame:
+    """Turn the archive's days from ``from_date`` to ``to_date``, both included, back into input records.
+
+    They are written to ``out`` in the shape of the input topic. Times rise within each partition, so
+    that no reading is late when the folder is streamed through the job again."""
+    out = out or session.new_run_folder(spark, "archive-replay")
+    rows = in_date_range(tables.archive(spark, tables_dir), from_date, to_date)
+    records = session.materialize(export.replay_records(rows, max_readings))
+    placed = records.repartitionByRange("timestamp", "batch_no").sortWithinPartitions("timestamp", "batch_no")
+    messages = placed.select(
+        F.lit(None).cast("binary").alias("key"), "value", F.lit("time-series").alias("topic"), F.spark_partition_id().alias("partition"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("offset"), "timestamp", F.lit(0).alias("timestampType"), "headers",
+    )
+    messages.write.parquet(out)
+    return records
+
+
 def compact_archive(archive: DataFrame, out: str) -> None:
     """Write the distinct rows of ``archive`` to ``out`` in the same
     ``step_year/step_date`` layout.

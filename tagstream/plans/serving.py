@@ -10,8 +10,8 @@ from tagstream import schemas, session, sinks
 from tagstream.functions import lines as lp
 from tagstream.functions.numbers import parse_double
 from tagstream.functions.series import NUMERIC
-from tagstream.functions.time import utc_timestamp
-from tagstream.operators import export, ingest, reports, serving
+from tagstream.functions.time import interval_micros, utc_timestamp
+from tagstream.operators import export, history, ingest, reports, serving
 from tagstream.plans import tables
 from tagstream.plans.archive import backfill_rollup, in_date_range
 from tagstream.sinks.day_table import DayTable
@@ -168,6 +168,11 @@ def serving_latest_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.serving_latest_value(tables.served(spark, tables_dir))
 
 
+def serving_minute_grid(spark: SparkSession, tables_dir: str, max_age: str = "15 minutes") -> DataFrame:
+    """Every series' latest value at each whole minute, carried on for at most ``max_age``."""
+    return history.minute_grid(tables.served(spark, tables_dir), interval_micros(max_age))
+
+
 def cumulative_payload_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each distinct point was delivered in the feed, and in how many records."""
     return reports.cumulative_payload_lines(serving.load_lines(tables.line_batches(spark, tables_dir)))

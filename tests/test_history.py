@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tagstream import schemas
+from tagstream.operators import ingest
 from tagstream.plans import archive, rollups, serving
 from tests.plain import java_double
 from tests.test_jobs import add
@@ -132,3 +133,76 @@ def test_rebuilt_serving_table_counts_shared_readings_once(spark, scratch):
     back = spark.read.parquet(f"{scratch}/served")
     assert sorted((r.name, r.value) for r in back.collect()) == [("pu136mod-ni-1", "2.5"), ("pu136mod-ns-3", "ON")]
     assert os.path.isdir(f"{scratch}/served/step_date=2024-01-08")
+
+
+def finite(text):
+    x = java_double(text)
+    return x if x is not None and math.isfinite(x) else None
+
+
+@pytest.mark.parametrize("hours", [0, 1])
+def test_stuck_sensors(spark, stored, folder, hours):
+    want = set()
+    for name, held in by_step([r for r in stored if "-ni-" in r[1] or "-nd-" in r[1]], finite).items():
+        runs: list = []
+        for at, x in held:
+            if runs and runs[-1][0][1] == x:
+                runs[-1].append((at, x))
+            else:
+                runs.append([(at, x)])
+        for run in runs:
+            if len(run) >= 3 and run[-1][0] - run[0][0] >= dt.timedelta(hours=hours):
+                want.add((name, micros(run[0][0]), micros(run[-1][0]), len(run), run[0][1], run is runs[-1]))
+    out = archive.stuck_sensors(spark, folder, f"{hours} hours", 3).collect()
+    utc = lambda t: micros(t.replace(tzinfo=dt.timezone.utc))
+    assert {(r.name, utc(r.stuck_from), utc(r.stuck_to), r.readings, r.number, r.ongoing) for r in out} == want
+    assert len(out) == len(want) > 0
+
+
+def test_a_sensor_stuck_for_days_is_one_row(spark, scratch):
+    steps = [START + dt.timedelta(hours=h) for h in (0, 1, 1.5, 40, 41, 90, 91, 91.5)]
+    values = ["7", "42", "42.0", "42", " 42", "42", "8", "42"]
+    rows = [(t, "pu136mod-ni-1", v, t, 2023, t.strftime("%Y-%m-%d")) for t, v in zip(steps, values, strict=True)]
+    add(spark.createDataFrame(rows, schemas.ARCHIVE), scratch, "tag_archive")
+    (row,) = archive.stuck_sensors(spark, scratch, "1 hour", 5).collect()
+    assert (row.readings, row.number, row.ongoing, row.stuck_to - row.stuck_from) == (5, 42.0, False, dt.timedelta(hours=89))
+
+
+def test_values_by_state(spark, stored, folder):
+    held = by_step([r for r in stored if "-ns-" in r[1]], str)
+    name = min(held, key=lambda n: (-len(held[n]), n))
+    groups: dict = defaultdict(list)
+    for series_name, readings in by_step([r for r in stored if "-ni-" in r[1] or "-nd-" in r[1]], finite).items():
+        for at, x in readings:
+            if states := [s for step, s in held[name] if step <= at]:
+                groups[series_name, states[-1]].append(x)
+    out = {(r.name, r.state): (r.readings, r.mean, r.min_value, r.max_value) for r in archive.values_by_state(spark, folder).collect()}
+    assert out.keys() == groups.keys()
+    for key, x in groups.items():
+        assert out[key] == (len(x), pytest.approx(sum(x) / len(x)), min(x), max(x))
+
+
+def test_serving_minute_grid(spark, scratch):
+    seconds = {"a": [0, 59, 61, 300, 3000.5], "b": [30, 30.25, 4000], "c": [3599]}
+    points = [(START + dt.timedelta(seconds=s), name, f"{name}{s}") for name, found in seconds.items() for s in found]
+    add(spark.createDataFrame([(*p, p[0]) for p in points], schemas.SERVED), scratch, "served_points")
+    want = set()
+    for minute in range(0, 4001, 60):
+        for name, found in seconds.items():
+            current = max((s for s in found if s <= minute), default=None)
+            if current is not None and minute - current <= 600:
+                want.add((name, minute * 10**6, f"{name}{current}", minute - current >= 60))
+    out = serving.serving_minute_grid(spark, scratch, "10 minutes").collect()
+    assert {(r.name, micros(r.minute.replace(tzinfo=dt.timezone.utc)), r.value, r.filled) for r in out} == want and len(out) == len(want)
+
+
+def test_replayed_archive_decodes_into_the_same_readings(spark, scratch):
+    names = ["a", 'b"c', "d,e", "é f ", "two\nlines", "x\r"]
+    rows = [(START + dt.timedelta(microseconds=i * 37), names[i % 6], names[-i % 6] * (i % 3), START + dt.timedelta(microseconds=i * 90)) for i in range(100)]
+    rows = [(*r, r[0].year, r[0].strftime("%Y-%m-%d")) for r in rows + rows[:5]]
+    add(spark.createDataFrame(rows, schemas.ARCHIVE), scratch, "tag_archive")
+    records = archive.archive_replay_job(spark, scratch, max_readings=4, out=f"{scratch}/replay").collect()
+    assert max(r.readings for r in records) == 4 and sum(r.readings for r in records) == len(rows)
+    back = ingest.decode_readings(spark.read.schema(schemas.MESSAGE).parquet(f"{scratch}/replay")).collect()
+    utc = lambda t: t.replace(tzinfo=dt.timezone.utc)
+    assert Counter((utc(r.step), r.name, r.value, utc(r.event_time)) for r in back) == Counter((r[0], r[1], r[2], r[3].replace(microsecond=r[3].microsecond // 1000 * 1000)) for r in rows)
