@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream import session, sinks
+from tagstream import schemas, session, sinks
 from tagstream.functions.series import DEFAULT_PATTERN
 from tagstream.functions.time import window_end_of
-from tagstream.operators import ingest, ordered, reports, series
+from tagstream.operators import ingest, ordered, recovery, reports, series
 from tagstream.plans import tables
+from tagstream.sinks.batches import BatchTables
 
 
 def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,6 +49,29 @@ def rejected_readings(spark: SparkSession, tables_dir: str, out: str | None = No
     return spark.read.schema(rejects.schema).parquet(out)
 
 
+def recover_rejects_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Recover rejected readings that can be read without guessing, and return all that there are.
+
+    Under ``out``, the tables ``recovered``, ``archive`` (the same readings in the archive's layout) and
+    ``quarantine`` (rejects that stay) grow by what earlier runs didn't have. Read them with
+    :class:`~tagstream.sinks.batches.BatchTables`; a run that fails leaves no trace there.
+    """
+    store = BatchTables(spark, out or session.new_run_folder(spark, "recovered"))
+    run, key = store.finished() + 1, ["partition", "offset", "pos"]
+    messages = ingest.distinct_messages(tables.messages(spark, tables_dir))
+    found = session.materialize(recovery.recovered_readings(messages))
+    new = session.materialize(found.join(store.read("recovered", found.schema), key, "left_anti"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
+    rejects = ingest.rejected_readings(messages, deduplicate=False)
+    for known in (store.read("quarantine", schemas.REJECT), found.where("reason = 'bad_timestamp'")):
+        rejects = rejects.join(known.select(*(F.col(c).alias(f"_{c}") for c in key)), same, "left_anti")
+    store.write(new, "recovered", run)
+    store.write(series.archive_rows(new), "archive", run, *sinks.ARCHIVE_PARTITIONS)
+    store.write(rejects, "quarantine", run)
+    store.finish(run)
+    return store.read("recovered", found.schema)
+
+
 def with_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reading's UTC year and date of step, the archive's partition values."""
     return ingest.with_calendar(_readings(spark, tables_dir)).select(

@@ -3,7 +3,7 @@
 One stream decodes every new message once and fills the archive and the quarantine; another keeps
 the rollup. Each has its own checkpoint and restarts where it stopped. The operators are the
 batch ones from :mod:`tagstream.operators`. Re-read records (equal topic, partition and offset)
-are dropped however late they come, see :mod:`tagstream.streaming.batches`.
+are dropped however late they come, see :mod:`tagstream.sinks.batches`.
 
 The rollup has a single event-time watermark, on the window end of the message timestamp,
 attached before any filter so that untyped readings advance it too.
@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tagstream import schemas, sinks
 from tagstream.functions.time import interval_micros, window_end_of
 from tagstream.operators import export, ingest, rollup, series, serving
-from tagstream.streaming.batches import BatchTables
+from tagstream.sinks.batches import BatchTables
 
 DEFAULT_DELAY = "30 seconds"
 

@@ -15,6 +15,7 @@ WRITERS = {
     "archive_dedupe_compaction", "write_archive", "rejected_readings", "upsert_points", "serving_load_job",
     "serving_partition_layout", "rollup_backfill_merge", "publish_payloads", "rollup_publish_job",
     "rollup_publish_legacy", "late_correction_job", "rebuild_serving_job", "load_lines", "serving_day_load_job",
+    "archive_replay_job", "recover_rejects_job",
 }
 # The top-k report ranks its k rows in one partition on purpose.
 GATHERS_K_ROWS = {"hot_series_report"}

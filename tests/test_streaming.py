@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tagstream import schemas, sinks, sources, streaming
 from tagstream.operators import export, ingest, rollup, series, serving
-from tagstream.streaming import batches, replay, runs
-from tagstream.streaming.batches import BatchTables
+from tagstream.sinks import batches
+from tagstream.streaming import replay, runs
+from tagstream.sinks.batches import BatchTables
 
 UTC = dt.timezone.utc
 
