@@ -47,7 +47,7 @@ def test_bucketed_archive_uses_hour_folders(spark, odd, scratch):
     when = F.lit(dt.datetime(2024, 3, 4, 13, 5, tzinfo=dt.timezone.utc)).cast("timestamp")
     got = runs.archive_bucketed_job(spark, odd, f"{scratch}/job", bucket_time=when)
     assert {r.bucket for r in got.select("bucket").distinct().collect()} == {"2024-03-04--13"}
-    assert os.path.isdir(f"{scratch}/job/archive/bucket=2024-03-04--13")
+    assert os.path.isdir(f"{scratch}/job/archive_bucketed/batch=0/bucket=2024-03-04--13")
     assert got.columns == ["contentType", "controlStreamType", "step", "name", "value", "bucket"]
 
 
