@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from tagstream.llm import curriculum
-from tagstream.llm.curriculum import in_training_order, mix
+from tagstream.llm.curriculum import in_training_order, mix, mixed_documents
 
 SCHEMA = "doc_id long, text string, source string, target int"
 
@@ -42,7 +42,30 @@ def test_taken_words_meet_the_targets(spark, monkeypatch):
         taken[source[r.doc_id]] += r.taken
         assert r.source_size == sizes[source[r.doc_id]] and r.target == pytest.approx(want[source[r.doc_id]])
         assert r.taken == len(r.positions) * r["size"] and r.taken <= 3 * r["size"] and all(0 <= p <= 1 for p in r.positions)
-    assert len(out) == len(rows) and all(abs(taken[s] - want[s]) <= 60 for s in want)
+    assert len(out) == len(rows) and all(abs(taken[s] - want[s]) <= 1 for s in want)
+
+
+def test_smaller_documents_fill_a_small_source(spark):
+    """Few documents of very different lengths: no target is missed by more than half the smallest one left over."""
+    rng = random.Random(8)
+    rows = [(i, "w " * rng.choice([900, 400, 70, 30, 8, 3]), f"s{i % 12:02}", 0) for i in range(240)]
+    rows += [(1000, "w " * 1000, "two", 0), (1001, "w " * 10, "two", 0)]
+    taken, target, sizes = Counter(), {}, {}
+    source = {i: s for i, _, s, _ in rows}
+    for r in mix(spark.createDataFrame(rows, SCHEMA)).collect():
+        s = source[r.doc_id]
+        taken[s] += r.taken
+        target[s] = r.target
+        sizes.setdefault(s, []).append((len(r.positions), r["size"]))
+    for s, want in target.items():
+        left = [n for times, n in sizes[s] if times < max(sizes[s])[0]]
+        assert abs(taken[s] - want) <= max(1, min(left or [max(n for _, n in sizes[s])]) / 2), s
+
+
+def test_the_query_sorts_by_first_position(spark, sf001):
+    rows = mixed_documents(spark, sf001).collect()
+    first = [r.positions[0] if r.positions else 2 for r in rows]
+    assert len(rows) == spark.read.parquet(f"{sf001}/documents.parquet").count() and first == sorted(first)
 
 
 def test_positions_follow_the_schedule(spark):
