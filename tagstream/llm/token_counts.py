@@ -2,11 +2,14 @@
 
 All pieces that a task hasn't met are held as one ragged array. Every pass applies the
 lowest-rank pair of each piece at the same time; what no merge shortens any more is counted.
+A long run without spaces, such as an embedded image, would need thousands of passes; its
+pairs wait in a queue by rank instead, so its time grows little faster than its length.
 """
 
 from __future__ import annotations
 
 import functools
+import heapq
 import os
 from collections.abc import Iterator
 
@@ -21,6 +24,8 @@ from tagstream.llm.shared import map_batches
 from tagstream.llm.words import slices
 
 LIMIT = 4096
+#: Pieces of more symbols than this go through the queue; counts don't depend on it.
+LONG = 256
 _MARK = "▁"  # what the vocabulary has for a space
 
 
@@ -67,6 +72,33 @@ class Merges:
         at[self.pairs[at] != key] = len(self.pairs) - 1
         return self.ranks[at], at
 
+    @functools.cached_property
+    def _merge(self) -> dict[int, tuple[int, int]]:
+        """Rank and result of each pair, for one lookup at a time."""
+        return dict(zip(self.pairs[:-1].tolist(), zip(self.ranks[:-1].tolist(), self.merged.tolist(), strict=True), strict=True))
+
+    def _left_of(self, symbols: np.ndarray) -> int:
+        """How many symbols of one long piece are left when the lowest-rank pair, the first of equals, is merged again and again."""
+        n, base, merge, held = len(symbols), self.unknown + 1, self._merge, symbols.tolist()
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        rank, _ = self._rank(symbols[:-1], symbols[1:])
+        queue = [(r, i, held[i] * base + held[i + 1]) for i, r in enumerate(rank.tolist()) if r != self.none]
+        heapq.heapify(queue)
+        left = n
+        while queue:
+            _, i, key = heapq.heappop(queue)
+            j = after[i]
+            if held[i] < 0 or j == n or held[i] * base + held[j] != key:
+                continue  # another merge took one of the two
+            held[i], held[j], after[i] = merge[key][1], -1, after[j]
+            left -= 1
+            if after[i] < n:
+                before[after[i]] = i
+            for a, b in ((before[i], i), (i, after[i])):
+                if a >= 0 and b < n and (found := merge.get(held[a] * base + held[b])):
+                    heapq.heappush(queue, (found[0], a, held[a] * base + held[b]))
+        return left
+
     def count(self, pieces: list[bytes]) -> np.ndarray:
         """The number of tokens of each piece."""
         points = np.frombuffer(b"".join(pieces).decode().encode("utf-32-le"), np.uint32)
@@ -77,6 +109,13 @@ class Merges:
         cost = np.diff(ends, prepend=0)
         # Unknown characters count their bytes; they never merge, so they are settled now.
         total = np.bincount(owner, np.where(symbols == self.unknown, cost - 1, 0), len(pieces)).astype(np.int64)
+        sizes = np.bincount(owner, minlength=len(pieces))
+        if sizes.max(initial=0) > LONG:
+            begins = np.cumsum(sizes) - sizes
+            for i in np.flatnonzero(sizes > LONG):
+                total[i] += self._left_of(symbols[begins[i] : begins[i] + sizes[i]])
+            short = sizes[owner] <= LONG
+            symbols, owner = symbols[short], owner[short]
         rank = np.full(len(symbols), self.none)
         stale = np.arange(len(symbols) - 1)
         at = np.zeros(len(symbols), np.int64)

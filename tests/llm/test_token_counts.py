@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import pyarrow as pa
 import pytest
@@ -23,6 +24,20 @@ def test_made_up_texts_count_as_in_the_library(path):
     assert count_tokens(pa.array(texts), path).tolist() == [len(x) for x in library.encode([t or "" for t in texts], num_threads=1)]
 
 
+def test_long_runs_without_spaces(path):
+    """Random letters, made up for the test, stand for embedded images; the time grows with the length, not its square."""
+    rng = random.Random(6)
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    draw = lambda letters, n: "".join(rng.choices(letters, k=n))
+    base64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    texts = [draw(x, n) for x in (base64, "ab", "aenrst", "é漢a=", "thein ") for n in (255, 256, 257, 3000)] + ["abc" * 9000, "=" * 30_001]
+    assert count_tokens(pa.array(texts), path).tolist() == [len(x) for x in library.encode(texts)]
+    text = draw(base64, 400_000)
+    begun = time.process_time()
+    assert count_tokens(pa.array([text]), path).tolist() == [len(library.encode(text))]
+    assert time.process_time() - begun < 30
+
+
 def test_documents_count_as_in_the_library(spark, path, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
