@@ -15,15 +15,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagstream.llm.shared import map_batches
-
 from tagstream.llm.words import slices
+from tagstream.session import written
 
 UNKNOWN = "und"
 HIDDEN = 8
-#: The network reads texts in windows of so many bytes, each with a fresh state.
-WINDOW = 64
-#: Windows that are read at the same time.
-BATCH = 2048
+#: The network reads texts in windows of so many bytes, each going on from the state of the one before.
+WINDOW = 256
+#: Windows that are read at the same time, and more of them on both sides for the states to start from.
+BATCH, MARGIN = 1024, 4
+#: Two readings of a window agree when their states differ by no more.
+SAME = 1e-3
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -40,14 +42,14 @@ class Network:
         self.weights = {f"{kind}{d}": small(rows, 3 * HIDDEN) for d in (0, 1) for kind, rows in (("w", 256), ("u", HIDDEN))}
         self.weights |= {"v": small(2 * HIDDEN, len(languages)), "b": np.zeros(len(languages), np.float32)}
 
-    def states(self, x: np.ndarray, direction: int, keep: list | None = None) -> np.ndarray:
-        """States after each byte of the windows ``x`` (time, window); ``keep`` gets what the backward pass needs."""
+    def states(self, x: np.ndarray, direction: int, keep: list | None = None, start: np.ndarray | None = None) -> np.ndarray:
+        """States after each byte of the windows ``x`` (time, window), from ``start`` or fresh ones; ``keep`` gets what the backward pass needs."""
         w, u = self.weights[f"w{direction}"], self.weights[f"u{direction}"]
         w_gates, w_new = np.ascontiguousarray(w[:, : 2 * HIDDEN]), np.ascontiguousarray(w[:, 2 * HIDDEN :])
         u_gates, u_new = np.ascontiguousarray(u[:, : 2 * HIDDEN]), np.ascontiguousarray(u[:, 2 * HIDDEN :])
         w_gates, u_gates = w_gates / 2, u_gates / 2  # for the sigmoid as a tanh
         out = np.empty((*x.shape, HIDDEN), np.float32)
-        h = np.zeros((x.shape[1], HIDDEN), np.float32)
+        h = np.zeros((x.shape[1], HIDDEN), np.float32) if start is None else start
         for t in range(len(x))[:: -1 if direction else 1]:
             gates = h @ u_gates
             gates += w_gates[x[t]]
@@ -66,6 +68,30 @@ class Network:
             h += new
         return out
 
+    def carried(self, x: np.ndarray, text: np.ndarray, direction: int) -> np.ndarray:
+        """States as if the windows of each text were read in one go.
+
+        All windows are read at the same time from fresh states, then again from where their
+        neighbours end, each only until both readings agree. A window whose end changes thereby
+        has its own neighbour read again.
+        """
+        out, n = self.states(x, direction), x.shape[1]
+        step, last = (-1, 0) if direction else (1, -1)
+        goes_on = np.r_[text[1:] == text[:-1], False] if step == 1 else np.r_[False, text[1:] == text[:-1]]
+        ended = np.arange(n)
+        while len(ended := ended[goes_on[ended]]):
+            again = ended + step
+            h = out[last, ended]
+            for a in range(0, len(x), 16)[::step]:
+                new = self.states(x[a : a + 16, again], direction, start=h)
+                differs = np.abs(new[last] - out[a : a + 16][last, again]).max(1) > SAME
+                out[a : a + 16, again] = new
+                again, h = again[differs], new[last, differs]
+                if not len(again):
+                    break
+            ended = again
+        return out
+
     def probabilities(self, states: np.ndarray) -> np.ndarray:
         p = states @ self.weights["v"]
         p += self.weights["b"]
@@ -126,10 +152,13 @@ class Network:
             begins = offsets[text] + WINDOW * (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count))
             pooled, highest = np.zeros((len(lengths), len(self.languages))), np.zeros(len(lengths))
             for a in range(0, len(text), BATCH):
-                at = begins[a : a + BATCH] + np.arange(WINDOW)[:, None]
-                inside = at < offsets[text[a : a + BATCH] + 1]
+                read = slice(max(0, a - MARGIN), a + BATCH + MARGIN)
+                at = begins[read] + np.arange(WINDOW)[:, None]
+                inside = at < offsets[text[read] + 1]
                 x = np.where(inside, data[np.minimum(at, len(data) - 1)], 32)
-                p = self.probabilities(np.concatenate([self.states(x, 0), self.states(x, 1)], axis=2))
+                own = slice(a - read.start, a - read.start + BATCH)
+                inside = inside[:, own]
+                p = self.probabilities(np.concatenate([self.carried(x, text[read], d)[:, own] for d in (0, 1)], axis=2))
                 np.add.at(pooled, text[a : a + BATCH], np.einsum("tbk,tb->bk", p, inside.astype(np.float32)))
                 np.add.at(highest, text[a : a + BATCH], np.einsum("tb,tb->b", p.max(2), inside.astype(np.float32)))
             out.append(pooled / np.maximum(lengths, 1)[:, None])
@@ -140,12 +169,13 @@ class Network:
 def train(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang", per_language: int = 400, most_chars: int = 5_000) -> Network | None:
     """Train on up to ``per_language`` texts of each language, the least by hash, up to ``most_chars`` of each.
 
-    Rows without text or language are left out; without any other there is no network.
+    Hashes alone are ranked, so no task gathers more texts than the sample holds. Rows without text or language are left out; without any other there is no network.
     """
     rows = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike("[^ ]"))
     rows = rows.select(F.col(lang_col).alias("lang"), F.left(text_col, F.lit(most_chars)).alias("text"), F.xxhash64(text_col).alias("hash"))
-    rows = rows.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("hash"))).where(F.col("place") <= per_language)
-    sample = sorted(rows.select("lang", "text").collect())
+    least = rows.select("lang", "hash").withColumn("place", F.dense_rank().over(Window.partitionBy("lang").orderBy("hash"))).where(F.col("place") <= per_language)
+    chosen = written(least.select("lang", "hash").distinct(), "language-sample")
+    sample = sorted(rows.join(chosen, ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text")).select("lang", "text").collect())
     if not sample:
         return None
     network = Network(sorted({r.lang for r in sample}))

@@ -1,9 +1,11 @@
 """The byte network: its gradients, its accuracy on documents that it didn't learn from, and odd rows."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tagstream.llm import language_id
 from tagstream.llm.language_id import Network, document_languages, identify, recognized, train
 
 
@@ -24,6 +26,19 @@ def test_gradients_equal_differences():
             assert gradient[at] == pytest.approx((losses[0] - losses[1]) / 2e-2, abs=2e-4)
 
 
+def test_windows_read_like_one_text(monkeypatch):
+    """Random letters, made up for the test; probabilities equal those of each text read from end to end."""
+    draw = np.random.default_rng(3)
+    network = Network(["a", "b", "c"])
+    texts = ["".join(map(chr, draw.integers(97, 123, n))) for n in (0, 1, 255, 256, 257, 5000, 300, 12_000)]
+    monkeypatch.setattr(language_id, "BATCH", 7)
+    found, _ = network.predict(pa.array(texts))
+    for text, p in zip(texts, found, strict=True):
+        x = np.frombuffer(text.encode() + b" " * (-len(text) % language_id.WINDOW), np.uint8)[:, None]
+        whole = network.probabilities(np.concatenate([network.states(x, d) for d in (0, 1)], axis=2))[: len(text), 0]
+        assert p == pytest.approx(whole.mean(0) if text else np.zeros(3), abs=1e-3)
+
+
 def test_held_out_accuracy(spark, data_dir):
     out = document_languages(spark, f"{data_dir}/sf0.1")
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").select("doc_id", "lang")
