@@ -129,10 +129,10 @@ class BigramModel:
         return {name: np.concatenate(parts) if parts else np.zeros(0) for name, parts in out.items()}
 
 
-def train(docs: DataFrame, *, text_col: str = "text") -> BigramModel:
+def train(docs: DataFrame, *, text_col: str = "text") -> BigramModel | None:
     """Count all whole texts of ``docs``; a null text counts as an empty one.
 
-    Raises ValueError without a row to learn from, and beyond 2^32 distinct words.
+    Without a row to learn from there is no model. Raises ValueError beyond 2^32 distinct words.
     """
     spark, n = docs.sparkSession, partitions(docs)
     texts = docs.select(F.col(text_col).cast("string").alias("text"))
@@ -157,7 +157,9 @@ def train(docs: DataFrame, *, text_col: str = "text") -> BigramModel:
         sizes[row.shard] = row.words
     model.first = np.r_[0, np.cumsum(sizes)]
     model.n_words, model.train_tokens = int(sizes.sum()), sum(r.tokens for r in found)
-    if not 0 < model.n_words < 1 << 32:
+    if not model.n_words:
+        return None
+    if model.n_words >= 1 << 32:
         raise ValueError(f"cannot number {model.n_words} distinct words")
 
     def pack_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,17 +202,23 @@ def train(docs: DataFrame, *, text_col: str = "text") -> BigramModel:
     return model
 
 
-def score(docs: DataFrame, model: BigramModel, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def unlearned(texts: pa.Array) -> dict[str, np.ndarray]:
+    """What ``BigramModel.score`` returns when any word is the one unknown word, which is certain."""
+    n = np.concatenate([np.zeros(0, np.int64), *(np.diff(np.r_[-1, ends]) for _, ends in tokens(texts))])
+    return {"n_tokens": n, "n_known": np.zeros_like(n), "base_score": np.zeros(len(n)), "score": np.zeros(len(n))}
+
+
+def score(docs: DataFrame, model: BigramModel | None, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: ``(id_col, n_tokens, n_known, base_score, score, perplexity)`` of its whole text.
 
     ``score`` is the model's log10 probability of the text, ``base_score`` that of add-one word
     counts. A null text is scored as an empty one; rows with null or repeated ids are scored
-    like any other; other columns are ignored.
+    like any other; other columns are ignored. Without a model all scores are 0.
     """
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = model.score(batch.column(1))
+            found = model.score(batch.column(1)) if model else unlearned(batch.column(1))
             yield pa.record_batch([batch.column(0), *(pa.array(x) for x in found.values())], names=["id", *found])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -223,4 +231,4 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     model = train(docs.where(~held_out))
-    return score(docs, model).withColumns({"held_out": held_out, "train_tokens": F.lit(model.train_tokens).cast("long")})
+    return score(docs, model).withColumns({"held_out": held_out, "train_tokens": F.lit(model.train_tokens if model else 0).cast("long")})

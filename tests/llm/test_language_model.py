@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tagstream.llm.language_model import discounts, score, train
+from tagstream.llm.language_model import discounts, document_scores, score, train
 
 
 def plain_model(texts):
@@ -55,6 +55,9 @@ def test_scores_equal_the_formulas(spark):
         assert (r.n_tokens, r.n_known, r.base_score, r.score) == pytest.approx(rate(fresh[r.doc_id]), rel=1e-5)
 
 
-def test_nothing_to_learn_from(spark):
-    with pytest.raises(ValueError):
-        train(spark.createDataFrame([], "text string"))
+def test_nothing_to_learn_from(spark, scratch):
+    assert train(spark.createDataFrame([], "text string")) is None
+    docs = spark.createDataFrame([(1, "two words"), (None, None)], "doc_id long, text string")
+    assert sorted((r.n_tokens, r.n_known, r.base_score, r.score) for r in score(docs, None).collect()) == [(1, 0, 0, 0), (3, 0, 0, 0)]
+    docs.limit(0).write.parquet(f"{scratch}/documents.parquet")
+    assert document_scores(spark, scratch).collect() == []
