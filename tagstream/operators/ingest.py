@@ -190,19 +190,45 @@ def decode_readings(
     return readings_from_envelope(envelope(source, carry), carry).select(*READING_COLUMNS, *carry)
 
 
-def rejected_readings(messages: DataFrame, *, deduplicate: bool = True) -> DataFrame:
+def reject_items(payload: Column) -> Column:
+    """The items of :func:`decode_items` that are no readings, as ``pos``, ``reason`` and ``raw``.
+
+    Names and values aren't read, and readings are left out before the array is exploded."""
+    records = F.transform(
+        csv.split_records(payload), lambda r, i: F.struct(i.alias("pos"), r.alias("raw"), csv.split_fields(r).alias("fields"))
+    )
+    items = F.transform(
+        records,
+        lambda x: F.struct(
+            x["pos"].alias("pos"),
+            F.when(F.size(x["fields"]) < 3, F.lit("too_few_fields"))
+            .when(csv.parse_instant(csv.unquote(F.get(x["fields"], 0))).isNull(), F.lit("bad_timestamp"))
+            .alias("reason"),
+            x["raw"].alias("raw"),
+        ),
+    )
+
+    def whole(reason: str, raw: Column) -> Column:
+        return F.array(F.struct(F.lit(None).cast("int").alias("pos"), F.lit(reason).alias("reason"), raw.cast("string").alias("raw")))
+
+    return (
+        F.when(payload.isNull(), whole("null_payload", F.lit(None)))
+        .when(~csv.payload_is_csv(payload), whole("bad_csv", payload))
+        .otherwise(F.filter(items, lambda x: x["reason"].isNotNull()))
+    )
+
+
+def rejected_readings(messages: DataFrame, *, deduplicate: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """Quarantine rows for what decoding drops.
 
     ``null_payload`` and ``bad_csv`` apply to a whole message (null ``pos``);
     ``too_few_fields`` and ``bad_timestamp`` to one record. With the readings
     of the same message they cover every record position exactly once.
+    ``carry`` keeps columns of :func:`envelope` on every row.
     """
     source = distinct_messages(messages) if deduplicate else messages
-    return (
-        decoded_items(envelope(source))
-        .where(F.col("reason").isNotNull())
-        .select("partition", "offset", "pos", "reason", "raw")
-    )
+    items = envelope(source).select("partition", "offset", *carry, F.explode(reject_items(F.col("payload"))).alias("item"))
+    return items.select("partition", "offset", "item.pos", "item.reason", "item.raw", *carry)
 
 
 def record_reasons(payload: Column) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.functions import csv
-from tagstream.operators import ingest
 
 # A date and time with a zone: "-" or "/" in the date, "T" or a space before the time (upper-cased).
 READABLE = r"\A(\d{4})(?:-(\d\d)-|/(\d\d)/)(\d\d)[T ](\d\d)(:\d\d:\d\d(?:\.\d{1,9})?)(Z|[+-]\d\d:\d\d)\z"
@@ -28,20 +27,28 @@ def readable_instant(text: Column) -> Column:
     return F.when(upper.rlike(READABLE), F.when(~at_24, iso).when(midnight, day_later))
 
 
-def recovered_readings(messages: DataFrame) -> DataFrame:
-    """Readings of distinct messages that decoding rejects although they can be read.
+def recovered_readings(rejects: DataFrame) -> DataFrame:
+    """Readings that decoding rejects although they can be read.
 
-    Of a payload voided by a quote error (``bad_csv``), these are the records before the first such
-    error; of others (``bad_timestamp``), the records whose step has a readable form. Returns
+    ``rejects`` are those of :func:`ingest.rejected_readings` with their ``event_time``, so that only what was
+    rejected is parsed again. Of a payload voided by a quote error (``bad_csv``), the records before the first
+    such error are taken; of others (``bad_timestamp``), those whose step has a readable form. Returns
     ``(partition, offset, pos, reason, step, name, value, event_time)``.
     """
-    whole = csv.payload_is_csv(F.col("payload"))
-    fields = F.transform(csv.split_records(F.col("payload")), lambda r, i: F.struct(i.alias("pos"), csv.split_fields(r).alias("f")))
-    rows = ingest.envelope(messages).select("partition", "offset", "event_time", whole.alias("whole"), F.explode(fields).alias("r"))
-    rows = rows.where(F.size("r.f") >= 3).select(
-        "partition", "offset", "event_time", "whole", "r.pos", *(csv.unquote(F.get("r.f", F.lit(i))).alias(f"f{i}") for i in range(3))
+    of_payload = F.transform(csv.split_records(F.col("raw")), lambda r, i: F.struct(i.alias("pos"), r.alias("raw")))
+    records = F.when(F.col("reason") == "bad_timestamp", F.array(F.struct("pos", "raw"))).when(F.col("reason") == "bad_csv", of_payload)
+    fields = F.transform(records, lambda x: F.struct(x["pos"].alias("pos"), csv.split_fields(x["raw"]).alias("f")))
+    texts = F.transform(
+        F.filter(fields, lambda x: F.size(x["f"]) >= 3),
+        lambda x: F.struct(x["pos"].alias("pos"), *(csv.unquote(F.get(x["f"], F.lit(i))).alias(f"f{i}") for i in range(3))),
     )
-    rows = rows.withColumn("valid", csv.parse_instant(F.col("f0"))).where("not whole or valid is null")
-    rows = rows.withColumn("step", F.coalesce("valid", readable_instant(F.col("f0")))).where("step is not null")
-    reason = F.when(F.col("whole"), "bad_timestamp").otherwise("bad_csv").alias("reason")
-    return rows.select("partition", "offset", "pos", reason, "step", F.col("f1").alias("name"), F.col("f2").alias("value"), "event_time")
+    read = F.transform(
+        texts,
+        lambda x: F.struct(
+            x["pos"].alias("pos"), F.coalesce(csv.parse_instant(x["f0"]), readable_instant(x["f0"])).alias("step"),
+            x["f1"].alias("name"), x["f2"].alias("value"),
+        ),
+    )
+    found = F.explode(F.filter(read, lambda x: x["step"].isNotNull())).alias("r")
+    rows = rejects.select("partition", "offset", "reason", "event_time", found)
+    return rows.select("partition", "offset", "r.pos", "reason", "r.step", "r.name", "r.value", "event_time")

@@ -58,11 +58,12 @@ def recover_rejects_job(spark: SparkSession, tables_dir: str, out: str | None =
     """
     store = BatchTables(spark, out or session.new_run_folder(spark, "recovered"))
     run, key = store.finished() + 1, ["partition", "offset", "pos"]
-    messages = ingest.distinct_messages(tables.messages(spark, tables_dir))
-    found = session.materialize(recovery.recovered_readings(messages))
+    # Messages are decoded once; all that follows works on the rejects.
+    rejects = session.written(ingest.rejected_readings(tables.messages(spark, tables_dir), carry=("event_time",)), "rejects")
+    found = session.materialize(recovery.recovered_readings(rejects))
     new = session.materialize(found.join(store.read("recovered", found.schema), key, "left_anti"))
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
-    rejects = ingest.rejected_readings(messages, deduplicate=False)
+    rejects = rejects.drop("event_time")
     for known in (store.read("quarantine", schemas.REJECT), found.where("reason = 'bad_timestamp'")):
         rejects = rejects.join(known.select(*(F.col(c).alias(f"_{c}") for c in key)), same, "left_anti")
     store.write(new, "recovered", run)

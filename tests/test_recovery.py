@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagstream import schemas
 from tagstream.operators import ingest
-from tagstream.operators.recovery import readable_instant
+from tagstream.operators.recovery import readable_instant, recovered_readings
 from tagstream.plans import topic
 from tagstream.sinks.batches import BatchTables
 from tests.test_jobs import add
@@ -55,3 +55,11 @@ def test_recovered_readings_are_archived_once(spark, folder, scratch):
         assert sorted((r.offset, r.pos or -1, r.reason) for r in left) == [(0, 2, "bad_timestamp"), (0, 3, "too_few_fields"), (1, -1, "bad_csv"), (2, -1, "bad_csv")]
     valid = {(r.offset, r.pos) for r in ingest.decode_readings(spark.read.schema(schemas.MESSAGE).parquet(f"{folder}/tag_messages.parquet")).collect()}
     assert not valid & {(offset, pos) for offset, pos, *_ in want}
+
+
+def test_recovery_parses_only_what_was_rejected(spark, folder):
+    messages = spark.read.schema(schemas.MESSAGE).parquet(f"{folder}/tag_messages.parquet")
+    rejects = ingest.rejected_readings(messages, carry=("event_time",))
+    assert sorted((r.offset, -1 if r.pos is None else r.pos) for r in rejects.collect()) == [(0, 0), (0, 2), (0, 3), (1, -1), (2, -1)]
+    rows = recovered_readings(rejects).collect()
+    assert sorted((r.offset, r.pos, r.name, r.event_time.second) for r in rows) == [(0, 0, "a", 10), (1, 0, "e", 10), (1, 1, "f", 10)]
