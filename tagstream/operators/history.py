@@ -13,7 +13,7 @@ from tagstream import session
 from tagstream.functions.numbers import parse_double
 from tagstream.functions.time import MICROS_PER_DAY, utc_date_text
 from tagstream.operators import series
-from tagstream.operators.ordered import with_previous
+from tagstream.operators.ordered import dealt, with_previous
 
 MICROS_PER_HOUR = MICROS_PER_DAY // 24
 MICROS_PER_MINUTE = MICROS_PER_HOUR // 60
@@ -23,10 +23,14 @@ def _start(micros: Column, width: int) -> Column:
     return micros - F.pmod(micros, F.lit(width))
 
 
-def _one_per_step(points: DataFrame, value: str) -> DataFrame:
-    """(name, at, value): the value with the greatest event time at each step, ties going to the greatest value."""
-    one = points.groupBy("name", F.unix_micros("step").alias("at")).agg(F.max(F.struct("event_time", value)).alias("w"))
-    return one.select("name", "at", F.col(f"w.{value}").alias("value"))
+def _one_per_step(points: DataFrame, value: str, rows: int) -> DataFrame:
+    """(name, hour, at, value): the value with the greatest event time at each step, ties going to the greatest value.
+
+    ``points`` are at most ``rows``. Those of a series and hour come together in one task, in order of their steps."""
+    at = F.unix_micros("step")
+    hours = points.select("name", _start(at, MICROS_PER_HOUR).alias("hour"), at.alias("at"), F.struct("event_time", value).alias("w"))
+    one = dealt(hours, rows, "name", "hour").groupBy("name", "hour", "at").agg(F.max("w").alias("w"))
+    return one.select("name", "hour", "at", F.col(f"w.{value}").alias("value"))
 
 
 def state_durations(points: DataFrame) -> DataFrame:
@@ -34,7 +38,7 @@ def state_durations(points: DataFrame) -> DataFrame:
 
     A value holds until its series' next step, the last one until the greatest step of all ``points``.
     """
-    states = session.materialize(_one_per_step(series.string_series(points), "value"))
+    states = session.materialize(_one_per_step(series.string_series(points), "value", points.count()).drop("hour"))
     end = points.agg(F.max(F.unix_micros("step"))).scalar()
     closing = states.select("name").distinct().select("name", end.alias("at"), F.lit(None).cast("string").alias("value"), F.lit(True).alias("closes"))
     # The closing row comes after a reading of the same moment.
@@ -55,8 +59,7 @@ def time_weighted_hourly(points: DataFrame) -> DataFrame:
     An hour counts from its start, or from the series' first step.
     """
     rows = session.materialize(finite_readings(points))
-    hour = _start(F.col("at"), MICROS_PER_HOUR)
-    rows = with_previous(rows, ["name"], hour, ["at"], ["at", "value"]).withColumn("hour", hour)
+    rows = with_previous(rows, ["name"], F.col("hour"), ["at"], ["at", "value"])
     # Each row brings the value held before it; the hour's last value holds to its end.
     before = F.coalesce(F.col("at") - F.greatest("prev_at", "hour"), F.lit(0))
     before = F.when(F.col("prev_at").isNull(), 0).otherwise(before)
@@ -118,9 +121,9 @@ def out_of_range(points: DataFrame, bands: DataFrame) -> DataFrame:
 
 
 def finite_readings(points: DataFrame) -> DataFrame:
-    """(name, at, value): one finite number per step of each numeric series, that with the greatest event time."""
+    """(name, hour, at, value): one finite number per step of each numeric series, that with the greatest event time."""
     numbers = series.numeric_series(points).withColumn("x", parse_double(F.col("value")))
-    return _one_per_step(numbers.where(~F.isnan("x") & (F.abs("x") < float("inf"))), "x")
+    return _one_per_step(numbers.where(~F.isnan("x") & (F.abs("x") < float("inf"))), "x", points.count())
 
 
 def stuck_sensors(points: DataFrame, min_micros: int, min_readings: int) -> DataFrame:
@@ -130,7 +133,7 @@ def stuck_sensors(points: DataFrame, min_micros: int, min_readings: int) -> Data
     on in another hour, so only these are put in order per series and joined.
     """
     hour = Window.partitionBy("name", "hour")
-    rows = finite_readings(points).withColumn("hour", _start(F.col("at"), MICROS_PER_HOUR))
+    rows = finite_readings(points)
     starts = F.coalesce(F.lag("value").over(hour.orderBy("at")) != F.col("value"), F.lit(True))
     rows = rows.withColumn("starts", starts.cast("int")).withColumn("run", F.sum("starts").over(hour.orderBy("at")))
     rows = rows.withColumn("runs", F.max("run").over(hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
@@ -141,7 +144,8 @@ def stuck_sensors(points: DataFrame, min_micros: int, min_readings: int) -> Data
     at_edge = (F.col("run") == 1) | (F.col("run") == F.col("runs"))
     of_name = Window.partitionBy("name").orderBy("from")
     goes_on = (F.col("run") == 1) & F.coalesce(F.lag("number").over(of_name) == F.col("number"), F.lit(False))
-    joined = runs.where(at_edge).withColumn("new", (~goes_on).cast("int")).withColumn("stretch", F.sum("new").over(of_name))
+    edges = runs.where(at_edge)
+    joined = dealt(edges, edges.count(), "name").withColumn("new", (~goes_on).cast("int")).withColumn("stretch", F.sum("new").over(of_name))
     joined = joined.groupBy("name", "stretch").agg(*figures)
     joined = joined.withColumn("ongoing", F.col("to") == F.max("to").over(Window.partitionBy("name")))
     columns = ["name", "from", "to", "readings", "number"]
@@ -165,7 +169,7 @@ def values_by_state(points: DataFrame, state_series: str | None) -> DataFrame:
     minute starts with the state that held before it, so no task needs more than one minute.
     """
     readings = session.materialize(finite_readings(points))
-    states = _one_per_step(series.string_series(points).where(F.col("name") == F.lit(state_series)), "value")
+    states = _one_per_step(series.string_series(points).where(F.col("name") == F.lit(state_series)), "value", points.count()).drop("hour")
     end = readings.agg(F.coalesce(F.max("at") + 1, F.lit(0))).scalar()
     closing = points.sparkSession.range(1).select(F.lit(state_series).alias("name"), end.alias("at"), F.lit(None).cast("string").alias("value"))
     states = session.materialize(states.where(F.col("at") < end).union(closing))

@@ -11,8 +11,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from tagstream import schemas
-from tagstream.operators import ingest
-from tagstream.plans import archive, rollups, serving
+from tagstream.operators import history, ingest, ordered, series
+from tagstream.plans import archive, rollups, serving, tables
 from tests.plain import java_double
 from tests.test_jobs import add
 from tests.test_streaming import four_messages, ts
@@ -159,6 +159,12 @@ def test_stuck_sensors(spark, stored, folder, hours):
     assert len(out) == len(want) > 0
 
 
+def test_more_readings_are_dealt_over_more_tasks(spark, stored, folder, monkeypatch):
+    monkeypatch.setattr(ordered, "TASK_ROWS", 50)
+    readings = history.finite_readings(series.archive_as_readings(tables.archive(spark, folder)))
+    assert readings.rdd.getNumPartitions() == math.ceil(len(stored) / 50)
+
+
 def test_a_sensor_stuck_for_days_is_one_row(spark, scratch):
     steps = [START + dt.timedelta(hours=h) for h in (0, 1, 1.5, 40, 41, 90, 91, 91.5)]
     values = ["7", "42", "42.0", "42", " 42", "42", "8", "42"]
