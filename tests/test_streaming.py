@@ -285,6 +285,18 @@ def test_streamed_points_equal_the_batch_rollup(spark, data_dir, odd, monkeypatc
     assert {(r.name, r.step) for r in out} == {(r.name, r.step) for r in points.collect()} and all(r.same for r in out)
 
 
+def test_a_replayed_micro_batch_is_several_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(replay, "FILE_MESSAGES", 10)
+    monkeypatch.setattr(replay, "PART_MESSAGES", 2)
+    # Made-up messages, one a minute.
+    rows = [(i, f"2024-01-01T00:{i:02}:00.000Z", f"2024-01-01T00:00:00Z,pu136mod-ni-1,{i}") for i in range(60)]
+    four_messages(spark, rows).write.parquet(f"{scratch}/tag_messages.parquet")
+    out = runs.stream_rollup_parity(spark, scratch, f"{scratch}/run", delay="0 seconds").collect()
+    assert len(out) == 60 and all(r.same for r in out)
+    files = [f for f in os.listdir(f"{scratch}/run/feed") if f.endswith(".parquet")]
+    assert len(files) > 7 and len(files) % 6 == 1
+
+
 def test_a_delay_below_the_lateness_loses_readings(spark, scratch, monkeypatch):
     monkeypatch.setattr(replay, "FILE_MESSAGES", 1)
     rows = [(i, f"2024-01-01T00:{m:02}:00.000Z", f"2024-01-01T00:00:00Z,pu136mod-ni-1,{m}") for i, m in enumerate([0, 5, 9, 1, 9, 20])]
